@@ -2,28 +2,35 @@
 
 MLlib's own stopping rule watches the loss and gives up at the first round without progress, which
 at a small learning rate is the second. Here the AUC is measured after every round instead.
+
+A matrix is a table whose ``features`` column holds MLlib vectors.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.model.inputs import feature_array
+from clickrank.model.inputs import FEATURES
 from clickrank.operators.metrics import roc_auc
+from clickrank.runtime import limits
 from clickrank.runtime.scratch import enable_checkpoints, store
 from clickrank.schema import LABEL, PROBABILITY
 from clickrank.settings import Settings
 
-_VECTOR = "_vector"
 _MARGIN = "_margin"
 
+# Every task of a fit fills its own histograms, which fewer rows than this do not pay for.
+MIN_ROWS_PER_TASK = 10_000
+
 # Rounds whose AUC is measured by one Spark job.
-ROUNDS_PER_PASS = 50
+ROUNDS_PER_PASS = 25
 
 # The first fit of an early-stopped model runs for this many times the patience.
 FIRST_FIT_PATIENCES = 4
@@ -38,19 +45,37 @@ class CurvePoint(NamedTuple):
     best_auc: float
 
 
-def _with_vector(encoded: DataFrame, features: Sequence[str]) -> DataFrame:
-    # Single precision hides the last-bit noise of distributed sums, which could flip a split.
-    numbers = feature_array(features).cast("array<float>")
-    return encoded.withColumn(_VECTOR, array_to_vector(numbers))
+def to_matrix(encoded: DataFrame) -> DataFrame:
+    """Turn the ``features`` array into a vector.
+
+    Single precision hides the last-bit noise of distributed sums, which could flip a split.
+    """
+    return encoded.withColumn(FEATURES, array_to_vector(F.col(FEATURES).cast("array<float>")))
+
+
+def to_training_matrix(encoded: DataFrame, row_count: int) -> DataFrame:
+    """A matrix in even partitions, since every level of every tree waits for the slowest one.
+
+    MLlib samples its split points by position, so a fixed row order keeps a fit repeatable.
+    """
+    spark = encoded.sparkSession
+    useful = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    needed = math.ceil(row_count / limits.group_rows(spark))
+    spread = encoded.repartition(max(useful, needed))
+    return to_matrix(spread.sortWithinPartitions(F.xxhash64(FEATURES, LABEL)))
+
+
+def keep_features(matrix: DataFrame, places: Sequence[int]) -> DataFrame:
+    """The matrix with only the features at ``places``."""
+    slicer = VectorSlicer(inputCol="_all", outputCol=FEATURES, indices=list(places))
+    return slicer.transform(matrix.withColumnRenamed(FEATURES, "_all")).drop("_all")
 
 
-def fit_trees(
-    training: DataFrame, features: Sequence[str], settings: Settings, rounds: int
-) -> GBTClassificationModel:
-    """Boost ``rounds`` trees on encoded, stored training rows."""
+def fit_trees(training: DataFrame, settings: Settings, rounds: int) -> GBTClassificationModel:
+    """Boost ``rounds`` trees on a labelled matrix, which is read several times."""
     enable_checkpoints(training.sparkSession)
     classifier = GBTClassifier(
-        featuresCol=_VECTOR,
+        featuresCol=FEATURES,
         labelCol=LABEL,
         maxIter=rounds,
         maxDepth=settings.depth,
@@ -58,20 +83,20 @@ def fit_trees(
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    return classifier.fit(_with_vector(training, features).select(_VECTOR, LABEL))
+    return classifier.fit(training)
 
 
 def predict(
-    trees: GBTClassificationModel, encoded: DataFrame, features: Sequence[str], output=PROBABILITY
+    trees: GBTClassificationModel, matrix: DataFrame, output: str = PROBABILITY
 ) -> DataFrame:
-    """Add the click probability to encoded rows."""
+    """Replace the vectors of a matrix by their click probability."""
     only_probability = {
         trees.probabilityCol: "_classes",
         trees.rawPredictionCol: "",
         trees.predictionCol: "",
     }
-    scored = trees.transform(_with_vector(encoded, features), only_probability)
-    return scored.withColumn(output, vector_to_array("_classes")[1]).drop(_VECTOR, "_classes")
+    scored = trees.transform(matrix, only_probability)
+    return scored.withColumn(output, vector_to_array("_classes")[1]).drop(FEATURES, "_classes")
 
 
 def first_rounds(trees: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
@@ -89,23 +114,21 @@ def first_rounds(trees: GBTClassificationModel, rounds: int) -> GBTClassificatio
     return trees._copyValues(GBTClassificationModel(shortened))
 
 
-def auc_by_round(
-    trees: GBTClassificationModel, validation: DataFrame, features: Sequence[str]
-) -> Iterator[float]:
-    """The exact AUC of encoded validation rows after each round, computed as it is asked for."""
+def auc_by_round(trees: GBTClassificationModel, validation: DataFrame) -> Iterator[float]:
+    """The exact AUC of a labelled matrix after each round, computed as it is asked for."""
     rounds = list(zip(trees.trees, trees.treeWeights))
-    rows = _with_vector(validation, features).select(_VECTOR, LABEL, F.lit(0.0).alias(_MARGIN))
+    rows = validation.select(FEATURES, LABEL, F.lit(0.0).alias(_MARGIN))
     for first in range(0, len(rounds), ROUNDS_PER_PASS):
         margins = [F.col(_MARGIN)]
         for place, (tree, weight) in enumerate(rounds[first : first + ROUNDS_PER_PASS]):
             leaf_value = f"_tree_{place}"
-            rows = tree.setFeaturesCol(_VECTOR).setPredictionCol(leaf_value).transform(rows)
+            rows = tree.setFeaturesCol(FEATURES).setPredictionCol(leaf_value).transform(rows)
             margins.append(margins[-1] + F.col(leaf_value) * weight)
         staged = rows.select(LABEL, F.posexplode(F.array(*margins[1:])).alias("place", "margin"))
         measured = roc_auc(staged, "margin", by=["place"]).select("place", "auc").collect()
         yield from (auc for _, auc in sorted(measured))
         if first + ROUNDS_PER_PASS < len(rounds):
-            rows = store(rows.select(_VECTOR, LABEL, margins[-1].alias(_MARGIN)), "margins")
+            rows = store(rows.select(FEATURES, LABEL, margins[-1].alias(_MARGIN)), "margins")
 
 
 def stopping_curve(aucs: Iterable[float], patience: int) -> list[CurvePoint]:
@@ -122,7 +145,7 @@ def stopping_curve(aucs: Iterable[float], patience: int) -> list[CurvePoint]:
 
 
 def fit_with_early_stopping(
-    training: DataFrame, validation: DataFrame, features: Sequence[str], settings: Settings
+    training: DataFrame, validation: DataFrame, settings: Settings
 ) -> tuple[GBTClassificationModel, list[CurvePoint]]:
     """The trees up to the round with the best validation AUC, and the curve that led there.
 
@@ -131,8 +154,8 @@ def fit_with_early_stopping(
     """
     rounds = min(settings.max_rounds, FIRST_FIT_PATIENCES * settings.patience)
     while True:
-        trees = fit_trees(training, features, settings, rounds)
-        curve = stopping_curve(auc_by_round(trees, validation, features), settings.patience)
+        trees = fit_trees(training, settings, rounds)
+        curve = stopping_curve(auc_by_round(trees, validation), settings.patience)
         last = curve[-1]
         if last.round_no - last.best_round >= settings.patience or rounds == settings.max_rounds:
             return first_rounds(trees, last.best_round + 1), curve

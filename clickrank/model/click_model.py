@@ -1,19 +1,17 @@
-"""A fitted click model: everything needed to score a feature table, and how to fit one."""
+"""A fitted click model: everything needed to score a feature table."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickrank.model.boosting import CurvePoint, fit_trees, fit_with_early_stopping, predict
+from clickrank.model.boosting import fit_trees, predict, to_matrix, to_training_matrix
 from clickrank.model.inputs import InputEncoder, encode_training_rows
 from clickrank.model.labelled_rows import LabelledRows
 from clickrank.runtime.parallel import run_together
-from clickrank.runtime.scratch import store
-from clickrank.schema import LABEL, PROBABILITY, ROW_IDENTITY
+from clickrank.runtime.scratch import cached
+from clickrank.schema import PROBABILITY
 from clickrank.settings import Settings
 
 
@@ -37,27 +35,25 @@ class ClickModel:
     def fit(cls, training: LabelledRows, settings: Settings, rounds: int) -> "ClickModel":
         """Learn the encoding and exactly ``rounds`` trees from rows of a feature table."""
         training.require_both_classes("training")
-        encoder, encoded = encode_training_rows(
-            training, settings.categorical_features, settings.seed
-        )
-        matrix = store(encoded, "training-matrix")
-        return cls(encoder, fit_trees(matrix, encoder.features, settings, rounds))
+        categorical = settings.categorical_features
+        encoder, encoded = encode_training_rows(training, categorical, settings.seed)
+        with cached(to_training_matrix(encoded, training.size)) as matrix:
+            return cls(encoder, fit_trees(matrix, settings, rounds))
 
     def score(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the click probability to rows of a feature table.
 
         The probability is that among the training rows, not corrected for their sampling.
         """
-        encoded = self.encoder.encode(rows.withColumn("_original", F.struct("*")))
-        scored = predict(self.trees, encoded, self.encoder.features, output)
-        return scored.select("_original.*", output)
+        return predict(self.trees, to_matrix(self.encoder.encode(rows)), output)
 
     def importances(self) -> list[Importance]:
         """Every feature by its share of the impurity that the trees remove, largest first."""
-        shares = dict(zip(self.encoder.features, self.trees.featureImportances.toArray().tolist()))
-        ordered = sorted(shares, key=lambda name: (-100 * shares[name], name))
+        percentages = (100 * self.trees.featureImportances.toArray()).tolist()
+        shares = dict(zip(self.encoder.features, percentages))
+        ordered = sorted(shares, key=lambda name: (-shares[name], name))
         return [
-            Importance(name, name in self.encoder.categorical, 100 * shares[name], rank)
+            Importance(name, name in self.encoder.categorical, shares[name], rank)
             for rank, name in enumerate(ordered, start=1)
         ]
 
@@ -73,46 +69,3 @@ class ClickModel:
     def load(cls, spark: SparkSession, path: str) -> "ClickModel":
         """Read what ``save`` wrote."""
         return cls(InputEncoder.load(spark, path), GBTClassificationModel.load(f"{path}/trees"))
-
-
-@dataclass(frozen=True)
-class Holdout:
-    """Training and validation rows, encoded and stored once for any number of fits."""
-
-    encoder: InputEncoder
-    training: DataFrame
-    validation: DataFrame
-
-    @classmethod
-    def encode(
-        cls, training: LabelledRows, validation: LabelledRows, settings: Settings
-    ) -> "Holdout":
-        """Encode both sets of rows by what the training rows alone show."""
-        training.require_both_classes("training")
-        validation.require_both_classes("validation")
-        encoder, encoded = encode_training_rows(
-            training, settings.categorical_features, settings.seed
-        )
-        matrices = run_together(
-            encoded.sparkSession,
-            lambda: store(encoded, "training-matrix"),
-            lambda: store(encoder.encode(validation.rows), "validation-matrix"),
-        )
-        return cls(encoder, *matrices)
-
-    def fit_best(self, settings: Settings) -> tuple[ClickModel, list[CurvePoint]]:
-        """The model of the round with the best validation AUC, and the AUC of every round."""
-        trees, curve = fit_with_early_stopping(
-            self.training, self.validation, self.encoder.features, settings
-        )
-        return ClickModel(self.encoder, trees), curve
-
-    def scores(
-        self, trees: GBTClassificationModel, features: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Identity, label and click probability of each validation row under ``trees``.
-
-        ``features`` are those that the trees were fitted on, if not all.
-        """
-        scored = predict(trees, self.validation, features or self.encoder.features)
-        return scored.select(*ROW_IDENTITY, LABEL, PROBABILITY)

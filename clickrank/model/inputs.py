@@ -1,14 +1,16 @@
 """Turning a feature table into complete numbers, which is all that MLlib's trees accept."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.errors import InputError
+from clickrank.functions.numbers import nan_to_null
 from clickrank.model.labelled_rows import LabelledRows
-from clickrank.operators.click_rates import PRIOR, apply_click_rates, learn_click_rates
+from clickrank.operators.click_rates import PRIOR, apply_click_rates, learn_click_rates, rate_names
 from clickrank.operators.columns import feature_names, require_columns
 from clickrank.operators.ordered_encoding import encode_in_order
 from clickrank.runtime import files
@@ -17,60 +19,90 @@ from clickrank.runtime.scratch import store
 from clickrank.schema import BID_ID, LABEL
 from clickrank.sources.stages import read_stage, write_stage
 
+FEATURES = "features"
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The encoded ``features`` of a row as one ``array<double>``."""
-    return F.array(*features).cast("array<double>")
 
-
-def _find_fill_values(rows: DataFrame, categorical: Sequence[str]) -> dict[str, float]:
+def _find_fill_values(table: DataFrame, categorical: Sequence[str]) -> dict[str, float]:
     """For each numeric feature, a number below all its values, so trees can set missing apart."""
-    numeric = [name for name in feature_names(rows) if name not in categorical]
-    _, *minima = rows.agg(F.count("*"), *map(F.min, numeric)).first()
+    numeric = [name for name in feature_names(table) if name not in categorical]
+    _, *minima = table.agg(F.count("*"), *map(F.min, numeric)).first()
     return {name: (lowest or 0) - 1.0 for name, lowest in zip(numeric, minima)}
 
 
+def _text_columns(rows: DataFrame, names: Sequence[str]) -> tuple[str, ...]:
+    types = dict(rows.dtypes)
+    return tuple(name for name in names if types[name] == "string")
+
+
 @dataclass(frozen=True)
 class InputEncoder:
     """What the training rows say about how to encode other rows.
 
     Attributes:
         categorical: Features that are replaced by their click rates.
+        textual: Those of them that training saw as text rather than as integers or codes.
         rates: The stored click rates of their values.
         fill_values: The numeric features, each with the number that stands for a missing value.
         prior: The rate of a value that training never showed.
     """
 
     categorical: tuple[str, ...]
+    textual: tuple[str, ...]
     rates: DataFrame
     fill_values: Mapping[str, float]
     prior: float = PRIOR
 
     @classmethod
-    def fit(cls, rows: DataFrame, categorical: Sequence[str]) -> "InputEncoder":
-        """Learn the encoding from labelled rows of a feature table."""
-        rates, fill_values = run_together(
+    def fit(
+        cls, rows: DataFrame, categorical: Sequence[str], group_stats: Sequence[DataFrame] = ()
+    ) -> "InputEncoder":
+        """Learn the encoding from labelled feature rows.
+
+        The ``group_stats`` of these rows count as features too. Only their minima matter here, so
+        they need not be joined to the rows first.
+        """
+        rates, *fills = run_together(
             rows.sparkSession,
             lambda: store(learn_click_rates(rows, categorical), "click-rates"),
-            lambda: _find_fill_values(rows, categorical),
+            *(partial(_find_fill_values, table, categorical) for table in (rows, *group_stats)),
         )
-        return cls(tuple(categorical), rates, fill_values)
+        fill_values = {name: value for fill in fills for name, value in fill.items()}
+        return cls(tuple(categorical), _text_columns(rows, categorical), rates, fill_values)
 
     @property
     def features(self) -> list[str]:
         """All features, in the order in which the trees see them."""
         return sorted([*self.categorical, *self.fill_values])
 
-    def fill_missing(self, rows: DataFrame) -> DataFrame:
-        """Turn the numeric features into doubles without null or NaN."""
-        doubles = {name: F.col(name).cast("double") for name in self.fill_values}
-        return rows.withColumns(doubles).fillna(dict(self.fill_values))
+    def without(self, left_out: Collection[str]) -> "InputEncoder":
+        """The encoder of the remaining features."""
+        return replace(
+            self,
+            categorical=tuple(name for name in self.categorical if name not in left_out),
+            textual=tuple(name for name in self.textual if name not in left_out),
+            fill_values={
+                name: value for name, value in self.fill_values.items() if name not in left_out
+            },
+        )
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace every feature of ``rows`` by a number. Their labels, if any, play no role."""
+        """Add ``features``, an array with one number per feature. Labels play no role."""
         require_columns(rows, self.features, "The feature table")
-        in_place = {name: name for name in self.categorical}
-        return self.fill_missing(apply_click_rates(rows, self.rates, in_place, self.prior))
+        if changed := set(_text_columns(rows, self.categorical)) ^ set(self.textual):
+            raise InputError(
+                f"The model and the table differ in which columns hold codes: {sorted(changed)}"
+            )
+        with_rates = apply_click_rates(rows, self.rates, rate_names(self.categorical), self.prior)
+        numbers = {name: F.col(name) for name in self.fill_values}
+        return with_rates.select(*rows.columns, self.assemble(numbers))
+
+    def assemble(self, numbers: Mapping[str, Column]) -> Column:
+        """The ``features`` array, from the numeric features and the ``<column>_rate`` columns."""
+        elements = rate_names(self.categorical) | {
+            name: F.coalesce(nan_to_null(numbers[name].cast("double")), F.lit(fill_value))
+            for name, fill_value in self.fill_values.items()
+        }
+        return F.array(*(elements[name] for name in self.features)).alias(FEATURES)
 
     def save(self, path: str) -> None:
         """Write the rates and the rules under ``path``, replacing earlier ones."""
@@ -78,6 +110,7 @@ class InputEncoder:
         rules = {
             "features": self.features,
             "categorical": self.categorical,
+            "textual": self.textual,
             "fill_values": dict(self.fill_values),
             "prior": self.prior,
         }
@@ -89,24 +122,36 @@ class InputEncoder:
         rules = files.read_json(spark, f"{path}/inputs.json")
         if rules is None:
             raise InputError(f"There is no saved model at {path}")
-        rates = read_stage(spark, f"{path}/rates")
-        return cls(tuple(rules["categorical"]), rates, rules["fill_values"], rules["prior"])
+        return cls(
+            tuple(rules["categorical"]),
+            tuple(rules["textual"]),
+            read_stage(spark, f"{path}/rates"),
+            rules["fill_values"],
+            rules["prior"],
+        )
 
 
 def encode_training_rows(
     training: LabelledRows, categorical: Sequence[str], seed: int
 ) -> tuple[InputEncoder, DataFrame]:
-    """The encoder for other rows, and the training rows encoded without their own labels."""
-    rows = training.rows.select(BID_ID, LABEL, *feature_names(training.rows))
+    """The encoder for other rows, and ``(click, features)`` of the training rows themselves.
+
+    No row's label enters its own features.
+    """
+    rows = training.rows
     require_columns(rows, categorical, "The feature table")
+    numeric = [name for name in feature_names(rows) if name not in categorical]
 
     def encode_categories() -> tuple[DataFrame, DataFrame]:
-        in_place = {name: name for name in categorical}
-        ordered = encode_in_order(rows, in_place, seed, row_count=training.size)
+        # The numbers only ride along, so they cross the shuffle packed and at the trees' precision.
+        packed = F.array(*numeric).cast("array<float>").alias("_numbers")
+        narrow = rows.select(BID_ID, LABEL, *categorical, packed)
+        ordered = encode_in_order(narrow, rate_names(categorical), seed, row_count=training.size)
         return ordered.rows, store(ordered.rates, "click-rates")
 
     (encoded, rates), fill_values = run_together(
-        rows.sparkSession, encode_categories, lambda: _find_fill_values(rows, categorical)
+        rows.sparkSession, encode_categories, partial(_find_fill_values, rows, categorical)
     )
-    encoder = InputEncoder(tuple(categorical), rates, fill_values)
-    return encoder, encoder.fill_missing(encoded)
+    encoder = InputEncoder(tuple(categorical), _text_columns(rows, categorical), rates, fill_values)
+    numbers = {name: F.get("_numbers", place) for place, name in enumerate(numeric)}
+    return encoder, encoded.select(LABEL, encoder.assemble(numbers))

@@ -33,6 +33,8 @@ class GroupFeatures:
         row_count: The name under which to count the group's rows, if at all.
         distinct: Columns whose distinct non-null values are counted.
         measures: Numeric columns, each with the ``STATISTICS`` to take of its non-null values.
+        few_groups: Whether every task sees the same few groups. Spark's own distinct count then
+            drops nearly all values before the shuffle, which beats shuffling the rows.
     """
 
     keys: tuple[str, ...]
@@ -40,6 +42,7 @@ class GroupFeatures:
     row_count: str | None = None
     distinct: tuple[str, ...] = ()
     measures: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    few_groups: bool = False
 
     @property
     def distinct_names(self) -> dict[str, str]:
@@ -96,7 +99,7 @@ CREATIVE_DAY = GroupFeatures(
     distinct=SPREAD_COLUMNS,
     measures={BID_FLOOR: ("max", "min", "mean", "std"), SECOND_OF_DAY: ("std", "span")},
 )
-WHOLE_DAY = GroupFeatures(keys=(DAY,), distinct=TRAIT_COLUMNS)
+WHOLE_DAY = GroupFeatures(keys=(DAY,), distinct=TRAIT_COLUMNS, few_groups=True)
 USER_DAY = GroupFeatures(keys=(USER, DAY), prefix="uid_", distinct=TRAIT_COLUMNS)
 
 MODEL_GROUPS = (CREATIVE_DAY, WHOLE_DAY, USER_DAY)
@@ -122,10 +125,11 @@ def group_stats(rows: DataFrame, group: GroupFeatures) -> DataFrame:
     ]
     if group.row_count:
         aggregates.append(F.count("*").alias(group.row_count))
-    if group.distinct:
+    if group.distinct and not group.few_groups:
         stats = count_distinct_values(keyed, group.keys, group.distinct_names, aggregates)
     else:
-        stats = keyed.groupBy(*group.keys).agg(*aggregates)
+        counts = [F.count_distinct(name).alias(out) for name, out in group.distinct_names.items()]
+        stats = keyed.groupBy(*group.keys).agg(*aggregates, *counts)
     return stats.select(*group.keys, *group.names)
 
 

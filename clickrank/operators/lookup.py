@@ -100,24 +100,21 @@ def look_up_categories(
     """
     table = table.where(F.col(COLUMN_NAME).isin(*outputs)).select(COLUMN_NAME, VALUE, payload)
     small = _columns_to_broadcast(table, list(outputs))
+    large = [name for name in outputs if name not in small]
     keys = {name: f"_{name}_key" for name in outputs}
     found = {name: f"_{name}_found" for name in outputs}
 
-    def entries(names: Sequence[str]) -> DataFrame:
-        chosen = table.where(F.col(COLUMN_NAME).isin(*names))
-        return chosen.select(F.concat_ws("=", COLUMN_NAME, VALUE), payload)
-
-    keyed = rows.withColumns(
-        {keys[name]: F.concat(F.lit(f"{name}="), as_category(name)) for name in outputs}
-    )
-    joined = keyed
-    for name in (name for name in outputs if name not in small):
+    joined = keyed = rows.withColumns({keys[name]: as_category(name) for name in large})
+    for name in large:
+        entries = table.where(F.col(COLUMN_NAME) == name).select(VALUE, payload)
         hot = find_hot_keys(keyed, key_hash([keys[name]]))
-        own_entries = entries([name]).toDF(keys[name], found[name])
-        joined = salted_join(joined, own_entries, [keys[name]], hot)
-    shared_entries = F.broadcast(entries(small))
+        joined = salted_join(joined, entries.toDF(keys[name], found[name]), [keys[name]], hot)
+
+    entries = table.where(F.col(COLUMN_NAME).isin(small))
+    shared = F.broadcast(entries.select(F.concat_ws("=", COLUMN_NAME, VALUE), payload))
     for name in small:
-        joined = joined.join(shared_entries.toDF(keys[name], found[name]), keys[name], "left")
+        matches = F.concat(F.lit(f"{name}="), as_category(name)) == F.col(keys[name])
+        joined = joined.join(shared.toDF(keys[name], found[name]), matches, "left")
 
     sources = {name: name for name in rows.columns}
     sources.update({output: F.col(found[name]).alias(output) for name, output in outputs.items()})

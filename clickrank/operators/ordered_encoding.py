@@ -21,9 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
-from clickrank.functions.text import as_category
+from clickrank.functions.text import MISSING_CATEGORY, as_category
 from clickrank.operators.click_rates import (
     CLICK_COUNT,
     PRIOR,
@@ -112,7 +112,7 @@ def _part_encoder(
         return np.maximum.accumulate(np.where(is_start, np.arange(len(is_start)), 0))
 
     def rates(categories: pa.Array, places: np.ndarray, clicks: np.ndarray, before: pa.Table):
-        encoded = categories.dictionary_encode()
+        encoded = categories.dictionary_encode(null_encoding="encode")
         order = np.argsort(encoded.indices.to_numpy(), kind="stable")
         codes, places, clicks = encoded.indices.to_numpy()[order], places[order], clicks[order]
         new_category = np.diff(codes, prepend=-1) != 0
@@ -120,7 +120,8 @@ def _part_encoder(
         place_start = run_starts(new_category | (np.diff(places, prepend=-1) != 0))
         clicks_above = np.cumsum(clicks) - clicks
 
-        before = before.take(pc.index_in(encoded.dictionary, value_set=before[VALUE]))
+        values = encoded.dictionary.cast(before[VALUE].type).fill_null(MISSING_CATEGORY)
+        before = before.take(pc.index_in(values, value_set=before[VALUE]))
         seen_rows = before[ROW_COUNT].fill_null(0).to_numpy()[codes] + place_start - category_start
         seen_clicks = before[CLICK_COUNT].fill_null(0).to_numpy()[codes]
         seen_clicks += clicks_above[place_start] - clicks_above[category_start]
@@ -162,8 +163,10 @@ def encode_in_order(
         row_count: The number of rows, if the caller has already counted them.
     """
     row_count = rows.count() if row_count is None else row_count
-    as_text = rows.withColumns({name: as_category(name) for name in outputs})
-    parts = _cut_into_parts(as_text, key, seed, row_count)
+    # Integers stay as they are while rows are shuffled, since their text would be larger.
+    to_text = [name for name in outputs if not isinstance(rows.schema[name].dataType, IntegralType)]
+    cleaned = rows.withColumns({name: as_category(name) for name in to_text})
+    parts = _cut_into_parts(cleaned, key, seed, row_count)
     counts = count_categories(parts.repartition(*_PART), list(outputs), by=_PART)
     counts = store(counts, "segment-counts")
 

@@ -5,19 +5,19 @@ Every fit writes its validation scores under the study's folder, so its measures
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.model.boosting import fit_trees
-from clickrank.model.click_model import Holdout
+from clickrank.model.holdout import Holdout, encode_holdout, split_rows
 from clickrank.operators.audiences import labelled_audiences, score_by_bid, score_by_earlier_days
 from clickrank.operators.columns import feature_names
 from clickrank.operators.group_features import CREATIVE_DAY, USER_DAY, WHOLE_DAY
 from clickrank.operators.lookup import keep_targets
 from clickrank.operators.metrics import audience_quality, roc_auc
-from clickrank.plans.validate import measure_scores, split_rows
+from clickrank.plans.validate import measure_scores
 from clickrank.runtime.parallel import run_for_each
 from clickrank.runtime.reports import report_table
 from clickrank.runtime.scratch import store
@@ -60,28 +60,24 @@ def ablate_features(
     All variants share their rows, seed and ``rounds``. The AUC is null if a class is missing.
     """
     training, validation = split_rows(features, templates, settings)
-    variants = {
-        variant: [name for name in sorted(feature_names(features)) if name not in left_out]
-        for variant, left_out in ablations.items()
-    }
     rows = [
         {
             "variant": variant,
-            "feature_count": len(used),
+            "feature_count": len(set(feature_names(features)) - set(left_out)),
             "train_rows": training.size,
             "validation_rows": validation.size,
         }
-        for variant, used in variants.items()
+        for variant, left_out in ablations.items()
     ]
-    if training.has_both_classes and validation.has_both_classes:
-        holdout = Holdout.encode(training, validation, settings)
 
-        def measure(variant: str) -> float:
-            trees = fit_trees(holdout.training, variants[variant], settings, rounds)
-            scores = write_stage(holdout.scores(trees, variants[variant]), f"{folder}/{variant}")
-            return roc_auc(scores, PROBABILITY).first().auc
+    def measure(holdout: Holdout, variant: str) -> float:
+        reduced = holdout.without(ablations[variant])
+        scores = write_stage(reduced.scores(reduced.fit(settings, rounds)), f"{folder}/{variant}")
+        return roc_auc(scores, PROBABILITY).first().auc
 
-        aucs = run_for_each(features.sparkSession, measure, variants)
+    if training.has_both_classes and validation.has_both_classes:
+        with encode_holdout(training, validation, settings) as holdout:
+            aucs = run_for_each(features.sparkSession, partial(measure, holdout), ablations)
         for row, auc in zip(rows, aucs):
             row.update(auc=auc, auc_change=auc - aucs[0])
     return report_table(
@@ -106,9 +102,8 @@ def validate_days(
     """
 
     def validate(day: str) -> dict:
-        day_settings = replace(settings, validation_day=day)
         known = features.where(F.col(DAY) <= day)
-        training, validation = split_rows(known, templates, day_settings)
+        training, validation = split_rows(known, templates, replace(settings, validation_day=day))
         counts = {
             DAY: day,
             "train_rows": training.size,
@@ -118,9 +113,8 @@ def validate_days(
         }
         if not (training.has_both_classes and validation.has_both_classes):
             return {**counts, "creative_count": validation.rows.select(CREATIVE).distinct().count()}
-        holdout = Holdout.encode(training, validation, day_settings)
-        trees = fit_trees(holdout.training, holdout.encoder.features, day_settings, rounds)
-        scores = write_stage(holdout.scores(trees), f"{folder}/{day}")
+        with encode_holdout(training, validation, settings) as holdout:
+            scores = write_stage(holdout.scores(holdout.fit(settings, rounds)), f"{folder}/{day}")
         return {**counts, **measure_scores(scores, settings.audience_size)}
 
     return report_table(
@@ -145,12 +139,11 @@ def tune_trees(
     The highest AUC is ``chosen``; ties go to the smaller depth, then the smaller rate.
     """
     training, validation = split_rows(features, templates, settings)
-    holdout = Holdout.encode(training, validation, settings)
 
-    def fit(trial: Settings) -> dict:
+    def fit(holdout: Holdout, trial: Settings) -> dict:
         model, curve = holdout.fit_best(trial)
         path = f"{folder}/depth-{trial.depth}-rate-{trial.learning_rate}"
-        write_stage(holdout.scores(model.trees), path)
+        write_stage(holdout.scores(model), path)
         return {
             "depth": trial.depth,
             "learning_rate": trial.learning_rate,
@@ -164,7 +157,8 @@ def tune_trees(
         replace(settings, depth=depth, learning_rate=rate)
         for depth, rate in product(depths, learning_rates)
     ]
-    rows = run_for_each(features.sparkSession, fit, trials)
+    with encode_holdout(training, validation, settings) as holdout:
+        rows = run_for_each(features.sparkSession, partial(fit, holdout), trials)
     best = min(rows, key=lambda row: (-row["auc"], row["depth"], row["learning_rate"]))
     return report_table(
         features.sparkSession,

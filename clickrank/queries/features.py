@@ -212,20 +212,16 @@ FROM features
 """
 
 
-def derive_training_and_candidates(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
-    """The features of all training rows, and those of the scoring log's target impressions."""
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each numeric feature shifts between training rows and scoring candidates."""
     scoring, templates = read_log(spark, sf_dir, SCORING), read_template_table(spark, sf_dir)
     # No group spans two days, so the held-out day can go before the statistics are taken.
-    return run_together(
+    training, candidates = run_together(
         spark,
         lambda: derive_features(read_training_rows(spark, sf_dir), LABELLED),
         lambda: derive_features(scoring, SCORING, templates=templates),
     )
-
-
-def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each numeric feature shifts between training rows and scoring candidates."""
-    return measure_drift(*derive_training_and_candidates(spark, sf_dir), NUMERIC_FEATURES)
+    return measure_drift(training, candidates, NUMERIC_FEATURES)
 
 
 _DRIFT_OF_FEATURE_SQL = """

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.model.inputs import InputEncoder, feature_array
+from clickrank.model.inputs import FEATURES, InputEncoder
 from clickrank.operators import sampling
 from clickrank.operators.click_rates import apply_click_rates, learn_click_rates, rate_names
 from clickrank.operators.columns import clean_devices, stack_named
+from clickrank.operators.group_features import store_group_stats
 from clickrank.operators.ordered_encoding import encode_in_order
-from clickrank.queries.features import (
-    FEATURE_TABLE_SQL,
-    NUMERIC_FEATURES,
-    derive_training_and_candidates,
-)
+from clickrank.plans.features import derive_features, row_features
+from clickrank.plans.prepare import trim_log
+from clickrank.queries.features import FEATURE_TABLE_SQL, NUMERIC_FEATURES
 from clickrank.queries.inputs import (
     ROW_SETS_SQL,
     read_candidates,
@@ -20,6 +19,7 @@ from clickrank.queries.inputs import (
     sql_list,
     sql_melt,
 )
+from clickrank.runtime.parallel import run_together
 from clickrank.runtime.scratch import new_path
 from clickrank.schema import (
     BID_ID,
@@ -29,6 +29,7 @@ from clickrank.schema import (
     LABEL,
     LABELLED,
     ROW_IDENTITY,
+    SCORING,
 )
 from clickrank.settings import DEFAULTS
 from clickrank.sources.stages import write_stage
@@ -134,10 +135,17 @@ FROM (
 
 def assemble_model_input(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 52 numbers that the model sees for each scoring candidate, ordered by feature name."""
-    training, candidates = derive_training_and_candidates(spark, sf_dir)
-    encoder = InputEncoder.fit(training, CATEGORICAL_FEATURES)
-    features = feature_array(encoder.features).alias("features")
-    return encoder.encode(candidates).select(*ROW_IDENTITY, features)
+
+    def fit_encoder() -> InputEncoder:
+        training = row_features(trim_log(read_training_rows(spark, sf_dir), LABELLED))
+        stats = [lookup.table for lookup in store_group_stats(training)]
+        return InputEncoder.fit(training, CATEGORICAL_FEATURES, stats)
+
+    scoring, templates = read_log(spark, sf_dir, SCORING), read_template_table(spark, sf_dir)
+    encoder, candidates = run_together(
+        spark, fit_encoder, lambda: derive_features(scoring, SCORING, templates=templates)
+    )
+    return encoder.encode(candidates).select(*ROW_IDENTITY, FEATURES)
 
 
 _FILLED_NUMBER_SQL = "coalesce(r.{c}, (SELECT min({c}) - 1 FROM training_features), -1)"

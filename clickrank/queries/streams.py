@@ -108,8 +108,7 @@ STREAM_TOP_TEN_AUDIENCES_SQL = DAILY_TOP_TEN_AUDIENCES_SQL
 def stream_score_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the arriving scoring log with a saved model, beside the scores of one batch pass."""
     model_path = new_path(spark, "model")
-    model, _ = fit_validated_model(spark, sf_dir)
-    model.save(model_path)
+    fit_validated_model(spark, sf_dir).save(model_path)
 
     path, schedule = _new_table(spark, "streamed-scores")
     templates = read_template_table(spark, sf_dir)
