@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.numbers import nan_to_null, smoothed_rate
 from clickrank.functions.text import as_category
 from clickrank.operators.click_rates import PRIOR
+from clickrank.operators.columns import cast_ids, stack_named
 from clickrank.operators.lookup import look_up
 from clickrank.operators.metrics import count_clicks
 from clickrank.operators.ordering import best_first, top_k
@@ -48,6 +49,25 @@ def number_lines(audiences: DataFrame) -> DataFrame:
     return audiences.withColumn(LINE_NO, F.row_number().over(in_file_order).cast("long") - 1)
 
 
+def measure_overlap(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per day, how many pairs of creative and user two sets of audiences choose, and share.
+
+    Either may be an audience table or daily files read back, so this also compares a run with the
+    files of an earlier one. ``overlap`` is the shared pairs as a share of those in either set.
+    """
+    sides = {"first": first, "second": second}
+    chosen = stack_named({side: cast_ids(rows) for side, rows in sides.items()}, "side")
+    pairs = chosen.groupBy(DAY, CREATIVE, USER).agg(
+        *(F.bool_or(F.col("side") == side).alias(side) for side in sides)
+    )
+    shared = F.count_if(F.col("first") & F.col("second"))
+    return pairs.groupBy(DAY).agg(
+        *(F.count_if(side).alias(f"{side}_pairs") for side in sides),
+        shared.alias("shared_pairs"),
+        (shared / F.count("*")).alias("overlap"),
+    )
+
+
 def score_by_bid(rows: DataFrame, score: str = SCORE) -> DataFrame:
     """Take the logged bid as the score, with NaN as null."""
     return rows.withColumn(score, nan_to_null(BID))

@@ -7,6 +7,7 @@ from clickrank.operators.audiences import (
     daily_audiences,
     daily_user_audiences,
     labelled_audiences,
+    measure_overlap,
     score_by_bid,
     score_by_user_history,
 )
@@ -104,6 +105,26 @@ USER_HISTORY_AUDIENCES_SQL = f"""{ROW_SETS_SQL}, by_history AS (
 ){_DAILY_TOP_TEN_SQL.format(scored="by_history")}"""
 
 
+def audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the audiences chosen by bid (first) and by user history (second) agree each day."""
+    by_bid = daily_top_ten_audiences(spark, sf_dir)
+    return measure_overlap(by_bid, user_history_audiences(spark, sf_dir))
+
+
+AUDIENCE_OVERLAP_SQL = f"""
+SELECT dt, count(by_bid) AS first_pairs, count(by_history) AS second_pairs,
+    count(by_bid AND by_history) AS shared_pairs, shared_pairs / count(*) AS overlap
+FROM (
+    SELECT DISTINCT dt, creative_image_md5, uid::BIGINT AS uid, true AS by_bid
+    FROM ({DAILY_TOP_TEN_AUDIENCES_SQL})
+) FULL JOIN (
+    SELECT DISTINCT dt, creative_image_md5, uid::BIGINT AS uid, true AS by_history
+    FROM ({USER_HISTORY_AUDIENCES_SQL})
+) USING (dt, creative_image_md5, uid)
+GROUP BY dt
+"""
+
+
 def export_daily_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the export job with the bid as the score, and read its daily CSV files back."""
     workspace = Workspace.new(spark, "export")
