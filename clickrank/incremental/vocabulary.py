@@ -61,7 +61,8 @@ class VocabularyTable:
         return f"{self.path}/{payload}/{DELIVERY}={delivery}"
 
     def _merged_deliveries(self) -> list[str]:
-        return [path.rpartition("=")[2] for path in find_stages(self.spark, self._folder(CODE, "*"))]
+        folders = find_stages(self.spark, self._folder(CODE, "*"))
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def _read(self, payload: str, deliveries: Sequence[str]) -> DataFrame:
         if not deliveries:

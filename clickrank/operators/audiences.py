@@ -36,7 +36,7 @@ def daily_user_audiences(scored: DataFrame, score: str, size: int) -> DataFrame:
 def labelled_audiences(
     scored: DataFrame, score: str, size: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The best ``size`` labelled impressions per creative. Of tied rows, unclicked ones go first."""
+    """The best ``size`` labelled impressions per creative. A full tie never favours a click."""
     return top_k(scored, [*by, CREATIVE], best_first(score, BID_ID, USER, LABEL), size)
 
 

@@ -12,6 +12,8 @@ from clickrank.schema import CREATIVE, LABEL, RANK
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+_CLASS_COUNTS = ("positives", "negatives", "unscored_rows")
+
 
 def count_clicks() -> Column:
     """Aggregate: the number of clicked rows."""
@@ -26,8 +28,8 @@ def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFr
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.zeroifnull(F.sum("negatives").over(earlier)).cast("double")
     parts = parts.withColumn("wins", F.col("wins") + F.col("positives") * beaten)
-    totals = ("positives", "negatives", "unscored_rows", "wins")
-    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
+    totals = (F.sum(name).alias(name) for name in (*_CLASS_COUNTS, "wins"))
+    return parts.groupBy(*keys).agg(*totals)
 
 
 def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +52,7 @@ def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     pairs = F.col("positives").cast("double") * F.col("negatives")
     sliced = slice_in_order(per_score, [*by, score]).withColumn("wins", pairs / 2)
     totals = _merge_in_order(_merge_in_order(sliced, [*by, SLICE], score), by, SLICE)
-    counts = (F.zeroifnull(name).alias(name) for name in ("positives", "negatives", "unscored_rows"))
+    counts = (F.zeroifnull(name).alias(name) for name in _CLASS_COUNTS)
     return totals.select(*by, *counts, F.try_divide("wins", pairs).alias("auc"))
 
 

@@ -1,4 +1,4 @@
-"""Experiments that judge scores, features and settings. The fits of a study run side by side.
+"""Experiments that compare scores, features and settings. The fits of a study run side by side.
 
 Every fit writes its validation scores under the study's folder, so its measures can be audited.
 """

@@ -24,8 +24,8 @@ from clickrank.sources.tables import read_log
 AUDIENCE_COLUMNS = (DAY, CREATIVE, RANK, BID_ID, USER, SCORE)
 
 _DAILY_TOP_TEN_SQL = """
-SELECT dt, creative_image_md5, row_number() OVER (
-        PARTITION BY dt, creative_image_md5 ORDER BY score DESC NULLS LAST, bid_id, uid)::INT AS rank,
+SELECT dt, creative_image_md5, row_number() OVER (PARTITION BY dt, creative_image_md5
+        ORDER BY score DESC NULLS LAST, bid_id, uid)::INT AS rank,
     bid_id, uid, score
 FROM {scored} QUALIFY rank <= 10
 """

@@ -26,7 +26,7 @@ from clickrank.sources.tables import read_log, read_logs
 
 
 def clean_device_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every reported spelling of maker and model, its cleaned form, and how many share that form."""
+    """Every reported spelling of maker and model, its cleaned form, and how many share it."""
     names = melt_categories(union_all(read_logs(spark, sf_dir).values()), DEVICE_NAME_COLUMNS)
     spellings = (
         names.groupBy(COLUMN_NAME, F.col(VALUE).alias("raw_value"))

@@ -232,6 +232,7 @@ SELECT '{c}' AS feature, count(*) - count({c}) AS train_missing,
 FROM training_features"""
 
 FEATURE_DRIFT_SQL = f"""{FEATURE_TABLE_SQL}
-SELECT * EXCLUDE (varies), CASE WHEN varies THEN (scoring_mean - train_mean) / train_std END AS shift
+SELECT * EXCLUDE (varies),
+    CASE WHEN varies THEN (scoring_mean - train_mean) / train_std END AS shift
 FROM ({sql_list(_DRIFT_OF_FEATURE_SQL, NUMERIC_FEATURES, " UNION ALL ")})
 """

@@ -8,7 +8,7 @@ from clickrank.schema import LOG_SCHEMAS
 def read_log_stream(
     spark: SparkSession, path: str, log_name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet file at ``path``, or those that arrive in that folder, as a stream of log rows."""
+    """The Parquet file at ``path``, or those that arrive in that folder, as a stream of rows."""
     reader = spark.readStream.schema(LOG_SCHEMAS[log_name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -26,7 +26,7 @@ SCORING_DAYS = ("2023-05-14", "2023-05-15", "2023-05-16")
 # Awkward values for every column that may hold them. The first of each is the plain one.
 ODD_VALUES = {
     "uid": ["7", "0", "007", "10", "2", "9223372036854775807", *map(str, range(100, 120))],
-    "creative_image_md5": ["a" * 32, "b" * 32, "A" * 32, "c" * 32 + "\n", "na", ' a,"b" ', "", None],
+    "creative_image_md5": [*(c * 32 for c in "abA"), "c" * 32 + "\n", "na", ' a,"b" ', "", None],
     "creative_texts": ["Buy now", 'Two\nlines, "quoted"', "", None],
     "master_id": [1, 127, None],
     "campaign_id": [10, 32767, -1, None],
@@ -35,10 +35,10 @@ ODD_VALUES = {
     "media_id": [5, -128, None],
     "imp_id": ["1", "10", "2", "None", "", None, *(f"token{n}" for n in range(40))],
     "adx_app_id": ["app", "App", "app ", "", None],
-    "adx_app_name": ["Dice", "🎲", "ｄｉｃｅ", "�", "None", None],
+    "adx_app_name": ["Dice", "🎲", "ｄｉｃｅ", "\ufffd", "None", None],
     "adx_app_pkg": ["com.example.dice", "x" * 3000, None],
     "adx_slot_id": ["slot", "slot=1", "None", "", None],
-    "make": ["acme", "AC ME", "ac_me", "straße", "STRASSE", "a\tb", "a b", " _", "None"],
+    "make": ["acme", "AC ME", "ac_me", "straße", "STRASSE", "a\tb", "a\u00a0b", " _", "None"],
     "model": ["m 1", "M_1", "m-1", "华为 p_40", ""],
     "os": [1, 1, 1, 0, None],
     "osv": ["10", "2", "None", "os 9", "", None],
@@ -107,7 +107,8 @@ def write_tables(folder: Path, labelled: list[dict], scoring: list[dict], target
         for line_no, creative in enumerate(creatives)
     ]
     templates = pa.Table.from_pylist(lines, to_arrow_schema(TEMPLATE_SCHEMA))
-    for name, rows in zip(TABLE_NAMES, (arrow_log(labelled), arrow_log(scoring, SCORING), templates)):
+    tables = (arrow_log(labelled), arrow_log(scoring, SCORING), templates)
+    for name, rows in zip(TABLE_NAMES, tables):
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
@@ -163,8 +164,8 @@ def _same(actual, expected) -> bool:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows as often, in any order, with floating-point numbers equal to nine digits."""
-    actual = sorted(tuples(actual), key=_sort_key)
-    expected = sorted(tuples(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
+    expected = tuples(expected) if isinstance(expected, DataFrame) else expected
+    actual, expected = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):
         assert _same(found, wanted), f"{found} != {wanted}"
