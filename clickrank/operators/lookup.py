@@ -34,10 +34,10 @@ def salted_join(
 
     ``how`` is any join type that does not keep unmatched rows of ``table``.
     """
-    if hot is None:
-        return rows.join(table, list(keys), how)
-    salted = hot.with_salt(rows).drop(SPLITS)
-    return salted.join(hot.with_every_salt(table), [*keys, SALT], how).drop(SALT)
+    if hot is not None:
+        rows, table, keys = hot.with_salt(rows), hot.with_every_salt(table), [*keys, SALT]
+    # Left alone, Spark would go by the compressed file size and might broadcast after all.
+    return rows.join(table.hint("merge"), list(keys), how).drop(SPLITS, SALT)
 
 
 @dataclass(frozen=True)

@@ -89,7 +89,8 @@ def _cut_into_parts(rows: DataFrame, key: str, seed: int, row_count: int) -> Dat
     )
     finer_segment = F.shiftleft(_SEGMENT, 32) + F.zeroifnull(cuts_passed)
     cut = placed.join(F.broadcast(cuts), _SEGMENT, "left").withColumn(_SEGMENT, finer_segment)
-    return hot.with_salt(cut.drop("_cuts"), rows.columns).drop(SPLITS)
+    # Salts follow the partitioning of a plan. Storing them makes both passes see the same parts.
+    return store(hot.with_salt(cut.drop("_cuts"), rows.columns).drop(SPLITS), "salted-parts")
 
 
 def _totals_before(counts: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from clickrank.schema import COLUMN_NAME, CREATIVE, DAY, LABEL, LOG_NAME, USER
 # or compared, because they depend on the set of values alone and not on row order.
 SKETCH_BITS = 13
 
+# Sketches of a whole log are merged in this many shards first, not all by one task.
+MERGE_SHARDS = 1024
+
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 2000
 
@@ -42,23 +45,32 @@ def estimate_group_counts(rows: DataFrame, group: GroupFeatures) -> DataFrame:
 
 def estimate_vocabulary_sizes(logs: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Per column, the estimated number of categories in each log and in all of them together."""
+    merged = F.theta_union_agg("sketch", SKETCH_BITS)
 
     def sketch(log: DataFrame) -> DataFrame:
         sketches = (
             F.theta_sketch_agg(F.xxhash64(as_category(name)), SKETCH_BITS).alias(name)
             for name in columns
         )
-        summary = log.agg(F.count("*").alias("rows"), *sketches)
-        return summary.unpivot("rows", list(columns), COLUMN_NAME, "sketch")
+        shards = log.withColumn("shard", F.spark_partition_id() % MERGE_SHARDS).groupBy("shard")
+        return (
+            shards.agg(F.count("*").alias("rows"), *sketches)
+            .unpivot("rows", list(columns), COLUMN_NAME, "sketch")
+            .groupBy(COLUMN_NAME)
+            .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        )
+
+    def size_in(log_name: str) -> Column:
+        size = F.theta_sketch_estimate("sketch")
+        return F.max(F.when(F.col(LOG_NAME) == log_name, size).otherwise(0))
 
-    size = F.theta_sketch_estimate("sketch")
     return (
         stack_named({name: sketch(log) for name, log in logs.items()})
         .groupBy(COLUMN_NAME)
         .agg(
             F.sum("rows").alias("row_count"),
-            *(F.max(F.when(F.col(LOG_NAME) == log, size)).alias(f"{log}_values") for log in logs),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("all_values"),
+            *(size_in(name).alias(f"{name}_values") for name in logs),
+            F.theta_sketch_estimate(merged).alias("all_values"),
         )
     )
 

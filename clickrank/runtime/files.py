@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, lies at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def glob(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
     """Paths that match ``pattern`` in name order, or only the first ``limit`` of them."""
     file_system, location = _resolve(spark, pattern)

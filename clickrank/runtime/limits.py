@@ -11,7 +11,7 @@ GROUP_ROWS = "spark.clickrank.groupRows"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is still broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
 
 
 def group_rows(spark: SparkSession) -> int:

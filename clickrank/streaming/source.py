@@ -1,17 +1,23 @@
 """Impression logs as streams."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.runtime import files
 from clickrank.schema import LOG_SCHEMAS
 
+# A backlog is taken in batches of this size, so that a failure loses no more work than that.
+MAX_BATCH_BYTES = 256 * 1024**3
+
 
 def read_log_stream(
-    spark: SparkSession, path: str, log_name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, log_name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet file at ``path``, or those that arrive in that folder, as a stream of rows."""
+    """The Parquet files that arrive in the folder ``path``, or that one file, as a stream."""
+    if files.is_file(spark, path):
+        # Spark takes a plain path for a folder, but lets a pattern match a single file.
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{name}}}")
     reader = spark.readStream.schema(LOG_SCHEMAS[log_name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a folder. A pattern may match a single file as well.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)

@@ -58,7 +58,7 @@ def deliver_in_pieces(spark, odd_tables, tmp_path):
         def run_with(pieces):
             for name, piece in pieces.items():
                 pq.write_table(piece, arrivals / f"{name}.parquet")
-            stream = read_log_stream(spark, str(arrivals), log_name, files_per_batch=1)
+            stream = read_log_stream(spark, str(arrivals), log_name, max_batch_bytes=1)
             start_job(stream, jobs.Schedule(str(checkpoint))).awaitTermination()
 
         run_with({"first": log[:200], "second": log[200:250]})
