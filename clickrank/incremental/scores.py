@@ -10,6 +10,7 @@ from clickrank.model.click_model import ClickModel
 from clickrank.operators.group_features import attach_group_stats, store_group_stats
 from clickrank.operators.lookup import keep_targets
 from clickrank.operators.vocabulary import apply_vocabulary
+from clickrank.runtime.scratch import cleaning_up
 from clickrank.schema import ENCODED_COLUMNS, SCORE_TABLE_COLUMNS
 from clickrank.sources.stages import read_stage, replace_partitions
 
@@ -32,6 +33,7 @@ class ScoreTable:
     model: ClickModel
     vocabulary: DataFrame | None = None
 
+    @cleaning_up()
     def merge(self, rows: DataFrame, delivery: int) -> None:
         """Take in the ``row_features`` of one numbered delivery."""
         days = days_in(rows)

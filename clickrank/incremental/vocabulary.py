@@ -10,6 +10,7 @@ from clickrank.errors import InputError
 from clickrank.incremental.deliveries import DELIVERY
 from clickrank.operators.columns import clean_categories, melt_categories
 from clickrank.operators.vocabulary import CODE, assign_codes
+from clickrank.runtime.scratch import cleaning_up
 from clickrank.schema import COLUMN_NAME, ENCODED_COLUMNS, VALUE
 from clickrank.sources.stages import find_stages, write_stage
 
@@ -27,6 +28,7 @@ class VocabularyTable:
     path: str
     columns: Sequence[str] = ENCODED_COLUMNS
 
+    @cleaning_up()
     def merge(self, rows: DataFrame, delivery: int | str) -> None:
         """Give the new values of raw log ``rows`` the next free codes, in code-point order."""
         merged = self._merged_deliveries()

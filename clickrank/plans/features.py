@@ -15,6 +15,7 @@ from clickrank.operators.vocabulary import apply_vocabulary, build_vocabulary
 from clickrank.plans.prepare import trim_log
 from clickrank.plans.workspace import Workspace
 from clickrank.runtime.parallel import run_together
+from clickrank.runtime.scratch import cleaning_up
 from clickrank.schema import BID_TIME, DAY, LOG_NAMES
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources.stages import read_stage, replace_partitions, write_stage
@@ -26,6 +27,7 @@ def row_features(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return drop_columns(rows, [BID_TIME, *settings.free_text_columns])
 
 
+@cleaning_up()
 def _write_feature_tables(
     logs: Mapping[str, DataFrame], encoded: Sequence[str], workspace: Workspace, settings: Settings
 ) -> dict[str, DataFrame]:
@@ -85,6 +87,7 @@ def derive_features(
     return attach_group_stats(wanted, store_group_stats(rows))
 
 
+@cleaning_up()
 def append_feature_day(
     log: DataFrame, log_name: str, day: str, path: str, settings: Settings = DEFAULTS
 ) -> None:

@@ -10,6 +10,7 @@ from clickrank.operators.narrowing import ColumnRange, NumericProfile, narrow, p
 from clickrank.operators.vocabulary import apply_vocabulary, build_vocabulary, code_ranges
 from clickrank.plans.workspace import Workspace
 from clickrank.runtime.parallel import run_together
+from clickrank.runtime.scratch import cleaning_up
 from clickrank.schema import LABELLED, ROW_IDENTITY
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources.stages import write_stage
@@ -23,6 +24,7 @@ def trim_log(log: DataFrame, log_name: str, settings: Settings = DEFAULTS) -> Da
     return clean_numbers(cast_ids(drop_columns(log, dropped)))
 
 
+@cleaning_up()
 def prepare_logs(
     logs: Mapping[str, DataFrame], workspace: Workspace, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:

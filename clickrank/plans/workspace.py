@@ -73,4 +73,4 @@ class Workspace:
     @property
     def audience_files(self) -> str:
         """The chosen impressions, as one CSV file per day."""
-        return f"{self.root}/submit"
+        return f"{self.root}/audience_files"

@@ -1,6 +1,7 @@
 """Listings and small files on any file system that Spark can reach (HDFS, object stores, disk)."""
 
 import json
+from collections.abc import Callable
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -35,6 +36,12 @@ def glob(spark: SparkSession, pattern: str, limit: int | None = None) -> list[st
     return [matches[index].getPath().toString() for index in range(len(matches))[:limit]]
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match ``pattern``."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file without its line ending; empty for an empty file."""
     file_system, location = _resolve(spark, path)
@@ -76,10 +83,19 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that goes away when the application ends.
+
+    Returns a function that removes this folder earlier.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -17,11 +18,13 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run the jobs concurrently and return their results in order.
 
-    The jobs inherit the caller's job group and scheduler pool. If some fail, the first failure
-    is raised once all have ended.
+    The jobs inherit the caller's job group, scheduler pool and context. If some fail, the first
+    failure is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]
 
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from clickrank.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -33,10 +36,23 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clickrank/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Remove the temporary tables made within a ``with`` block or a decorated call when it ends.
+
+    This is for jobs that store all their results, so that nothing they return needs those tables.
+    """
+    with ExitStack() as removals:
+        removals.callback(_cleanup.reset, _cleanup.set(removals))
+        yield
+
+
 def temporary_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder whose content lasts until the application ends."""
+    """An unused path in the shared folder, removed by ``cleaning_up`` or with the application."""
     folder = new_path(spark, purpose)
-    files.make_temporary_folder(spark, folder)
+    remove = files.make_temporary_folder(spark, folder)
+    if (removals := _cleanup.get()) is not None:
+        removals.callback(remove)
     return f"{folder}/data"
 
 

@@ -27,6 +27,12 @@ def _write_layout(rows: DataFrame, path: str, partition_by: Sequence[str]) -> No
     files.write_json(rows.sparkSession, f"{path}/{_LAYOUT_FILE}", layout)
 
 
+def _holds_other_files(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    table_parts = ",".join(["_*", ".*", "part-*.parquet", *(f"{name}=*" for name in partition_by)])
+    own = files.count_matches(spark, f"{path}/{{{table_parts}}}")
+    return files.is_file(spark, path) or files.count_matches(spark, f"{path}/*") > own
+
+
 def stage_exists(spark: SparkSession, path: str) -> bool:
     """Whether a finished table lies at ``path``."""
     return _read_layout(spark, path) is not None
@@ -57,11 +63,17 @@ def read_stage(spark: SparkSession, path: str, days: Sequence[str] | None = None
 
 
 def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = (DAY,)) -> DataFrame:
-    """Store ``rows`` in place of any earlier table at ``path``, and return the stored table."""
+    """Store ``rows`` in place of any earlier table at ``path``, and return the stored table.
+
+    A folder that holds anything but such a table is refused, in case the path is mistyped.
+    """
+    spark = rows.sparkSession
+    if _holds_other_files(spark, path, partition_by):
+        raise InputError(f"{path} holds files that are not part of a table, so it is not replaced")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     _write_layout(rows, path, partition_by)
-    return read_stage(rows.sparkSession, path)
+    return read_stage(spark, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str] = (DAY,)) -> None:

@@ -17,6 +17,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(f"{folder}/clickrank/numbers-" in path for path in stored.inputFiles())
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = scratch.store(spark.range(3), "earlier")
+    with scratch.cleaning_up():
+        own = run_for_each(spark, lambda name: scratch.store(earlier, name), ["one", "two"])
+        paths = [path for stored in own for path in stored.inputFiles()]
+        assert paths and all(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):

@@ -146,6 +146,15 @@ def test_stages_keep_types_and_are_replaced_whole(spark, tmp_path, configure):
     assert_same_rows(write_stage(table(spark, [], columns), path), [])
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(InputError, match="not part of a table"):
+            write_stage(spark.range(1), str(path), partition_by=())
+    assert notes.read_text() == "keep"
+
+
 def test_a_half_written_stage_is_not_read(spark, tmp_path):
     rows = spark.range(4).withColumn("dt", F.lit(DAYS[0]))
     write_stage(rows, str(tmp_path))
