@@ -20,16 +20,18 @@ def count_clicks() -> Column:
     return F.count_if(F.col(LABEL) == 1)
 
 
-def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge parts that cover ascending, disjoint score ranges into one row per key.
+def _wins_between_slices() -> Column:
+    """Aggregate over the slices of a group: the pairs whose clicked row lies in a higher slice."""
 
-    The clicked rows of a part win against all unclicked rows of the parts before it.
-    """
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.zeroifnull(F.sum("negatives").over(earlier)).cast("double")
-    parts = parts.withColumn("wins", F.col("wins") + F.col("positives") * beaten)
-    totals = (F.sum(name).alias(name) for name in (*_CLASS_COUNTS, "wins"))
-    return parts.groupBy(*keys).agg(*totals)
+    def add_slice(total: Column, next_slice: Column) -> Column:
+        return F.struct(
+            (total["negatives"] + next_slice["negatives"]).alias("negatives"),
+            (total["wins"] + total["negatives"] * next_slice["positives"]).alias("wins"),
+        )
+
+    slices = F.sort_array(F.collect_list(F.struct(SLICE, "positives", "negatives")))
+    nothing = F.struct(F.lit(0.0).alias("negatives"), F.lit(0.0).alias("wins"))
+    return F.aggregate(slices, nothing, add_slice)["wins"]
 
 
 def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -49,11 +51,19 @@ def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(scored & (F.col(LABEL) == 0)).alias("negatives"),
         F.count_if(~scored).alias("unscored_rows"),
     )
+    so_far = Window.partitionBy(*by, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    beaten = F.sum("negatives").over(so_far) - F.col("negatives") / 2
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in _CLASS_COUNTS]
+    totals = (
+        slice_in_order(per_score, [*by, score])
+        .withColumn("wins", F.col("positives") * beaten)
+        .groupBy(*by, SLICE)
+        .agg(*counts, F.sum("wins").alias("wins"))
+        .groupBy(*by)
+        .agg(*counts, (F.sum("wins") + _wins_between_slices()).alias("wins"))
+    )
     pairs = F.col("positives").cast("double") * F.col("negatives")
-    sliced = slice_in_order(per_score, [*by, score]).withColumn("wins", pairs / 2)
-    totals = _merge_in_order(_merge_in_order(sliced, [*by, SLICE], score), by, SLICE)
-    counts = (F.zeroifnull(name).alias(name) for name in _CLASS_COUNTS)
-    return totals.select(*by, *counts, F.try_divide("wins", pairs).alias("auc"))
+    return totals.select(*by, *_CLASS_COUNTS, F.try_divide("wins", pairs).alias("auc"))
 
 
 def hits_per_creative(best: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -112,8 +122,8 @@ def score_summary(rows: DataFrame, score: str) -> DataFrame:
     Quartiles interpolate linearly. Spark's ``percentile`` gathers every distinct score in one
     task, so the scores are numbered across the cluster and read off at the right places instead.
     """
-    scores = rows.select(score).dropna()
-    numbered = number_rows(scores, [], [score], name="_place", start=0)
+    scores = rows.select(F.lit(0).alias("_group"), score).dropna()
+    numbered = number_rows(scores, ["_group"], [score], name="_place", start=0)
     last_place = scores.count() - 1
 
     def value_at(place: int) -> Column:
