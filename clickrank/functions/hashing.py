@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
-def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
-    """The two halves of a 128-bit hash of ``columns``, wide enough to stand for their values.
+def fingerprint(columns: Sequence[str], halves: Sequence[str] = FINGERPRINT) -> dict[str, Column]:
+    """The two named ``halves`` of a 128-bit hash of ``columns``, which can stand for their values.
 
     Spark's hashes skip nulls, so which columns are null is hashed as well.
     """
     parts = F.struct(*columns, *map(F.isnull, columns))
-    return {half: F.xxhash64(F.lit(half), parts) for half in FINGERPRINT}
+    return {name: F.xxhash64(F.lit(seed), parts) for seed, name in enumerate(halves)}

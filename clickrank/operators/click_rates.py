@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.numbers import smoothed_rate
+from clickrank.operators.category_lookup import look_up_categories
 from clickrank.operators.columns import melt_categories
-from clickrank.operators.lookup import look_up_categories
 from clickrank.operators.metrics import count_clicks
 from clickrank.schema import COLUMN_NAME, LABEL, VALUE
 

@@ -1,27 +1,26 @@
-"""Joining a log to tables with one row per key: vocabularies, click rates, group statistics.
+"""Joining a log to tables with one row per key: group statistics, histories, target lists.
 
 Such tables grow with the data, so each is measured first. A small one is broadcast. A large one
 is joined through a shuffle in which the log's hot keys are salted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.text import as_category
 from clickrank.operators.skew import SALT, SPLITS, HotKeys, find_hot_keys, key_hash
 from clickrank.runtime import limits
-from clickrank.schema import COLUMN_NAME, CREATIVE, VALUE
+from clickrank.schema import CREATIVE
 
 # Memory that a row takes in a join's hash table, besides its text.
 BYTES_PER_ROW = 48
 BYTES_PER_FIELD = 8
 
 
-def _total_bytes(table: DataFrame) -> Column:
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows of ``table`` would take once broadcast."""
     fixed = F.lit(BYTES_PER_ROW + BYTES_PER_FIELD * len(table.columns))
     text = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
     return F.zeroifnull(F.sum(sum(text, fixed)))
@@ -55,7 +54,7 @@ class Lookup:
 
         ``table`` is read once for this, so it should be stored or cheap to compute.
         """
-        size = table.agg(_total_bytes(table)).first()[0]
+        size = table.agg(total_bytes(table)).first()[0]
         is_small = size <= limits.broadcast_bytes(table.sparkSession)
         hot = None if is_small else find_hot_keys(rows, key_hash(keys))
         return cls(table, tuple(keys), is_small, hot)
@@ -75,47 +74,3 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 def keep_targets(rows: DataFrame, templates: DataFrame) -> DataFrame:
     """The rows whose creative is listed in ``templates``, on whichever day."""
     return look_up(rows, templates.select(CREATIVE), [CREATIVE], "left_semi")
-
-
-def _columns_to_broadcast(table: DataFrame, names: Sequence[str]) -> list[str]:
-    """As many of ``names`` as fit into one broadcast together, smallest first."""
-    sizes = dict.fromkeys(names, 0)
-    sizes.update(table.groupBy(COLUMN_NAME).agg(_total_bytes(table)).collect())
-    ordered = sorted(names, key=sizes.get)
-    limit = limits.broadcast_bytes(table.sparkSession)
-    totals = accumulate(sizes[name] for name in ordered)
-    return [name for name, total in zip(ordered, totals) if total <= limit]
-
-
-def look_up_categories(
-    rows: DataFrame, table: DataFrame, payload: str, outputs: Mapping[str, str]
-) -> DataFrame:
-    """Look up several columns at once in a table keyed by ``(column_name, value)``.
-
-    ``outputs`` maps each column to the column that receives the ``payload`` of its category, or
-    null if the table lacks it. An output may replace its own input.
-
-    The small columns share one broadcast, which Spark builds once. Only columns with very many
-    values, such as one-off impression ids, cost a shuffle of ``rows``.
-    """
-    table = table.where(F.col(COLUMN_NAME).isin(*outputs)).select(COLUMN_NAME, VALUE, payload)
-    small = _columns_to_broadcast(table, list(outputs))
-    large = [name for name in outputs if name not in small]
-    keys = {name: f"_{name}_key" for name in outputs}
-    found = {name: f"_{name}_found" for name in outputs}
-
-    joined = keyed = rows.withColumns({keys[name]: as_category(name) for name in large})
-    for name in large:
-        entries = table.where(F.col(COLUMN_NAME) == name).select(VALUE, payload)
-        hot = find_hot_keys(keyed, key_hash([keys[name]]))
-        joined = salted_join(joined, entries.toDF(keys[name], found[name]), [keys[name]], hot)
-
-    entries = table.where(F.col(COLUMN_NAME).isin(small))
-    shared = F.broadcast(entries.select(F.concat_ws("=", COLUMN_NAME, VALUE), payload))
-    for name in small:
-        matches = F.concat(F.lit(f"{name}="), as_category(name)) == F.col(keys[name])
-        joined = joined.join(shared.toDF(keys[name], found[name]), matches, "left")
-
-    sources = {name: name for name in rows.columns}
-    sources.update({output: F.col(found[name]).alias(output) for name, output in outputs.items()})
-    return joined.select(*sources.values())

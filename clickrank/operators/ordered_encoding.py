@@ -9,14 +9,15 @@ size, whatever the categories:
 
 1. Count rows and clicks per segment and category.
 2. Sum those counts over earlier segments.
-3. Within each segment, continue the sums row by row, for all columns in one pass.
+3. Within each segment, continue the sums row by row. This runs on Arrow batches, where one sort
+   serves all columns; windows would sort the wide rows again for each.
 """
 
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -109,36 +110,24 @@ def _part_encoder(
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The function that encodes one part. As a closure, it needs no package on the executors."""
 
-    def run_starts(is_start: np.ndarray) -> np.ndarray:
-        return np.maximum.accumulate(np.where(is_start, np.arange(len(is_start)), 0))
-
-    def rates(categories: pa.Array, places: np.ndarray, clicks: np.ndarray, before: pa.Table):
-        encoded = categories.dictionary_encode(null_encoding="encode")
-        order = np.argsort(encoded.indices.to_numpy(), kind="stable")
-        codes, places, clicks = encoded.indices.to_numpy()[order], places[order], clicks[order]
-        new_category = np.diff(codes, prepend=-1) != 0
-        category_start = run_starts(new_category)
-        place_start = run_starts(new_category | (np.diff(places, prepend=-1) != 0))
-        clicks_above = np.cumsum(clicks) - clicks
-
-        values = encoded.dictionary.cast(before[VALUE].type).fill_null(MISSING_CATEGORY)
-        before = before.take(pc.index_in(values, value_set=before[VALUE]))
-        seen_rows = before[ROW_COUNT].fill_null(0).to_numpy()[codes] + place_start - category_start
-        seen_clicks = before[CLICK_COUNT].fill_null(0).to_numpy()[codes]
-        seen_clicks += clicks_above[place_start] - clicks_above[category_start]
-        result = np.empty(len(order))
-        result[order] = (seen_clicks + prior) / (seen_rows + 1)
-        return pa.array(result)
-
     def encode(part: pa.Table, totals_before: pa.Table) -> pa.Table:
         part = part.sort_by(_POSITION)
-        places = part[_POSITION].combine_chunks().dictionary_encode().indices.to_numpy()
-        clicks = (part[LABEL].to_numpy() == 1).astype(np.int64)
+        positions = part[_POSITION].combine_chunks().dictionary_encode().indices.to_numpy()
+        own = pd.DataFrame({ROW_COUNT: 1, CLICK_COUNT: part[LABEL].to_numpy() == 1}, dtype="int64")
         result = part.select(kept)
         for name, output in outputs.items():
+            categories = part[name].combine_chunks().dictionary_encode(null_encoding="encode")
+            codes = categories.indices.to_numpy()
+            at_same_position = own.groupby([positions, codes], sort=False).cumsum()
+            seen = own.groupby(codes, sort=False).cumsum() - at_same_position
+
             before = totals_before.filter(pc.equal(totals_before[COLUMN_NAME], name))
-            categories = part[name].combine_chunks()
-            result = result.append_column(output, rates(categories, places, clicks, before))
+            values = categories.dictionary.cast(before[VALUE].type).fill_null(MISSING_CATEGORY)
+            before = before.take(pc.index_in(values, value_set=before[VALUE]))
+            for count in (ROW_COUNT, CLICK_COUNT):
+                seen[count] += before[count].fill_null(0).to_numpy()[codes]
+            rates = (seen[CLICK_COUNT] + prior) / (seen[ROW_COUNT] + 1)
+            result = result.append_column(output, pa.array(rates))
         return result
 
     return encode

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.operators.category_lookup import look_up_categories
 from clickrank.operators.columns import melt_categories, stack_named
-from clickrank.operators.lookup import look_up_categories
 from clickrank.operators.ordering import number_rows
 from clickrank.schema import COLUMN_NAME, LOG_NAME, VALUE
 

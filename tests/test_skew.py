@@ -5,8 +5,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.operators.category_lookup import look_up_categories
 from clickrank.operators.distinct import count_distinct_values, distinct_values
-from clickrank.operators.lookup import Lookup, look_up, look_up_categories
+from clickrank.operators.lookup import Lookup, look_up
 from clickrank.operators.ordering import best_first, number_rows, top_k
 from clickrank.operators.skew import find_hot_keys
 from clickrank.runtime import limits
@@ -63,6 +64,14 @@ def test_only_columns_with_many_values_are_shuffled(spark, configure):
     assert_same_rows(coded, [(10, "7", None, 7), (11, "x", None, None), (None, "1", None, 1)])
 
 
+def test_small_columns_share_one_broadcast(spark, skewed):
+    entries = [("id", "1", 10), ("key", "0", 20)]
+    codes = table(spark, entries, "column_name string, value string, code long")
+    coded = look_up_categories(skewed, codes, "code", {"id": "id", "key": "key"})
+    assert set(tuples(coded)) == {(10, None), (None, 20), (None, None)}
+    assert "ReusedExchange" in physical_plan(coded)
+
+
 def test_numbering_equals_a_window(skewed, either_plans):
     scored = skewed.withColumn("score", F.nullif(F.col("id") % 7, F.lit(0)))
     window = "row_number() OVER (PARTITION BY key ORDER BY score DESC NULLS LAST, id)"

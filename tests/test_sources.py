@@ -131,6 +131,14 @@ def test_daily_files_are_ordered_exact_and_replaced(spark, tmp_path):
     assert_same_rows(read_daily_files(spark, str(tmp_path), DAYS, AUDIENCE_FILE_SCHEMA), rows)
 
 
+def test_any_text_survives_a_daily_file(spark, tmp_path):
+    texts = ["", " ", "\t", "a\r", "a\r\nb", '"', '""', "\\", '\\"', "#", "null", "🎲", "x" * 9000]
+    rows = [(DAYS[0], line_no, "1", text, 0.5) for line_no, text in enumerate(texts)]
+    lines = table(spark, rows, LINES)
+    write_daily_files(lines, str(tmp_path), DAYS, lines.columns[2:])
+    assert_same_rows(read_daily_files(spark, str(tmp_path), DAYS, AUDIENCE_FILE_SCHEMA), rows)
+
+
 def test_stages_keep_types_and_are_replaced_whole(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     path, columns = str(tmp_path), "dt string, small tinyint"
