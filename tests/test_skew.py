@@ -1,6 +1,7 @@
 """Joins, rankings and distinct counts stay exact, and spread out, when one key is hot."""
 
 from collections import defaultdict
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,13 @@ def test_distinct_values_and_counts(skewed, either_plans):
         distinct_values(rows, ["key"], ["many", "sparse"]),
         [(key, name, value) for key in seen for name in seen[key] for value in seen[key][name]],
     )
+
+
+def test_salted_rows_survive_the_loss_of_shuffle_output(spark, skewed, large_data_plans):
+    """Half of the result is read, then the rest has to be computed from the input again."""
+    names = spark.range(ROWS).select(F.col("id").alias("key"), F.lit("x").alias("name"))
+    rows = look_up(skewed.repartition(16, "id"), names, ["key"]).toLocalIterator()
+    ids = [row.id for row in islice(rows, ROWS // 2)]
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(ids + [row.id for row in rows]) == list(range(ROWS))
