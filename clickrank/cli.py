@@ -6,9 +6,10 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from clickrank.errors import InputError
+from clickrank.operators.audiences import measure_overlap
 from clickrank.operators.audit import count_bad_rows
 from clickrank.operators.columns import stack_named
 from clickrank.plans.features import append_feature_day
@@ -17,7 +18,8 @@ from clickrank.plans.score import score_feature_table
 from clickrank.plans.workspace import Workspace
 from clickrank.runtime.session import start_session
 from clickrank.schema import DAY, LOG_NAME, LOG_NAMES, LOG_SCHEMAS
-from clickrank.settings import Settings
+from clickrank.settings import DEFAULTS, Settings
+from clickrank.sources.daily_files import AUDIENCE_FILE_SCHEMA, read_daily_files
 from clickrank.sources.log_folders import LOG_FOLDERS, read_day_folders, read_delivered_logs
 from clickrank.sources.stages import write_stage
 
@@ -46,6 +48,13 @@ def read_settings(arguments: argparse.Namespace) -> Settings:
     return Settings(**given | lists)
 
 
+def _print_daily_report(report: DataFrame) -> list[Row]:
+    days = report.collect()
+    for line in (report.columns, *days):
+        print(*line, sep="\t")
+    return days
+
+
 def _audience_run(spark: SparkSession, arguments: argparse.Namespace) -> AudienceRun:
     workspace = Workspace(arguments.output)
     return AudienceRun(spark, arguments.source, workspace, read_settings(arguments))
@@ -65,9 +74,7 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Count the bad rows of each day of a delivery, and fail if a day is unusable."""
     logs = read_delivered_logs(spark, arguments.source)
     counts = stack_named({name: count_bad_rows(log) for name, log in logs.items()})
-    days = counts.orderBy(LOG_NAME, DAY).collect()
-    for line in (counts.columns, *days):
-        print(*line, sep="\t")
+    days = _print_daily_report(counts.orderBy(LOG_NAME, DAY))
     if unusable := [f"{day[LOG_NAME]} {day[DAY]}" for day in days if not day.usable]:
         raise InputError(f"Malformed user ids or labels in: {', '.join(unusable)}")
 
@@ -86,6 +93,15 @@ def _apply_model(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_stage(scores, arguments.output)
 
 
+def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show how far two folders of daily audience files agree."""
+    audiences = (
+        read_daily_files(spark, folder, arguments.days, AUDIENCE_FILE_SCHEMA)
+        for folder in (arguments.first, arguments.second)
+    )
+    _print_daily_report(measure_overlap(*audiences).orderBy(DAY))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="clickrank", description=__doc__)
@@ -118,6 +134,9 @@ def build_parser() -> argparse.ArgumentParser:
         "apply-model", _apply_model, model="saved model", features="feature table", output="scores"
     )
     apply_model.add_argument("--days", nargs="+", help="score only these days")
+
+    compare = add_command("compare", _compare, first="daily files", second="other daily files")
+    compare.add_argument("--days", nargs="+", default=DEFAULTS.scoring_days)
     return parser
 
 

@@ -6,9 +6,9 @@ from clickrank.operators import sketches
 from clickrank.operators.audiences import score_by_bid
 from clickrank.operators.columns import clean_categories, clean_devices
 from clickrank.operators.group_features import CREATIVE_DAY
+from clickrank.plans.reach import update_reach
 from clickrank.runtime.scratch import new_path
 from clickrank.schema import DAY, ENCODED_COLUMNS, LABEL, LABELLED, SCORE
-from clickrank.sources.stages import write_stage
 from clickrank.sources.tables import read_log, read_logs
 
 
@@ -26,8 +26,7 @@ def approx_vocabulary_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_creative_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each creative's users per day and to date, from stored daily summaries."""
-    summaries = sketches.summarise_reach(read_log(spark, sf_dir, LABELLED))
-    return sketches.estimate_reach(write_stage(summaries, new_path(spark, "reach-summaries")))
+    return update_reach(read_log(spark, sf_dir, LABELLED), new_path(spark, "reach-summaries"))
 
 
 def approx_score_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:

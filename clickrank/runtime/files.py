@@ -42,6 +42,15 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def measure_folder(spark: SparkSession, path: str) -> dict[str, int] | None:
+    """The number of files under a folder and their bytes, or None if it is missing."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    content = file_system.getContentSummary(location)
+    return {"files": content.getFileCount(), "bytes": content.getLength()}
+
+
 def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file without its line ending; empty for an empty file."""
     file_system, location = _resolve(spark, path)

@@ -11,6 +11,7 @@ from clickrank.operators import sketches
 from clickrank.operators.audiences import daily_audiences, labelled_audiences
 from clickrank.operators.group_features import GroupFeatures
 from clickrank.operators.metrics import audience_quality, roc_auc, score_summary
+from clickrank.plans.reach import update_reach
 from clickrank.queries import categories, estimates, features
 from tests.support import assert_same_rows, pairwise_auc, run_sql, table, tuples
 
@@ -123,6 +124,14 @@ def test_estimated_auc_is_null_without_both_classes(spark):
     assert_same_rows(sketches.estimate_auc(rows, "s", ["g"]), [(1, 1, 0, None), (2, 0, 1, None)])
 
 
+def test_reach_grows_day_by_day_from_stored_sketches(spark, tmp_path):
+    for day, users in [("2023-05-10", "ab"), ("2023-05-11", "xyz"), ("2023-05-11", "bcc")]:
+        rows = [("A", day, user) for user in users]
+        log = table(spark, rows, "creative_image_md5 string, dt string, uid string")
+        reach = update_reach(log, str(tmp_path))
+    assert_same_rows(reach, [("A", "2023-05-10", 2, 2, 2), ("A", "2023-05-11", 3, 2, 3)])
+
+
 def test_sketches_stay_bounded_and_close_for_very_many_users(spark):
     log = spark.range(300_000).select(
         F.lit("A").alias("creative_image_md5"),

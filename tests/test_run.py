@@ -21,15 +21,17 @@ from clickrank.plans.run import STEP_SETTINGS, STEPS, AudienceRun
 from clickrank.plans.workspace import Workspace
 from clickrank.queries.features import BUILD_FEATURES_SQL
 from clickrank.queries.inputs import ROW_SETS_SQL
-from clickrank.schema import LABELLED, LOG_NAMES, SCORING
+from clickrank.schema import CREATIVE, LABELLED, LOG_NAMES, SCORING
 from clickrank.settings import Settings
 from clickrank.sources.stages import read_stage
 from tests.support import (
+    arrow_log,
     assert_same_rows,
     file_times,
     impression,
     run_sql,
     spark_log,
+    write_day_folders,
     write_delivery,
     write_tables,
 )
@@ -126,13 +128,33 @@ def test_a_restart_neither_loses_nor_adds_rows(finished, small_tables):
 
 
 def test_resuming_repeats_the_steps_whose_settings_or_input_changed(copied, monkeypatch):
-    for job in ("features_from_prepared", "validate_model", "refit_and_score", "export_audiences"):
+    for job in ("validate_model", "refit_and_score", "export_audiences"):
         monkeypatch.setattr(run_module, job, lambda *arguments: None)
     assert copied.run(resume=True) == list(STEPS)
     changed = replace(copied, settings=replace(SETTINGS, extra_rounds=3))
     assert changed.run(resume=True) == ["prepare", "features", "validate"]
     changed.run_step("features")
     assert changed.run(resume=True) == ["prepare", "features"]
+    shutil.rmtree(changed.workspace.features(SCORING))
+    assert changed.run(resume=True) == ["prepare"]
+
+
+def test_resuming_notices_new_log_files(spark, tmp_path):
+    source = write_delivery(write_tables(tmp_path, [impression()], [impression()], {}), tmp_path)
+    run = AudienceRun(spark, source, Workspace(str(tmp_path / "run")))
+    run.run(until="prepare")
+    write_day_folders(arrow_log([impression(dt="2023-05-11")]), tmp_path / "train_dataset")
+    assert run.run(resume=True, until="prepare") == []
+    assert read_stage(spark, run.workspace.prepared(LABELLED)).count() == 2
+
+
+def test_daily_files_are_compared_with_earlier_ones(finished, tmp_path, capsys):
+    folder, name = finished.workspace.audience_files, "submission_2023-05-14.csv"
+    pairs = pd.read_csv(Path(folder, name), index_col=0).drop_duplicates(["uid", CREATIVE])
+    pairs[:5].to_csv(tmp_path / name)
+    folders = ["--first", folder, "--second", str(tmp_path)]
+    assert cli.main(["compare", *folders, "--days", "2023-05-14"]) == 0
+    assert f"2023-05-14\t{len(pairs)}\t5\t5\t{5 / len(pairs)}" in capsys.readouterr().out
 
 
 def test_every_setting_belongs_to_a_step():
