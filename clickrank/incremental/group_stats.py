@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from clickrank.incremental.deliveries import DELIVERY, Contributions, days_in
 from clickrank.operators.distinct import add_value_counts, distinct_values
 from clickrank.operators.group_features import GroupFeatures
+from clickrank.operators.lookup import fits_broadcast
+from clickrank.runtime.scratch import cleaning_up, store
 from clickrank.schema import COLUMN_NAME, VALUE
 from clickrank.sources.stages import read_stage, replace_partitions
 
@@ -67,33 +69,41 @@ class GroupStatsTable:
     path: str
     group: GroupFeatures
 
+    @cleaning_up()
     def merge(self, rows: DataFrame, delivery: int) -> None:
         """Take in the ``feature_inputs`` rows of one numbered delivery."""
-        keyed = rows.select(*self.group.inputs).dropna(subset=list(self.group.keys))
-        days = days_in(keyed)
+        group, members = self.group, self.group.members(rows)
+        moments = (_moments(column).alias(column) for column in group.measures)
+        summary = members.groupBy(*group.keys).agg(F.count("*").alias(_ROWS), *moments)
+        summary = store(summary, "delivery-summary")
+        days = days_in(summary)
+        if group.distinct:
+            new_values = self._keep_new_values(members, summary.select(*group.keys), days, delivery)
+            summary = add_value_counts(summary, new_values, group.keys, group.distinct_names)
+
         summaries = Contributions(self.spark, f"{self.path}/summaries")
-        summaries.put(self._summarise(keyed, days, delivery), delivery)
+        summaries.put(summary, delivery)
         replace_partitions(self._add_up(summaries.read(days)), f"{self.path}/current")
 
     def read(self) -> DataFrame:
         """The current statistics, with the first and last delivery that touched each group."""
         return read_stage(self.spark, f"{self.path}/current")
 
-    def _summarise(self, rows: DataFrame, days: list[str], delivery: int) -> DataFrame:
-        keys = self.group.keys
-        moments = (_moments(column).alias(column) for column in self.group.measures)
-        summary = rows.groupBy(*keys).agg(F.count("*").alias(_ROWS), *moments)
-        if not self.group.distinct:
-            return summary
-
+    def _keep_new_values(
+        self, rows: DataFrame, touched_groups: DataFrame, days: list[str], delivery: int
+    ) -> DataFrame:
+        """Store and return the values of ``rows`` that no other delivery gave their group."""
+        keys = list(self.group.keys)
         first_seen = Contributions(self.spark, f"{self.path}/values")
         values = distinct_values(rows, keys, self.group.distinct)
         if first_seen.exists():
             known = first_seen.read(days).where(F.col(DELIVERY) != delivery)
+            # A few late rows should not send the values of their whole day through a shuffle.
+            if fits_broadcast(touched_groups):
+                known = known.join(F.broadcast(touched_groups), keys, "left_semi")
             values = values.join(known, [*keys, COLUMN_NAME, VALUE], "left_anti")
         first_seen.put(values, delivery)
-        new_values = first_seen.read(days).where(F.col(DELIVERY) == delivery)
-        return add_value_counts(summary, new_values, keys, self.group.distinct_names)
+        return first_seen.read(days).where(F.col(DELIVERY) == delivery)
 
     def _add_up(self, summaries: DataFrame) -> DataFrame:
         group = self.group

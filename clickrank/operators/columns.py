@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.drop(*names)
 
 
+def where_present(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows with a value in every named column. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(reduce(and_, map(F.isnotnull, names)))
+
+
 def feature_names(table: DataFrame) -> list[str]:
     """The model features of a feature table: all columns but the row identity and the label."""
     return [name for name in table.columns if name not in (*ROW_IDENTITY, LOG_NAME, LABEL)]

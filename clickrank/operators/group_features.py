@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.numbers import sample_deviation
+from clickrank.operators.columns import where_present
 from clickrank.operators.distinct import count_distinct_values
 from clickrank.operators.lookup import Lookup
 from clickrank.runtime.parallel import run_for_each
@@ -69,6 +70,10 @@ class GroupFeatures:
         """The log columns that the features are computed from."""
         return list(dict.fromkeys([*self.keys, *self.distinct, *self.measures]))
 
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The ``inputs`` of the rows that belong to a group, which those with a null key do not."""
+        return where_present(rows, self.keys).select(*self.inputs)
+
 
 # Traits of the connection and the device, counted per day and per user.
 TRAIT_COLUMNS = ("net_type", "region_id", "make", "model", "os", "osv")
@@ -114,11 +119,11 @@ DERIVED_FEATURES = (
 
 
 def group_stats(rows: DataFrame, group: GroupFeatures) -> DataFrame:
-    """One row of features per group. Rows with a null key belong to no group.
+    """One row of features per group.
 
     ``rows`` should come from ``feature_inputs``, so that NaN is null and text is cleaned.
     """
-    keyed = rows.select(*group.inputs).dropna(subset=list(group.keys))
+    keyed = group.members(rows)
     aggregates = [
         STATISTICS[statistic](column).alias(name)
         for (column, statistic), name in group.measure_names.items()

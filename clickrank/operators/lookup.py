@@ -26,6 +26,11 @@ def total_bytes(table: DataFrame) -> Column:
     return F.zeroifnull(F.sum(sum(text, fixed)))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table``, which is read for this, is within the broadcast limit."""
+    return table.agg(total_bytes(table)).first()[0] <= limits.broadcast_bytes(table.sparkSession)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "left"
 ) -> DataFrame:
@@ -54,8 +59,7 @@ class Lookup:
 
         ``table`` is read once for this, so it should be stored or cheap to compute.
         """
-        size = table.agg(total_bytes(table)).first()[0]
-        is_small = size <= limits.broadcast_bytes(table.sparkSession)
+        is_small = fits_broadcast(table)
         hot = None if is_small else find_hot_keys(rows, key_hash(keys))
         return cls(table, tuple(keys), is_small, hot)
 

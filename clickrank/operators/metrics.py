@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.numbers import sample_deviation
+from clickrank.operators.columns import where_present
 from clickrank.operators.ordering import SLICE, number_rows, slice_in_order
 from clickrank.schema import CREATIVE, LABEL, RANK
 
@@ -122,7 +123,7 @@ def score_summary(rows: DataFrame, score: str) -> DataFrame:
     Quartiles interpolate linearly. Spark's ``percentile`` gathers every distinct score in one
     task, so the scores are numbered across the cluster and read off at the right places instead.
     """
-    scores = rows.select(F.lit(0).alias("_group"), score).dropna()
+    scores = where_present(rows, [score]).select(F.lit(0).alias("_group"), score)
     numbered = number_rows(scores, ["_group"], [score], name="_place", start=0)
     last_place = scores.count() - 1
 

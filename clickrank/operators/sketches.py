@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.text import as_category
-from clickrank.operators.columns import stack_named
+from clickrank.operators.columns import stack_named, where_present
 from clickrank.operators.group_features import GroupFeatures
 from clickrank.operators.metrics import QUARTILES
 from clickrank.schema import COLUMN_NAME, CREATIVE, DAY, LABEL, LOG_NAME, USER
@@ -38,8 +38,8 @@ def estimate_group_counts(rows: DataFrame, group: GroupFeatures) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias(output)
         for name, output in group.distinct_names.items()
     )
-    hashes = rows.select(*group.keys, *(_hashed(name).alias(name) for name in group.distinct))
-    groups = hashes.dropna(subset=list(group.keys)).groupBy(*group.keys)
+    hashes = group.members(rows).withColumns({name: _hashed(name) for name in group.distinct})
+    groups = hashes.groupBy(*group.keys)
     return groups.agg(F.count("*").alias(group.row_count or "row_count"), *estimates)
 
 
@@ -78,7 +78,7 @@ def estimate_vocabulary_sizes(logs: Mapping[str, DataFrame], columns: Sequence[s
 def summarise_reach(log: DataFrame) -> DataFrame:
     """Per creative and day, its impressions and a sketch of its users. Days are independent."""
     return (
-        log.dropna(subset=[CREATIVE])
+        where_present(log, [CREATIVE])
         .groupBy(CREATIVE, DAY)
         .agg(
             F.count("*").alias("impressions"),
@@ -104,7 +104,7 @@ def estimate_quartiles(rows: DataFrame, score: str, by: Sequence[str]) -> DataFr
     """Per group, the exact count and extremes of the non-null scores, and estimated quartiles."""
     quartiles = F.percentile_approx(score, list(QUARTILES.values()), QUANTILE_ACCURACY)
     return (
-        rows.where(F.isnotnull(score))
+        where_present(rows, [score])
         .groupBy(*by)
         .agg(
             F.count("*").alias("score_count"),
@@ -124,7 +124,7 @@ def estimate_auc(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """
     shares = F.lit((np.arange(AUC_POINTS) + 0.5) / AUC_POINTS)
     classes = (
-        rows.where(F.isnotnull(score))
+        where_present(rows, [score])
         .groupBy(*by, LABEL)
         .agg(
             F.count("*").alias("rows"),

@@ -1,6 +1,6 @@
 """Experiments that compare scores, features and settings. The fits of a study run side by side.
 
-Every fit writes its validation scores under the study's folder, so its measures can be audited.
+Where fits are compared, each writes its validation scores under ``folder`` for later inspection.
 """
 
 from collections.abc import Mapping, Sequence
@@ -47,6 +47,27 @@ ABLATIONS = {
 }
 
 
+def trace_early_stopping(
+    features: DataFrame, templates: DataFrame, settings: Settings
+) -> DataFrame:
+    """The validation AUC after each round and the best round so far, until boosting stops."""
+    training, validation = split_rows(features, templates, settings)
+    with encode_holdout(training, validation, settings) as holdout:
+        _, curve = holdout.fit_best(settings)
+    setup = {
+        "max_rounds": settings.max_rounds,
+        "patience": settings.patience,
+        "validation_rows": validation.size,
+        "validation_clicks": validation.positives,
+    }
+    return report_table(
+        features.sparkSession,
+        ({**point._asdict(), **setup} for point in curve),
+        "round_no int, auc double, best_round int, best_auc double, max_rounds int, "
+        "patience int, validation_rows long, validation_clicks long",
+    )
+
+
 def ablate_features(
     features: DataFrame,
     templates: DataFrame,

@@ -11,6 +11,7 @@ from clickrank.operators.audiences import (
     score_by_bid,
     score_by_user_history,
 )
+from clickrank.operators.columns import where_present
 from clickrank.operators.ordering import best_first, number_rows
 from clickrank.plans.export import export_audiences
 from clickrank.plans.score import write_scores
@@ -33,7 +34,7 @@ FROM {scored} QUALIFY rank <= 10
 
 def rank_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All labelled impressions of each creative, ranked by their bid."""
-    scored = score_by_bid(read_log(spark, sf_dir, LABELLED)).dropna(subset=[CREATIVE])
+    scored = where_present(score_by_bid(read_log(spark, sf_dir, LABELLED)), [CREATIVE])
     details = (BID_ID, DAY, USER, LABEL, SCORE)
     order = best_first(SCORE, BID_ID, USER, LABEL, DAY)
     ranked = number_rows(scored.select(CREATIVE, *details), [CREATIVE], order)

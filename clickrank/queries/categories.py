@@ -9,7 +9,7 @@ from clickrank.incremental.vocabulary import VocabularyTable
 from clickrank.operators.columns import clean_devices, melt_categories, union_all
 from clickrank.operators.vocabulary import CODE, apply_vocabulary, build_vocabulary
 from clickrank.queries.inputs import CLEAN_NAME_SQL, ROW_SETS_SQL, sql_list, sql_melt
-from clickrank.runtime.scratch import new_path
+from clickrank.runtime.scratch import new_path, store
 from clickrank.schema import (
     BID_ID,
     COLUMN_NAME,
@@ -28,11 +28,10 @@ from clickrank.sources.tables import read_log, read_logs
 def clean_device_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reported spelling of maker and model, its cleaned form, and how many share it."""
     names = melt_categories(union_all(read_logs(spark, sf_dir).values()), DEVICE_NAME_COLUMNS)
-    spellings = (
-        names.groupBy(COLUMN_NAME, F.col(VALUE).alias("raw_value"))
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("clean_value", normalize_text("raw_value"))
+    counts = names.groupBy(COLUMN_NAME, F.col(VALUE).alias("raw_value")).agg(
+        F.count("*").alias("row_count")
     )
+    spellings = store(counts.withColumn("clean_value", normalize_text("raw_value")), "spellings")
     merged = spellings.groupBy(COLUMN_NAME, "clean_value").agg(F.count("*").alias("spellings"))
     return spellings.join(merged, [COLUMN_NAME, "clean_value"]).select(
         COLUMN_NAME, "raw_value", "clean_value", "row_count", "spellings"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import sketches
 from clickrank.operators.audiences import score_by_bid
-from clickrank.operators.columns import clean_categories, clean_devices
+from clickrank.operators.columns import clean_devices, feature_inputs
 from clickrank.operators.group_features import CREATIVE_DAY
 from clickrank.plans.reach import update_reach
 from clickrank.runtime.scratch import new_path
@@ -14,7 +14,7 @@ from clickrank.sources.tables import read_log, read_logs
 
 def approx_creative_day_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fifteen distinct counts per creative and day, estimated without shuffling the log."""
-    labelled = clean_categories(read_log(spark, sf_dir, LABELLED))
+    labelled = feature_inputs(read_log(spark, sf_dir, LABELLED))
     return sketches.estimate_group_counts(labelled, CREATIVE_DAY)
 
 

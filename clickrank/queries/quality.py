@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.audiences import labelled_audiences, score_by_bid
+from clickrank.operators.columns import where_present
 from clickrank.operators.metrics import (
     audience_quality,
     count_clicks,
@@ -114,7 +115,7 @@ FROM (SELECT click, {_MID_RANK_SQL.format(by="dt")} FROM validation WHERE score
 
 def creative_day_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact AUC of the bid within each creative and day, where audiences are chosen."""
-    scored = score_by_bid(read_log(spark, sf_dir, LABELLED)).dropna(subset=[CREATIVE, SCORE])
+    scored = where_present(score_by_bid(read_log(spark, sf_dir, LABELLED)), [CREATIVE, SCORE])
     return roc_auc(scored, SCORE, by=[CREATIVE, DAY]).drop("unscored_rows")
 
 

@@ -19,7 +19,7 @@ from clickrank.plans.prepare import trim_log
 from clickrank.queries.audiences import DAILY_TOP_TEN_AUDIENCES_SQL
 from clickrank.queries.features import CREATIVE_STATS_SQL, USER_COUNTS_SQL
 from clickrank.queries.inputs import CLEAN_NAME_SQL, ROW_SETS_SQL
-from clickrank.queries.models import fit_validated_model
+from clickrank.queries.models import validated_model
 from clickrank.runtime.scratch import new_path, store
 from clickrank.schema import LABELLED, PROBABILITY, SCORE_TABLE_COLUMNS, SCORING
 from clickrank.settings import DEFAULTS
@@ -108,7 +108,8 @@ STREAM_TOP_TEN_AUDIENCES_SQL = DAILY_TOP_TEN_AUDIENCES_SQL
 def stream_score_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the arriving scoring log with a saved model, beside the scores of one batch pass."""
     model_path = new_path(spark, "model")
-    fit_validated_model(spark, sf_dir).save(model_path)
+    with validated_model(spark, sf_dir) as model:
+        model.save(model_path)
 
     path, schedule = _new_table(spark, "streamed-scores")
     templates = read_template_table(spark, sf_dir)
