@@ -10,11 +10,12 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.wrapper import JavaWrapper
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.model.inputs import FEATURES
@@ -25,6 +26,7 @@ from clickrank.schema import LABEL, PROBABILITY
 from clickrank.settings import Settings
 
 _MARGIN = "_margin"
+_MAX_FLOAT = float(np.finfo(np.float32).max)
 
 # Every task of a fit fills its own histograms, which fewer rows than this do not pay for.
 MIN_ROWS_PER_TASK = 10_000
@@ -48,9 +50,14 @@ class CurvePoint(NamedTuple):
 def to_matrix(encoded: DataFrame) -> DataFrame:
     """Turn the ``features`` array into a vector.
 
-    Single precision hides the last-bit noise of distributed sums, which could flip a split.
+    Single precision hides the last-bit noise of distributed sums, which could flip a split. Numbers
+    beyond its range are clamped, since MLlib refuses infinity.
     """
-    return encoded.withColumn(FEATURES, array_to_vector(F.col(FEATURES).cast("array<float>")))
+
+    def to_float(number: Column) -> Column:
+        return F.greatest(F.least(number, F.lit(_MAX_FLOAT)), F.lit(-_MAX_FLOAT)).cast("float")
+
+    return encoded.withColumn(FEATURES, array_to_vector(F.transform(FEATURES, to_float)))
 
 
 def to_training_matrix(encoded: DataFrame, row_count: int) -> DataFrame:

@@ -30,6 +30,7 @@ class Settings:
     Attributes:
         validation_day: The labelled day that is held out of training.
         scoring_days: The days that need audiences.
+        template_days: The days whose templates list the targets, if not the scoring days.
         audience_size: Impressions chosen per creative and day.
         negatives: Unclicked training rows to keep; all of them if there are fewer.
         seed: Seed of the sample, of the order of the category statistics and of the trees.
@@ -49,6 +50,7 @@ class Settings:
 
     validation_day: str = "2023-05-13"
     scoring_days: tuple[str, ...] = ("2023-05-14", "2023-05-15", "2023-05-16")
+    template_days: tuple[str, ...] = ()
     audience_size: int = 10
     negatives: int = 3_900_000
     seed: int = 42

@@ -68,11 +68,12 @@ def medium_tables():
 
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
-    """Made-up tables full of nulls, ties, repeats and awkward text, and with an unlisted day."""
+    """Made-up tables full of nulls, ties, repeats and awkward text, and with unexpected days."""
     targets = {
         "2023-05-14": ["a" * 32, "a" * 32, "b" * 32, "f" * 32],
         "2023-05-15": ["a" * 32, ' a,"b" '],
-        "2023-05-16": ["na", ""],
+        "2023-05-16": [""],
+        "2023-05-20": ["na"],
     }
     return support.write_tables(
         tmp_path_factory.mktemp("odd"),

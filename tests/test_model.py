@@ -118,6 +118,12 @@ def test_unseen_and_missing_values_are_scored(spark, model):
     assert 0 < missing == not_a_number < huge < 1
 
 
+def test_a_huge_price_does_not_stop_a_fit(split):
+    training, _ = split
+    rows = training.rows.replace(10.0, 1e300, "price")
+    assert ClickModel.fit(replace(training, rows=rows), SETTINGS, rounds=1).trees.totalNumNodes > 1
+
+
 def test_unusable_tables_are_refused(spark, features, model, tmp_path):
     with pytest.raises(InputError, match="lacks the columns: price"):
         model.score(features.drop("price"))
