@@ -20,12 +20,15 @@ def best_first(score: str, *tiebreak: str) -> list[Column]:
     return [F.desc_nulls_last(score), *map(F.asc, tiebreak)]
 
 
-def slice_in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Cut the sort order into task-sized slices and add each row's slice number.
+def slice_in_order(
+    rows: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None
+) -> DataFrame:
+    """Cut the sort order into ``slices``, or as many as Spark sees fit, and add each row's slice.
 
     Spark samples the cuts anew for each plan, so the result must be read only once or be stored.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    sliced = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return sliced.withColumn(SLICE, F.spark_partition_id())
 
 
 def number_rows(
@@ -41,10 +44,12 @@ def number_rows(
     the cluster and stored with their position in their slice. A row's number is that position
     plus the rows which its group has in earlier slices.
     """
-    # Sorting last by input partition lets a long run of tied rows span several slices.
+    # Sorting last by input partition lets a long run of tied rows span several slices. Their
+    # number is fixed, or Spark would merge them again because tied rows compress so well.
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sourced = rows.withColumn("_source", F.spark_partition_id())
     placed = store(
-        slice_in_order(sourced, [*groups, *order, "_source"])
+        slice_in_order(sourced, [*groups, *order, "_source"], slices)
         .sortWithinPartitions(*groups, *order)
         .withColumn("_position", F.monotonically_increasing_id())
         .drop("_source"),

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.errors import InputError
@@ -60,25 +60,35 @@ def _repeat(rows: DataFrame) -> DataFrame:
     return runs.withColumn(_COPY_NO, F.explode(numbers)).drop("_first", _COPIES)
 
 
-def _lowest_tickets(tickets: DataFrame, n: int, population: int) -> DataFrame:
-    """The ``n`` lowest of ``population`` tickets that are uniform on [0, 1], without a full sort.
+def _ticket(seed: int, copy_no: Column) -> Column:
+    """One copy's lottery ticket: a ``number`` that is uniform on [0, 1], then what breaks ties."""
+    copy_no = copy_no.cast("long").alias(_COPY_NO)
+    number = F.xxhash64(F.lit(seed), *FINGERPRINT, copy_no) / 2.0**64 + 0.5
+    return F.struct(number.alias("number"), *FINGERPRINT, copy_no)
 
-    The n-th ticket lies in a narrow band around n / population. Tickets below the band win, and
+
+def _lowest_tickets(tickets: DataFrame, n: int, population: int) -> tuple[DataFrame, Column]:
+    """The ``n`` lowest of ``population`` tickets and the highest of those, without a full sort.
+
+    The n-th number lies in a narrow band around n / population. Tickets below the band win, and
     only the O(sqrt n) within it are sorted (Meng, "Scalable Simple Random Sampling and Stratified
     Sampling", ICML 2013). Should the band miss, it is widened.
     """
-    ticket = F.col(_TICKET)
+    number = F.col(_TICKET)["number"]
     margin = _BAND_DEVIATIONS * (math.sqrt(n) + 1)
     while True:
         low, high = (n - margin) / population, (n + margin) / population
-        contenders = store(tickets.where(ticket <= high), "sample-tickets")
-        below, total = contenders.agg(F.count_if(ticket < low), F.count("*")).first()
-        if below <= n <= total:
-            band = contenders.where(ticket >= low).orderBy(_TICKET, *FINGERPRINT)
-            return contenders.where(ticket < low).unionByName(band.limit(n - below))
+        contenders = store(tickets.where(number <= high), "sample-tickets")
+        below, total = contenders.agg(F.count_if(number < low), F.count("*")).first()
+        if below < n <= total:
+            break
         if high >= 1 and total < n:
             raise InputError(f"Cannot draw {n} rows from {total}")
         margin *= 4
+    band_winners = contenders.where(number >= low).orderBy(_TICKET).limit(n - below)
+    (highest,) = band_winners.agg(F.max(_TICKET)).first()
+    cutoff = F.struct(*map(F.lit, highest)).cast(contenders.schema[_TICKET].dataType)
+    return contenders.where(F.col(_TICKET) <= cutoff), cutoff
 
 
 def sample_exact(
@@ -92,7 +102,8 @@ def sample_exact(
 
     Every row gets a ticket from a hash of its values, its number among its identical copies and
     the seed, and the lowest tickets win. So copies are drawn independently, and the draw does not
-    depend on row order or partitioning. Only fingerprints and winning rows are shuffled.
+    depend on row order or partitioning. Only fingerprints and drawn rows are shuffled, unless so
+    many repeated rows win that their list cannot be broadcast.
 
     Args:
         rows: The rows to draw from.
@@ -109,10 +120,19 @@ def sample_exact(
 
     marked = rows.withColumns(fingerprint(identity or rows.columns))
     copies = _repeat(marked.groupBy(*FINGERPRINT).agg(F.count("*").alias(_COPIES)))
-    ticket = F.xxhash64(F.lit(seed), *FINGERPRINT, _COPY_NO) / 2.0**64 + 0.5
-    winners = _lowest_tickets(copies.select(*FINGERPRINT, ticket.alias(_TICKET)), n, population)
-    wins = store(winners.groupBy(*FINGERPRINT).agg(F.count("*").alias(_COPIES)), "sample-wins")
-    drawn = look_up(marked, wins, FINGERPRINT, "inner").dropDuplicates(list(FINGERPRINT))
+    tickets = copies.select(_ticket(seed, F.col(_COPY_NO)).alias(_TICKET))
+    winners, cutoff = _lowest_tickets(tickets, n, population)
+
+    # A row can tell by itself whether its first copy won. Only later copies need looking up.
+    later_winners = winners.select(f"{_TICKET}.*").where(F.col(_COPY_NO) > 1)
+    later_wins = later_winners.groupBy(*FINGERPRINT).agg(F.count("*").alias("_later_wins"))
+    wins = (_ticket(seed, F.lit(1)) <= cutoff).cast("long") + F.zeroifnull("_later_wins")
+    drawn = (
+        look_up(marked, store(later_wins, "sample-wins"), FINGERPRINT)
+        .withColumn(_COPIES, wins)
+        .where(F.col(_COPIES) > 0)
+        .dropDuplicates(list(FINGERPRINT))
+    )
     return _repeat(drawn).select(*rows.columns)
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions import ColumnOrName
 from clickrank.runtime import limits
 
 HOT_KEY = "_hot_key"
@@ -41,11 +42,11 @@ class HotKeys:
         marked = rows.join(F.broadcast(self.table), self.key == F.col(HOT_KEY), "left")
         return marked.withColumn(SPLITS, F.coalesce(SPLITS, F.lit(1))).drop(HOT_KEY)
 
-    def with_salt(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    def with_salt(self, rows: DataFrame, spread_by: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Add the number of splits, and a salt that assigns each row to one of them.
 
-        The input partition enters the salt so that even identical rows part. Unlike a random
-        number or a row counter, it comes out the same when a lost task is run again.
+        The salt is a hash of ``spread_by`` and the input partition, which parts even identical
+        rows. Unlike a random number, it comes out the same when a lost task is run again.
         """
         spread = F.xxhash64(F.spark_partition_id(), *spread_by)
         return self.with_splits(rows).withColumn(SALT, F.pmod(spread, SPLITS))

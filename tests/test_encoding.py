@@ -73,6 +73,7 @@ def test_a_label_never_changes_the_rates_of_its_own_impression(spark, crowded_ro
     assert_same_rows(before.drop("click"), after.drop("click"))
 
 
-def test_a_hot_bid_id_is_cut_into_parts(spark, crowded_rows, large_data_plans):
-    parts = _cut_into_parts(table(spark, crowded_rows, COLUMNS), "bid_id", 42, len(crowded_rows))
+def test_hot_bid_ids_and_runs_of_copies_are_cut_into_parts(spark, crowded_rows, large_data_plans):
+    rows = crowded_rows + crowded_rows[:1] * 300
+    parts = _cut_into_parts(table(spark, rows, COLUMNS).coalesce(1), "bid_id", 42, len(rows))
     assert max(row["count"] for row in parts.groupBy(*_PART).count().collect()) < 80
