@@ -1,9 +1,9 @@
 """Exact distinct values and distinct counts of many columns per group.
 
-Several ``count_distinct`` in one aggregation make Spark copy every row once per column. Here the
-rows are shuffled once and each group gathers a set per column, which is about five times faster
-for fifteen columns. No set outgrows the group limit: a hot group is cut into splits of that size,
-and the sets of its splits are merged value by value across the cluster.
+Several ``count_distinct`` in one aggregation make Spark copy every row once per column. That only
+pays for hot groups, whose values repeat so often within a task that few reach the shuffle, and
+which are then spread over the cluster by value. All other groups are within the group limit. Their
+rows are shuffled once and gathered into a set per column, about five times faster for 15 columns.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,39 +11,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clickrank.operators.skew import SALT, SPLITS, find_hot_keys, key_hash
+from clickrank.operators.skew import split_off_hot_groups
 from clickrank.schema import COLUMN_NAME, VALUE
 
 
-def _split_by_size(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> tuple:
-    """The rows of ordinary groups, and the salted rows of hot groups (None without any)."""
-    hot = find_hot_keys(rows, key_hash(keys))
-    if hot is None:
-        return rows, None
-    is_hot = F.col(SPLITS) > 1
-    return hot.with_splits(rows).where(~is_hot), hot.with_salt(rows, columns).where(is_hot)
-
-
-def _gather(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    # Partial sets would be about as large as the rows themselves, and cost a second sort.
-    return rows.repartition(*keys).groupBy(*keys)
-
+def _gather(ordinary: DataFrame, keys: Sequence[str]) -> GroupedData:
+    # Partial sets of small groups would be about as large as their rows, and cost a second sort.
+    return ordinary.repartition(*keys).groupBy(*keys)
 
-def _set_members(groups: GroupedData, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    sets = groups.agg(*(F.collect_set(name).cast("array<string>").alias(name) for name in columns))
-    by_column = sets.unpivot(list(keys), list(columns), COLUMN_NAME, "_set")
-    return by_column.select(*keys, COLUMN_NAME, F.explode("_set").alias(VALUE))
 
-
-def _hot_values(salted: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return _set_members(_gather(salted, [*keys, SALT]), keys, columns).distinct()
+def _hot_values(hot: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    texts = hot.select(*keys, *(F.col(name).cast("string") for name in columns))
+    values = texts.unpivot(list(keys), list(columns), COLUMN_NAME, VALUE)
+    return values.distinct().where(F.isnotnull(VALUE))
 
 
 def distinct_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row ``(*keys, column_name, value)`` for each distinct non-null value in a group."""
-    ordinary, salted = _split_by_size(rows, keys, columns)
-    values = _set_members(_gather(ordinary, keys), keys, columns)
-    return values if salted is None else values.unionByName(_hot_values(salted, keys, columns))
+    ordinary, hot = split_off_hot_groups(rows, keys)
+    values = (
+        _gather(ordinary, keys)
+        .agg(*(F.collect_set(name).cast("array<string>").alias(name) for name in columns))
+        .unpivot(list(keys), list(columns), COLUMN_NAME, "_set")
+        .select(*keys, COLUMN_NAME, F.explode("_set").alias(VALUE))
+    )
+    return values if hot is None else values.unionByName(_hot_values(hot, keys, columns))
 
 
 def add_value_counts(
@@ -64,14 +56,14 @@ def count_distinct_values(
 ) -> DataFrame:
     """Per group, the exact number of distinct non-null values of several columns.
 
-    ``counts`` maps each column to the name of its count. ``other_aggregates`` are computed in the
-    same pass. The ``keys`` must not be null.
+    ``counts`` maps each column to the name of its count. ``other_aggregates`` are computed along
+    with them. The ``keys`` must not be null.
     """
-    ordinary, salted = _split_by_size(rows, keys, list(counts))
+    ordinary, hot = split_off_hot_groups(rows, keys)
     sizes = (F.size(F.collect_set(name)).cast("long").alias(out) for name, out in counts.items())
     result = _gather(ordinary, keys).agg(*other_aggregates, *sizes)
-    if salted is None:
+    if hot is None:
         return result
-    hot_groups = salted.groupBy(*keys).agg(F.count("*"), *other_aggregates)
-    hot_result = add_value_counts(hot_groups, _hot_values(salted, keys, list(counts)), keys, counts)
+    hot_groups = hot.groupBy(*keys).agg(F.count("*"), *other_aggregates)
+    hot_result = add_value_counts(hot_groups, _hot_values(hot, keys, list(counts)), keys, counts)
     return result.unionByName(hot_result.select(*result.columns))

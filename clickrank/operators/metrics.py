@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.numbers import sample_deviation
 from clickrank.operators.columns import where_present
-from clickrank.operators.ordering import SLICE, number_rows, slice_in_order
+from clickrank.operators.ordering import number_rows
 from clickrank.schema import CREATIVE, LABEL, RANK
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+_SLICE = "_slice"
 _CLASS_COUNTS = ("positives", "negatives", "unscored_rows")
 
 
@@ -30,7 +31,7 @@ def _wins_between_slices() -> Column:
             (total["wins"] + total["negatives"] * next_slice["positives"]).alias("wins"),
         )
 
-    slices = F.sort_array(F.collect_list(F.struct(SLICE, "positives", "negatives")))
+    slices = F.sort_array(F.collect_list(F.struct(_SLICE, "positives", "negatives")))
     nothing = F.struct(F.lit(0.0).alias("negatives"), F.lit(0.0).alias("wins"))
     return F.aggregate(slices, nothing, add_slice)["wins"]
 
@@ -52,13 +53,14 @@ def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(scored & (F.col(LABEL) == 0)).alias("negatives"),
         F.count_if(~scored).alias("unscored_rows"),
     )
-    so_far = Window.partitionBy(*by, SLICE).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by, _SLICE).orderBy(score)
     beaten = F.sum("negatives").over(so_far) - F.col("negatives") / 2
     counts = [F.zeroifnull(F.sum(name)).alias(name) for name in _CLASS_COUNTS]
     totals = (
-        slice_in_order(per_score, [*by, score])
+        per_score.repartitionByRange(*by, score)
+        .withColumn(_SLICE, F.spark_partition_id())
         .withColumn("wins", F.col("positives") * beaten)
-        .groupBy(*by, SLICE)
+        .groupBy(*by, _SLICE)
         .agg(*counts, F.sum("wins").alias("wins"))
         .groupBy(*by)
         .agg(*counts, (F.sum("wins") + _wins_between_slices()).alias("wins"))

@@ -9,7 +9,7 @@ from clickrank.functions import ColumnOrName
 from clickrank.runtime.scratch import store
 from clickrank.schema import RANK
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 # Up to this k, Spark cuts each group to its best k rows in every task before it shuffles them.
 _PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -20,15 +20,16 @@ def best_first(score: str, *tiebreak: str) -> list[Column]:
     return [F.desc_nulls_last(score), *map(F.asc, tiebreak)]
 
 
-def slice_in_order(
-    rows: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None
-) -> DataFrame:
-    """Cut the sort order into ``slices``, or as many as Spark sees fit, and add each row's slice.
+def sort_in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort like ``orderBy``, except that a long run of tied rows is shared among partitions.
 
-    Spark samples the cuts anew for each plan, so the result must be read only once or be stored.
+    Ties are cut by input partition. The number of slices is fixed, or Spark would merge them
+    again because tied rows compress so well.
     """
-    sliced = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return sliced.withColumn(SLICE, F.spark_partition_id())
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    sliced = sourced.repartitionByRange(slices, *order, "_source")
+    return sliced.drop("_source").sortWithinPartitions(*order)
 
 
 def number_rows(
@@ -44,23 +45,14 @@ def number_rows(
     the cluster and stored with their position in their slice. A row's number is that position
     plus the rows which its group has in earlier slices.
     """
-    # Sorting last by input partition lets a long run of tied rows span several slices. Their
-    # number is fixed, or Spark would merge them again because tied rows compress so well.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sourced = rows.withColumn("_source", F.spark_partition_id())
-    placed = store(
-        slice_in_order(sourced, [*groups, *order, "_source"], slices)
-        .sortWithinPartitions(*groups, *order)
-        .withColumn("_position", F.monotonically_increasing_id())
-        .drop("_source"),
-        "sorted-rows",
-    )
-    runs = placed.groupBy(*groups, SLICE).agg(
+    places = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = store(sort_in_slices(rows, [*groups, *order]).withColumns(places), "sorted-rows")
+    runs = placed.groupBy(*groups, _SLICE).agg(
         F.count("*").alias("_rows"), F.min("_position").alias("_first")
     )
-    rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy(SLICE)) - F.col("_rows")
+    rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy(_SLICE)) - F.col("_rows")
     # A struct also matches groups with a null key. No run outgrows a slice, so none is hot.
-    run = F.struct(*groups, SLICE).alias("_run")
+    run = F.struct(*groups, _SLICE).alias("_run")
     shifts = runs.select(run, (rows_before - F.col("_first") + start).alias("_shift"))
     return (
         placed.select("*", run)

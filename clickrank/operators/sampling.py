@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickrank.errors import InputError
 from clickrank.functions.hashing import FINGERPRINT, fingerprint
 from clickrank.operators.lookup import keep_targets, look_up
+from clickrank.operators.ordering import sort_in_slices
 from clickrank.runtime import limits
 from clickrank.runtime.scratch import store
 from clickrank.schema import CREATIVE, DAY, LABEL
@@ -153,5 +154,4 @@ def downsample_negatives(
 
 def sort_by_creative(rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Sort by creative, nulls last. A creative with very many rows spans several partitions."""
-    sourced = rows.withColumn("_source", F.spark_partition_id())
-    return sourced.orderBy(F.asc_nulls_last(CREATIVE), *tiebreak, "_source").drop("_source")
+    return sort_in_slices(rows, [F.asc_nulls_last(CREATIVE), *tiebreak])

@@ -18,7 +18,7 @@ HOT_KEY = "_hot_key"
 SPLITS = "_splits"
 SALT = "_salt"
 
-# Bounds the broadcast list. A key beyond it holds under 1/100,000 of the rows and stays whole.
+# Bounds the broadcast list. A key left off it holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
 # Sampled rows expected of a key at the limit. One of twice that size is missed once in 1e14.
@@ -36,6 +36,7 @@ class HotKeys:
 
     key: Column
     table: DataFrame
+    is_complete: bool
 
     def with_splits(self, rows: DataFrame) -> DataFrame:
         """Add the number of splits of each row's key, which is 1 unless the key is hot."""
@@ -77,4 +78,18 @@ def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys | None:
     )
     if not hot:
         return None
-    return HotKeys(key, spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in hot])))
+    table = spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in hot]))
+    return HotKeys(key, table, is_complete=len(hot) < MAX_HOT_KEYS)
+
+
+def split_off_hot_groups(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups known to be within the group limit, and all other rows, if any."""
+    hot = find_hot_keys(rows, key_hash(keys))
+    if hot is None:
+        return rows, None
+    if not hot.is_complete:
+        return rows.where(F.lit(False)), rows
+    marked, is_hot = hot.with_splits(rows), F.col(SPLITS) > 1
+    return marked.where(~is_hot).drop(SPLITS), marked.where(is_hot).drop(SPLITS)

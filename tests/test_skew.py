@@ -6,6 +6,7 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.operators import skew
 from clickrank.operators.category_lookup import look_up_categories
 from clickrank.operators.distinct import count_distinct_values, distinct_values
 from clickrank.operators.lookup import Lookup, look_up
@@ -121,6 +122,14 @@ def test_distinct_values_and_counts(skewed, either_plans):
     )
 
 
+def test_hot_keys_beyond_the_list_are_still_exact(spark, large_data_plans, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = spark.range(500).withColumn("key", F.col("id") % 5)
+    counts = count_distinct_values(rows, ["key"], {"id": "ids"})
+    assert "collect_set" not in physical_plan(counts)
+    assert_same_rows(look_up(rows, counts, ["key"]), [(n % 5, n, 100) for n in range(500)])
+
+
 def test_salted_rows_survive_the_loss_of_shuffle_output(spark, skewed, large_data_plans):
     """Half of the result is read, then the rest has to be computed from the input again."""
     names = spark.range(ROWS).select(F.col("id").alias("key"), F.lit("x").alias("name"))
