@@ -91,7 +91,7 @@ def _cut_into_parts(rows: DataFrame, key: str, seed: int, row_count: int) -> Dat
     finer_segment = F.shiftleft(_SEGMENT, 32) + F.zeroifnull(cuts_passed)
     cut = placed.join(F.broadcast(cuts), _SEGMENT, "left").withColumn(_SEGMENT, finer_segment)
     # A row counter also parts copies that lie side by side. It is only stable once it is stored.
-    salted = hot.with_salt(cut.drop("_cuts"), [F.monotonically_increasing_id()])
+    salted = hot.with_salt(cut.drop("_cuts"), F.monotonically_increasing_id())
     return store(salted.drop(SPLITS), "salted-parts")
 
 

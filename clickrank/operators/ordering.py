@@ -51,14 +51,12 @@ def number_rows(
         F.count("*").alias("_rows"), F.min("_position").alias("_first")
     )
     rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy(_SLICE)) - F.col("_rows")
-    # A struct also matches groups with a null key. No run outgrows a slice, so none is hot.
+    # A struct also matches groups with a null key.
     run = F.struct(*groups, _SLICE).alias("_run")
     shifts = runs.select(run, (rows_before - F.col("_first") + start).alias("_shift"))
-    return (
-        placed.select("*", run)
-        .join(store(shifts, "slice-offsets"), "_run")
-        .select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
-    )
+    # Spark picks the join by the stored size. No run outgrows a slice, so a shuffle has no hot key.
+    shifted = placed.select("*", run).join(store(shifts, "slice-offsets"), "_run")
+    return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
 def top_k(

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions import ColumnOrName
 from clickrank.runtime import limits
 
 HOT_KEY = "_hot_key"
@@ -43,14 +42,14 @@ class HotKeys:
         marked = rows.join(F.broadcast(self.table), self.key == F.col(HOT_KEY), "left")
         return marked.withColumn(SPLITS, F.coalesce(SPLITS, F.lit(1))).drop(HOT_KEY)
 
-    def with_salt(self, rows: DataFrame, spread_by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    def with_salt(self, rows: DataFrame, counter: Column | None = None) -> DataFrame:
         """Add the number of splits, and a salt that assigns each row to one of them.
 
-        The salt is a hash of ``spread_by`` and the input partition, which parts even identical
-        rows. Unlike a random number, it comes out the same when a lost task is run again.
+        Rows are dealt out by ``counter``, by default their input partition. That parts even
+        identical rows and, unlike a random number, is the same when a lost task is run again.
         """
-        spread = F.xxhash64(F.spark_partition_id(), *spread_by)
-        return self.with_splits(rows).withColumn(SALT, F.pmod(spread, SPLITS))
+        counter = F.spark_partition_id() if counter is None else counter
+        return self.with_splits(rows).withColumn(SALT, F.pmod(counter, SPLITS))
 
     def with_every_salt(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every split of its key: the other side of a salted join."""

@@ -20,6 +20,7 @@ from clickrank.queries.audiences import DAILY_TOP_TEN_AUDIENCES_SQL
 from clickrank.queries.features import CREATIVE_STATS_SQL, USER_COUNTS_SQL
 from clickrank.queries.inputs import CLEAN_NAME_SQL, ROW_SETS_SQL
 from clickrank.queries.models import validated_model
+from clickrank.runtime.parallel import run_together
 from clickrank.runtime.scratch import new_path, store
 from clickrank.schema import LABELLED, PROBABILITY, SCORE_TABLE_COLUMNS, SCORING
 from clickrank.settings import DEFAULTS
@@ -114,9 +115,12 @@ def stream_score_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     path, schedule = _new_table(spark, "streamed-scores")
     templates = read_template_table(spark, sf_dir)
     table = ScoreTable(spark, path, templates, ClickModel.load(spark, model_path))
+
+    def score_in_one_pass() -> DataFrame:
+        scores = table.score(row_features(trim_log(read_log(spark, sf_dir, SCORING), SCORING)))
+        per_row = scores.groupBy(*FINGERPRINT).agg(F.max(PROBABILITY).alias("batch_pro"))
+        return store(per_row, "batch-scores")
+
     stream = jobs.maintain_scores(_stream(spark, sf_dir, SCORING), table, schedule)
-    batch = table.score(row_features(trim_log(read_log(spark, sf_dir, SCORING), SCORING)))
-    batch = batch.groupBy(*FINGERPRINT).agg(F.max(PROBABILITY).alias("batch_pro"))
-    batch = store(batch, "batch-scores")
-    stream.awaitTermination()
+    batch, _ = run_together(spark, score_in_one_pass, stream.awaitTermination)
     return look_up(table.read(), batch, FINGERPRINT).select(*SCORE_TABLE_COLUMNS, "batch_pro")
