@@ -38,15 +38,20 @@ def number_rows(
     order: Sequence[ColumnOrName],
     name: str = RANK,
     start: int = 1,
+    may_tie: bool = True,
 ) -> DataFrame:
     """Number each group's rows in ``order`` from ``start``, without gaps or ties.
 
     This is ``row_number`` without sending a whole group to one task. The rows are sorted across
     the cluster and stored with their position in their slice. A row's number is that position
     plus the rows which its group has in earlier slices.
+
+    Set ``may_tie`` to False if ``order`` is unique within a group; Spark then sizes the slices.
     """
+    keys = [*groups, *order]
+    in_order = sort_in_slices(rows, keys) if may_tie else rows.orderBy(*keys)
     places = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    placed = store(sort_in_slices(rows, [*groups, *order]).withColumns(places), "sorted-rows")
+    placed = store(in_order.withColumns(places), "sorted-rows")
     runs = placed.groupBy(*groups, _SLICE).agg(
         F.count("*").alias("_rows"), F.min("_position").alias("_first")
     )

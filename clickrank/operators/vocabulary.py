@@ -32,7 +32,7 @@ def shared_values(logs: Mapping[str, DataFrame], columns: Sequence[str]) -> Data
 
 def assign_codes(values: DataFrame) -> DataFrame:
     """Number each column's distinct ``values`` from 0 in code-point order."""
-    return number_rows(values, [COLUMN_NAME], [VALUE], name=CODE, start=0)
+    return number_rows(values, [COLUMN_NAME], [VALUE], name=CODE, start=0, may_tie=False)
 
 
 def build_vocabulary(logs: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
