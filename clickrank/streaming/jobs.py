@@ -35,7 +35,8 @@ class Schedule:
     """When a stream runs.
 
     Attributes:
-        checkpoint: A shared folder in which the stream records its progress.
+        checkpoint: A shared folder in which the stream records its progress. It numbers the
+            micro-batches, so it belongs to one table and has to be kept as long as that table.
         interval: The time between micro-batches, such as "15 minutes". Without one, the stream
             takes in all that has arrived and then ends.
     """
