@@ -119,6 +119,21 @@ def test_vocabulary_stream_over_a_whole_log(spark, small_tables):
     assert_complete_vocabulary(streams.stream_vocabulary(spark, small_tables), small_tables)
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
+    arrivals, table = tmp_path / "arrivals", VocabularyTable(spark, f"{tmp_path}/table", ["osv"])
+    arrivals.mkdir()
+    log = read_log_stream(spark, str(arrivals), LABELLED)
+    stream = jobs.maintain_vocabulary(log, table, jobs.Schedule(f"{tmp_path}/progress", "1 second"))
+    try:
+        for version in ("b", "a"):
+            pq.write_table(arrow_log([impression(osv=version)]), tmp_path / "upload")
+            (tmp_path / "upload").rename(arrivals / f"{version}.parquet")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(table.read().select("value", "code"), [("b", 0), ("a", 1)])
+
+
 def test_codes_never_change(spark, tmp_path):
     table = VocabularyTable(spark, str(tmp_path), ["osv"])
     deliveries = {1: ["m", "z"], 2: ["z", "b", "a"], 3: ["a"]}
