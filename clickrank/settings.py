@@ -21,6 +21,7 @@ _LOWEST_VALUES = {
     "extra_rounds": 1,
     "audience_size": 1,
 }
+_REQUIRED_LISTS = ("scoring_days", "placement_columns", "device_columns", "categorical_features")
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,9 @@ class Settings:
         for name, lowest in _LOWEST_VALUES.items():
             if getattr(self, name) < lowest:
                 raise InputError(f"{name} must be at least {lowest}")
+        for name in _REQUIRED_LISTS:
+            if not getattr(self, name):
+                raise InputError(f"{name} must not be empty")
         if not 0 < self.learning_rate <= 1:
             raise InputError("learning_rate must be above 0 and at most 1")
 

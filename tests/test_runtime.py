@@ -49,7 +49,9 @@ def test_parallel_jobs_keep_their_order_and_raise_failures(spark):
         run_for_each(spark, lambda n: 6 // n, [1, 0])
 
 
-@pytest.mark.parametrize("change", [{"patience": 0}, {"negatives": -1}, {"learning_rate": 0}])
+@pytest.mark.parametrize(
+    "change", [{"patience": 0}, {"negatives": -1}, {"learning_rate": 0}, {"scoring_days": ()}]
+)
 def test_impossible_settings_are_refused(change):
     with pytest.raises(InputError, match=next(iter(change))):
         Settings(**change)
