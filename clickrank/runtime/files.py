@@ -59,11 +59,16 @@ def read_first_line(spark: SparkSession, path: str) -> str:
         return reader.readLine() or ""
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, replacing its earlier content."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing its earlier content."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, replacing its earlier content."""
+    write_bytes(spark, path, text.encode())
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
