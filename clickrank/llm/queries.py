@@ -4,16 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.byte_bpe import TOKEN_IDS, BytePairCodec, decode_ids, encode_texts
+from clickrank.llm.chat_layouts import canonical_turns
+from clickrank.llm.chat_template import FORMATTED, LOSS_SPANS, ChatTemplate
+from clickrank.llm.example_pages import example_pages
+from clickrank.llm.main_text import extract_main_text, fit_block_tree
+from clickrank.llm.near_duplicates import near_duplicate_classes
+from clickrank.llm.neighbours import VEC_ID, VectorIndex
 from clickrank.llm.packing import pack_documents
-from clickrank.llm.texts import DOC_ID
+from clickrank.llm.quality_classifier import fit_quality_model, measure_texts
+from clickrank.llm.quality_rules import apply_rules, calibrate_rules, count_texts
+from clickrank.llm.texts import DOC_ID, TEXT
 from clickrank.llm.token_files import read_token_files, write_token_files
 from clickrank.llm.tokens import DocumentTokenizer, vocabulary_path
+from clickrank.llm.toxicity import fit_toxicity_model
 from clickrank.runtime.scratch import temporary_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 
+# One vector in this many is a query of the neighbour search.
+QUERY_SPACING = 50
+
+# Toxic documents are mild, moderate from three distinct abusive terms, and severe from six.
+SEVERITY_STEPS = (3, 6)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -25,6 +40,35 @@ def word_tokenizer() -> DocumentTokenizer:
     return DocumentTokenizer.from_file(vocabulary_path(WORD_VOCABULARY), END_ID)
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every fiftieth one."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    queries = embeddings.where(F.col(VEC_ID) % QUERY_SPACING == 0)
+    return VectorIndex.build(embeddings).neighbours(queries)
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without the furniture around it."""
+    tree = fit_block_tree(example_pages(spark))
+    articles = extract_main_text(read_table(spark, sf_dir, "pages"), tree)
+    return articles.select("page_id", "url", TEXT, F.length(TEXT).cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being good. A third is ``held_out``, its labels never read."""
+    held_out = F.crc32(F.col(DOC_ID).cast("string")) % 3 == 1
+    measured = measure_texts(read_table(spark, sf_dir, "documents"))
+    model = fit_quality_model(measured, read_table(spark, sf_dir, "labels").where(~held_out))
+    return model.score(measured).select(DOC_ID, held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's expected severity and grade, from 0 for harmless to 3 for severe."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity_model(docs, labels, severity_steps=SEVERITY_STEPS)
+    return model.score(docs).select(DOC_ID, "expected_severity", "grade", "toxic")
+
+
 def token_file_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as Simple-8b files; list each one's place and checksum as read back."""
     path = temporary_path(spark, "token-files")
@@ -46,8 +90,49 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format JSON chats (``conv_id``, ``part``, ``record``) and digest what reads back from them.
+
+    Formatting works part by part. Only the digests need a conversation in one row, as SHA-256
+    cannot be put together from pieces.
+    """
+    formatted = F.col(FORMATTED)
+    parts = template.format(canonical_turns(records)).select(
+        "conv_id",
+        "part",
+        template.parse(formatted).alias("turns"),
+        template.learned_text(formatted, F.col(LOSS_SPANS)).alias("learned"),
+        F.length(formatted).alias("chars"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "turns", "learned"))).alias("parts")
+    whole = parts.groupBy("conv_id").agg(in_order, F.sum("chars").alias("formatted_chars"))
+    turns, learned = F.flatten("parts.turns"), F.array_join("parts.learned", "")
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return whole.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens; list each piece's place and checksum."""
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), word_tokenizer())
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(DOC_ID, "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts and verdict, under cutoffs calibrated for its language."""
+    counts = count_texts(read_table(spark, sf_dir, "documents"))
+    judged = apply_rules(counts, calibrate_rules(counts, read_table(spark, sf_dir, "labels")))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(DOC_ID, *measures, "base_failed", "kept", "failed_rules")

@@ -9,6 +9,8 @@ from weakref import WeakSet
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from clickrank.runtime import files
 from clickrank.runtime.scratch import new_path
@@ -43,6 +45,11 @@ def prepare_workers(spark: SparkSession) -> None:
         _send_package(spark)
 
 
+def arrow_type(kind: str) -> pa.DataType:
+    """The Arrow form of a DDL type. This needs the session, so a task cannot call it."""
+    return to_arrow_type(DataType.fromDDL(kind))
+
+
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
