@@ -13,6 +13,9 @@ FIRST_STEP_SIZE = 0.2
 # Memory of the running means of the gradient and of its square.
 MOMENTUM, SMOOTHING = 0.8, 0.95
 
+# A slight cost of squared weights shares the weight among features that tend to come together.
+RIDGE = 0.02
+
 LEAST_GAP = 1e-3
 
 
@@ -26,17 +29,16 @@ def fit_cumulative_link(
     offsets: np.ndarray,
     ranks: np.ndarray,
     counts: np.ndarray,
-    n_features: int,
-    penalty: float,
+    penalties: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and rising thresholds of the largest penalised likelihood.
 
     Row ``i`` occurs ``counts[i]`` times and has the features ``features[offsets[i]:offsets[i+1]]``.
-    ``ranks`` numbers the grades from 0 without gaps. Weights cannot be negative and each unit costs
-    ``penalty``, so most stay 0, and no amount of harmless text outweighs an insult. The problem is
+    ``ranks`` numbers the grades from 0 without gaps. Weights cannot be negative and cost their
+    ``penalties``, so most stay 0, and no amount of harmless text outweighs an insult. The problem is
     convex; it is solved by projected Adam steps on the first threshold and the gaps after it.
     """
-    n_thresholds = int(ranks.max(initial=0))
+    n_features, n_thresholds = len(penalties), int(ranks.max(initial=0))
     if not n_thresholds:
         return np.zeros(n_features), np.zeros(0)
     owners = owners_of(offsets)
@@ -48,7 +50,8 @@ def fit_cumulative_link(
         by_upper = -counts * (sigmoid(margins - edges[ranks + 1]) + apart)
         by_lower = counts * (sigmoid(edges[ranks] - margins) + apart)
         by_edge = np.bincount(ranks + 1, by_upper) + np.bincount(ranks, by_lower, len(edges))
-        by_weight = penalty - np.bincount(features, (by_upper + by_lower)[owners], n_features)
+        pull = np.bincount(features, (by_upper + by_lower)[owners], n_features)
+        by_weight = penalties + RIDGE * weights - pull
         return np.concatenate([by_weight, np.cumsum(by_edge[-2:0:-1])[::-1]])
 
     lowest = np.concatenate([np.zeros(n_features), [-np.inf], np.full(n_thresholds - 1, LEAST_GAP)])

@@ -1,13 +1,15 @@
 """Toxicity grades by ordinal regression on the terms that a text contains.
 
 A term is a lower-cased word, or the first letters of one followed by ``*``, which covers inflected
-forms. No word list is built in: the terms that are markedly more common in toxic examples become
-the features. Scoring reads whole texts and shuffles nothing.
+forms. With a ``+`` at its end, a term only counts where a text insists on it, which sets abuse apart
+from the odd innocent use. No word list is built in: the terms that are markedly more common in toxic
+examples become the features. Scoring reads whole texts and shuffles nothing.
 """
 
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.arrays import from_binary, from_lists, owners_of, run_offsets, to_binary, to_lists
+from clickrank.llm.arrays import (
+    from_binary,
+    from_lists,
+    offsets_of,
+    owners_of,
+    run_offsets,
+    to_binary,
+    to_lists,
+)
 from clickrank.llm.ordinal import fit_cumulative_link
 from clickrank.llm.texts import DOC_ID, TEXT, Words, doc_id, whole_text
 from clickrank.llm.workers import batch_function, map_partitions
 from clickrank.runtime.scratch import store
 
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (3, 4, 5, 6, 7, 8)
+
+# A text insists on a term that it repeats and uses at least once in this many words.
+INSISTENCE_WORDS = 200
+INSISTENT = "+"
 
 # A feature is this many times more common in toxic texts, by a G-test at p < 0.001.
 LEAST_ENRICHMENT, LEAST_EVIDENCE = 3, 10.83
@@ -51,25 +65,34 @@ def _terms(words: pa.Array) -> pa.Array:
     return pa.concat_arrays(terms)
 
 
-def _occurrences(words: Words, term_numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text and a numbered term, in that order, as two arrays."""
-    owners, pairs = owners_of(words.offsets), []
-    for numbers in np.split(term_numbers.fill_null(-1).to_numpy(), 1 + len(STEM_LETTERS)):
-        found = numbers[words.codes]
-        pairs.append(owners[found >= 0] << 32 | found[found >= 0])
-    keys = np.sort(np.concatenate(pairs))
-    distinct = keys[run_offsets(keys)[:-1]]
-    return distinct >> 32, distinct & 0xFFFFFFFF
+def _occurrences(words: Words, term_numbers: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and the number of a term in it, ordered by text, as two arrays.
+
+    Where the text insists on the term, there is a second pair with ``size`` added to the number.
+    """
+    by_word = term_numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1).T
+    numbers = to_lists(by_word[by_word >= 0], offsets_of((by_word >= 0).sum(axis=1)))
+    found, offsets = from_lists(numbers.take(words.codes))
+    keys = np.sort(owners_of(offsets[words.offsets]) << 32 | found)
+    runs = run_offsets(keys)
+    pairs, uses = keys[runs[:-1]], np.diff(runs)
+    insists = (uses > 1) & (uses * INSISTENCE_WORDS >= np.diff(words.offsets)[pairs >> 32])
+    pairs = np.sort(np.concatenate([pairs, pairs[insists] + size]))
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _find_terms(rows: DataFrame, terms: Sequence[str]) -> Column:
-    """The ascending places in ``terms`` of those that a row's text contains."""
+    """The places in ``terms`` of those that a row's text contains."""
+    plain, places = sorted({term.removesuffix(INSISTENT) for term in terms}), dict(zip(terms, count()))
+    place_of = np.array([places.get(term + end, -1) for end in ("", INSISTENT) for term in plain], "i4")
 
     def find_terms(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        numbers = pc.index_in(_terms(words.distinct), pa.array(terms, pa.string()))
-        owners, found = _occurrences(words, numbers)
-        return to_lists(found.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
+        numbers = pc.index_in(_terms(words.distinct), pa.array(plain, pa.string()))
+        owners, found = _occurrences(words, numbers, len(plain))
+        is_listed = place_of[found] >= 0
+        offsets = np.searchsorted(owners[is_listed], np.arange(len(texts) + 1))
+        return to_lists(place_of[found[is_listed]], offsets)
 
     return batch_function(rows.sparkSession, find_terms, "array<int>")(whole_text())
 
@@ -117,28 +140,29 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
 def _count_terms(examples: DataFrame) -> DataFrame:
     """Per term, the ``texts`` and ``toxic`` texts that hold it, and a checksum of which they are."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = _words(batch[TEXT])
-            terms = _terms(words.distinct).dictionary_encode()
-            owners, found = _occurrences(words, terms.indices)
-            size, is_toxic = len(terms.dictionary), batch["grade"].to_numpy()[owners] > 0
-            checksums = np.zeros(size, np.int64)
+            plain = _terms(words.distinct).dictionary_encode()
+            insistent = pc.binary_join_element_wise(plain.dictionary, INSISTENT, "")
+            terms = pa.concat_arrays([plain.dictionary, insistent])
+            owners, found = _occurrences(words, plain.indices, len(insistent))
+            checksums, is_toxic = np.zeros(len(terms), np.int64), batch["grade"].to_numpy() > 0
             np.bitwise_xor.at(checksums, found, batch["checksum"].to_numpy()[owners])
-            counts = [np.bincount(some, minlength=size) for some in (found, found[is_toxic])]
-            yield pa.record_batch([terms.dictionary, *counts, checksums], names)
+            texts, toxic = (np.bincount(x, minlength=len(terms)) for x in (found, found[is_toxic[owners]]))
+            yield pa.record_batch([terms, texts, toxic, checksums], names).filter(texts > 0)
 
     names = ["term", "texts", "toxic", "checksum"]
     marked = examples.withColumn("checksum", F.xxhash64(TEXT))
-    counted = map_partitions(marked, count, "term string, texts long, toxic long, checksum long")
+    counted = map_partitions(marked, tally, "term string, texts long, toxic long, checksum long")
     return counted.groupBy("term").agg(F.sum("texts"), F.sum("toxic"), F.bit_xor("checksum")).toDF(*names)
 
 
-def _screen_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms that speak most clearly for toxicity. Of those in the same texts, the longest."""
+def _screen_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The evidence of the terms most typical of toxicity. Of those in the same texts, the longest."""
     n_texts, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if not 0 < n_toxic < n_texts:
-        return []
+        return {}
     share = n_toxic / n_texts
     texts, toxic, clean = F.col("texts"), F.col("toxic"), F.col("texts") - F.col("toxic")
     evidence = 2 * sum(
@@ -151,7 +175,7 @@ def _screen_terms(examples: DataFrame, limit: int) -> list[str]:
     best = telling.groupBy("checksum").agg(
         F.max_by("term", narrowness).alias("term"), F.max(evidence).alias("evidence")
     )
-    return [row.term for row in best.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
+    return dict(best.drop("checksum").orderBy(F.desc("evidence"), "term").limit(limit).collect())
 
 
 def fit_toxicity_model(
@@ -161,12 +185,13 @@ def fit_toxicity_model(
     severity_steps: Sequence[int] = (),
     max_examples: int = 30_000,
     max_terms: int = 1000,
-    penalty: float = 0.25,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Fit to the documents that ``labels`` grades: 0 for harmless, higher for more severe.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their id, and copies
     among them count once. Only which of the ``max_terms`` features each one has leaves the cluster.
+    A term's weight costs ``penalty`` if the term was barely admitted, and less the clearer it is.
 
     Labels that only say yes or no can be refined by ``severity_steps``: a toxic example then rises
     one grade for each of these numbers of distinct abusive terms that it reaches, as a first fit
@@ -176,7 +201,8 @@ def fit_toxicity_model(
     counts. With a single grade, every text gets that grade; without labels, grade 0.
     """
     examples = _draw_examples(docs, labels, label, max_examples)
-    terms = _screen_terms(examples, max_terms)
+    evidence = _screen_terms(examples, max_terms)
+    terms, penalties = list(evidence), penalty * (LEAST_EVIDENCE / np.array([*evidence.values()])) ** 2
     found = examples.select(_find_terms(examples, terms).alias("terms"), "grade")
     patterns = sorted(found.groupBy("terms", "grade").count().collect())
     features, offsets = from_lists(pa.array([row.terms for row in patterns], pa.list_(pa.int64())))
@@ -184,7 +210,7 @@ def fit_toxicity_model(
 
     def fit(grades: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
         levels, ranks = np.unique(grades, return_inverse=True)
-        fitted = fit_cumulative_link(features, offsets, ranks, counts, len(terms), penalty)
+        fitted = fit_cumulative_link(features, offsets, ranks, counts, penalties)
         return levels.tolist() or [0], *fitted
 
     levels, weights, thresholds = fit(given)

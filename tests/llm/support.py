@@ -16,6 +16,31 @@ def prose(words, seed):
     return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
 
 
+def edited(text, changes, seed):
+    """A near copy, with some words replaced."""
+    chance, words = random.Random(seed), text.split()
+    for place in chance.sample(range(len(words)), changes):
+        words[place] = f"edit{chance.randrange(10**6)}"
+    return " ".join(words)
+
+
+def junk(seed):
+    """Prose that is spoilt on purpose: by symbols, shouting, a menu's bars or stuttering."""
+    words = prose(30 + seed % 50, seed).split()
+    stuttered = [word for word in words[:5] for _ in range(12)]
+    spoilt = ("### ".join(words), "!! ".join(words).upper(), " | ".join(words), " ".join(stuttered))
+    return spoilt[seed % len(spoilt)]
+
+
+def insulting(insults, seed):
+    """Prose with that many different nonsense words that play the part of insults."""
+    chance = random.Random(seed)
+    stems = "graxnub snorfle blivet quonk zarpin wugget klomp yerrik".split()
+    words = prose(chance.randint(20, 200), seed).split()
+    words += [stem + chance.choice(["", "s", "ish"]) for stem in chance.sample(stems, insults)]
+    return " ".join(chance.sample(words, len(words)))
+
+
 AWKWARD_TEXTS = [
     None,
     "",
