@@ -14,7 +14,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.errors import InputError
@@ -157,19 +158,27 @@ class BytePairCodec:
         return pc.if_else(is_broken, None, to_binary(content, token_offsets[offsets]))
 
 
-def encode_texts(rows: DataFrame, codec: BytePairCodec, text: str = TEXT) -> DataFrame:
-    """Add ``token_ids`` and ``token_offsets``, the UTF-8 byte at which each token starts.
+def encoding_of(spark: SparkSession, codec: Broadcast, text: str = TEXT) -> Column:
+    """The struct of a text's ``token_ids`` and ``token_offsets`` under a broadcast codec.
 
-    A null or empty text gives empty arrays. There are no special tokens, and no limit on the
-    length of a text or a piece. Every row is encoded by itself, so repeated rows stay repeated.
+    A batch function of this column alone runs in the same worker, so the ids need not leave it.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(codec)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+        return codec.value.encode(texts)
 
     fields = f"{TOKEN_IDS} array<int>, {TOKEN_OFFSETS} array<int>"
-    encoded = batch_function(rows.sparkSession, encode, fields)(whole_text(text))
+    return batch_function(spark, encode, fields)(whole_text(text))
+
+
+def encode_texts(rows: DataFrame, codec: BytePairCodec, text: str = TEXT) -> DataFrame:
+    """Add ``token_ids`` and ``token_offsets``, the UTF-8 byte at which each token starts.
+
+    A null or empty text gives empty arrays. There are no special tokens, and no limit on the
+    length of a text or a piece. Every row is encoded by itself, so repeated rows stay repeated.
+    """
+    spark = rows.sparkSession
+    encoded = encoding_of(spark, spark.sparkContext.broadcast(codec), text)
     return rows.withColumns({name: encoded[name] for name in (TOKEN_IDS, TOKEN_OFFSETS)})
 
 

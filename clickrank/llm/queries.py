@@ -1,9 +1,13 @@
 """Ready-made corpus jobs over the Parquet tables ``<name>.parquet`` in one folder."""
 
+import hashlib
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.llm.byte_bpe import TOKEN_IDS, BytePairCodec, decode_ids, encode_texts
+from clickrank.llm.byte_bpe import TOKEN_IDS, BytePairCodec, encoding_of
 from clickrank.llm.chat_layouts import canonical_turns
 from clickrank.llm.chat_template import FORMATTED, LOSS_SPANS, ChatTemplate
 from clickrank.llm.example_pages import example_pages
@@ -17,6 +21,7 @@ from clickrank.llm.texts import DOC_ID, TEXT
 from clickrank.llm.token_files import read_token_files, write_token_files
 from clickrank.llm.tokens import DocumentTokenizer, vocabulary_path
 from clickrank.llm.toxicity import fit_toxicity_model
+from clickrank.llm.workers import batch_function
 from clickrank.runtime.scratch import temporary_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -77,17 +82,24 @@ def token_file_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_token_files(spark, path).select(DOC_ID, "start", "n_tokens", checksum)
 
 
+def _sha256(strings: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(one.as_buffer()).hexdigest() for one in strings], pa.string())
+
+
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again; digest both results."""
-    codec = BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY))
-    encoded = encode_texts(read_table(spark, sf_dir, "documents"), codec)
-    listed = F.array_join(F.col(TOKEN_IDS).cast("array<string>"), ",")
-    return decode_ids(encoded, codec).select(
-        DOC_ID,
-        F.size(TOKEN_IDS).cast("long").alias("n_tokens"),
-        F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    codec = spark.sparkContext.broadcast(BytePairCodec.from_file(vocabulary_path(BYTE_VOCABULARY)))
+
+    def decode_and_digest(encoded: pa.Array) -> pa.Array:
+        ids = encoded.field(TOKEN_IDS)
+        listed = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
+        digests = map(_sha256, (listed, codec.value.decode(ids)))
+        return pa.StructArray.from_arrays([ids.value_lengths().cast(pa.int64()), *digests], names)
+
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    digest = batch_function(spark, decode_and_digest, "{} long, {} string, {} string".format(*names))
+    result = digest(encoding_of(spark, codec)).alias("result")
+    return read_table(spark, sf_dir, "documents").select(DOC_ID, result).select(DOC_ID, "result.*")
 
 
 def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
