@@ -1,6 +1,6 @@
 """Column expressions, all built from Spark's own functions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,13 @@ ColumnOrName = Column | str
 def to_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, even one with dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_columns(rows: DataFrame) -> list[str]:
+    """References to all columns of ``rows``."""
+    return list(map(quoted, rows.columns))

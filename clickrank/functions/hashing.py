@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickrank.functions import quoted
+
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
@@ -13,5 +15,6 @@ def fingerprint(columns: Sequence[str], halves: Sequence[str] = FINGERPRINT) ->
 
     Spark's hashes skip nulls, so which columns are null is hashed as well.
     """
-    parts = F.struct(*columns, *map(F.isnull, columns))
+    values = list(map(quoted, columns))
+    parts = F.struct(*values, *map(F.isnull, values))
     return {name: F.xxhash64(F.lit(seed), parts) for seed, name in enumerate(halves)}

@@ -2,5 +2,5 @@
 
 Each has ``merge(rows, delivery)`` and ``read()``. Merging a delivery again changes nothing, which
 makes a stopped merge safe to repeat and lets a stream use ``merge`` as an exactly-once sink. A
-table has one writer at a time.
+table has one writer at a time, who repeats a stopped merge before going on to the next.
 """

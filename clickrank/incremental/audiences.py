@@ -29,7 +29,7 @@ class AudienceTable:
     def merge(self, scored: DataFrame, delivery: int) -> None:
         """Take in one numbered delivery of impressions with a ``score``."""
         days = days_in(scored)
-        contenders = Contributions(self.spark, f"{self.path}/contenders")
+        contenders = Contributions(self.spark, f"{self.path}/contenders", self._best)
         contenders.put(self._best(keep_targets(scored, self.templates)), delivery)
         replace_partitions(self._best(contenders.read(days)), f"{self.path}/current")
 

@@ -1,21 +1,20 @@
 """Group statistics that stay exact as deliveries arrive, without rereading earlier log rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.incremental.deliveries import DELIVERY, Contributions, days_in
-from clickrank.operators.distinct import add_value_counts, distinct_values
+from clickrank.incremental.deliveries import Contributions
+from clickrank.operators.distinct import count_distinct_values, distinct_values
 from clickrank.operators.group_features import GroupFeatures
-from clickrank.operators.lookup import fits_broadcast
-from clickrank.runtime.scratch import cleaning_up, store
-from clickrank.schema import COLUMN_NAME, VALUE
-from clickrank.sources.stages import read_stage, replace_partitions
+from clickrank.operators.skew import find_hot_keys, key_hash
 
 FIRST_DELIVERY = "first_delivery"
 LAST_DELIVERY = "last_delivery"
 
+_SUMMARY = "summary"
 _ROWS = "rows"
 
 
@@ -30,22 +29,35 @@ def _moments(column: str) -> Column:
     )
 
 
-def _merged_statistics(moments: Column, overall_mean: Column) -> dict[str, Column]:
-    """Aggregates over the moments of deliveries.
+def _merged_moments(moments: Column) -> Column:
+    """Aggregate: the moments of a group, from those in each of its few layers.
 
-    The squared deviations are those within the deliveries plus those between their means, which
+    The squared deviations are those within the layers plus those between their means, which
     avoids the cancellation in a plain sum of squares.
     """
-    count, lowest, highest = F.sum(moments["count"]), F.min(moments["min"]), F.max(moments["max"])
-    squares = F.sum(moments["squares"] + moments["count"] * (moments["mean"] - overall_mean) ** 2)
-    return {
-        "count": count,
-        "max": highest,
-        "min": lowest,
-        "mean": F.max(overall_mean),
-        "std": F.when(lowest < highest, F.sqrt(squares / (count - 1))).when(count > 1, 0.0),
-        "span": highest - lowest,
+    count = F.sum(moments["count"])
+    mean = F.try_divide(F.sum(moments["mean"] * moments["count"]), count)
+    squares = F.aggregate(
+        F.collect_list(F.when(moments["count"] > 0, moments)),
+        F.lit(0.0),
+        lambda total, part: total + part["squares"] + part["count"] * (part["mean"] - mean) ** 2,
+    )
+    return F.struct(
+        count.alias("count"),
+        F.min(moments["min"]).alias("min"),
+        F.max(moments["max"]).alias("max"),
+        mean.alias("mean"),
+        squares.alias("squares"),
+    )
+
+
+def _statistic(moments: Column, name: str) -> Column:
+    count, varies = moments["count"], moments["min"] < moments["max"]
+    derived = {
+        "std": F.when(varies, F.sqrt(moments["squares"] / (count - 1))).when(count > 1, 0.0),
+        "span": moments["max"] - moments["min"],
     }
+    return derived.get(name, moments[name])
 
 
 def merge_action(delivery: int) -> Column:
@@ -61,70 +73,54 @@ def merge_action(delivery: int) -> Column:
 class GroupStatsTable:
     """The output of ``group_stats`` over all deliveries so far. The keys must include the day.
 
-    A delivery stores the distinct values that it is the first to show, and one summary per group.
-    Summaries add up, so the touched days are rebuilt from them; other days are never opened.
+    A delivery upserts its own groups alone: it writes a summary and the distinct values of each,
+    which for most groups is one row, without looking up what is stored. The few entries of a group
+    are merged when their layers are compacted, and when the table is read.
     """
 
     spark: SparkSession
     path: str
     group: GroupFeatures
 
-    @cleaning_up()
     def merge(self, rows: DataFrame, delivery: int) -> None:
         """Take in the ``feature_inputs`` rows of one numbered delivery."""
-        group, members = self.group, self.group.members(rows)
-        moments = (_moments(column).alias(column) for column in group.measures)
-        summary = members.groupBy(*group.keys).agg(F.count("*").alias(_ROWS), *moments)
-        summary = store(summary, "delivery-summary")
-        days = days_in(summary)
-        if group.distinct:
-            new_values = self._keep_new_values(members, summary.select(*group.keys), days, delivery)
-            summary = add_value_counts(summary, new_values, group.keys, group.distinct_names)
-
-        summaries = Contributions(self.spark, f"{self.path}/summaries")
-        summaries.put(summary, delivery)
-        replace_partitions(self._add_up(summaries.read(days)), f"{self.path}/current")
-
-    def read(self) -> DataFrame:
+        summary = F.struct(
+            F.count("*").alias(_ROWS),
+            *(F.lit(delivery).cast("long").alias(name) for name in (FIRST_DELIVERY, LAST_DELIVERY)),
+            *(_moments(column).alias(column) for column in self.group.measures),
+        )
+        self._state.put(self._condense(self.group.members(rows), summary), delivery)
+
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The current statistics, with the first and last delivery that touched each group."""
-        return read_stage(self.spark, f"{self.path}/current")
-
-    def _keep_new_values(
-        self, rows: DataFrame, touched_groups: DataFrame, days: list[str], delivery: int
-    ) -> DataFrame:
-        """Store and return the values of ``rows`` that no other delivery gave their group."""
-        keys = list(self.group.keys)
-        first_seen = Contributions(self.spark, f"{self.path}/values")
-        values = distinct_values(rows, keys, self.group.distinct)
-        if first_seen.exists():
-            known = first_seen.read(days).where(F.col(DELIVERY) != delivery)
-            # A few late rows should not send the values of their whole day through a shuffle.
-            if fits_broadcast(touched_groups):
-                known = known.join(F.broadcast(touched_groups), keys, "left_semi")
-            values = values.join(known, [*keys, COLUMN_NAME, VALUE], "left_anti")
-        first_seen.put(values, delivery)
-        return first_seen.read(days).where(F.col(DELIVERY) == delivery)
-
-    def _add_up(self, summaries: DataFrame) -> DataFrame:
-        group = self.group
-        whole_group = Window.partitionBy(*group.keys)
-        means, statistics = {}, {}
-        for column in group.measures:
-            moments = F.col(column)
-            total = F.sum(moments["mean"] * moments["count"]).over(whole_group)
-            means[f"{column}_mean"] = F.try_divide(total, F.sum(moments["count"]).over(whole_group))
-            statistics[column] = _merged_statistics(moments, F.col(f"{column}_mean"))
-
-        totals = [F.sum(_ROWS).alias(group.row_count)] if group.row_count else []
-        totals += [F.sum(name).alias(name) for name in group.distinct_names.values()]
-        totals += [
-            statistics[column][statistic].alias(name)
+        group, state, summary = self.group, self._state.read(days), F.col(_SUMMARY)
+        hot, merged = find_hot_keys(state, key_hash(group.keys)), self._merged_summary()
+        totals = count_distinct_values(state, group.keys, group.distinct_names, hot, [merged])
+        features = {
+            name: _statistic(summary[column], statistic)
             for (column, statistic), name in group.measure_names.items()
-        ]
-        return (
-            summaries.withColumns(means)
-            .groupBy(*group.keys)
-            .agg(
-                *totals, F.min(DELIVERY).alias(FIRST_DELIVERY), F.max(DELIVERY).alias(LAST_DELIVERY)
-            )
+        }
+        features |= {group.row_count or _ROWS: summary[_ROWS]}
+        deliveries = (summary[name].alias(name) for name in (FIRST_DELIVERY, LAST_DELIVERY))
+        return totals.withColumns(features).select(*group.keys, *group.names, *deliveries)
+
+    @property
+    def _state(self) -> Contributions:
+        return Contributions(
+            self.spark, self.path, lambda layers: self._condense(layers, self._merged_summary())
         )
+
+    def _merged_summary(self) -> Column:
+        summary = F.col(_SUMMARY)
+        return F.struct(
+            F.sum(summary[_ROWS]).alias(_ROWS),
+            F.min(summary[FIRST_DELIVERY]).alias(FIRST_DELIVERY),
+            F.max(summary[LAST_DELIVERY]).alias(LAST_DELIVERY),
+            *(_merged_moments(summary[column]).alias(column) for column in self.group.measures),
+        ).alias(_SUMMARY)
+
+    def _condense(self, rows: DataFrame, summary: Column) -> DataFrame:
+        keys, columns = self.group.keys, self.group.distinct
+        if not columns:
+            return rows.groupBy(*keys).agg(summary.alias(_SUMMARY))
+        return distinct_values(rows, keys, columns, find_hot_keys(rows, key_hash(keys)), summary)

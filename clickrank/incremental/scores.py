@@ -1,17 +1,24 @@
 """Model scores that are revised as the rest of their day arrives."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.functions.hashing import FINGERPRINT, fingerprint
-from clickrank.incremental.deliveries import DELIVERY, Contributions, days_in
+from clickrank.incremental.deliveries import Contributions, days_in
+from clickrank.incremental.group_stats import GroupStatsTable
 from clickrank.model.click_model import ClickModel
-from clickrank.operators.group_features import attach_group_stats, store_group_stats
-from clickrank.operators.lookup import keep_targets
-from clickrank.operators.vocabulary import apply_vocabulary
-from clickrank.runtime.scratch import cleaning_up
-from clickrank.schema import ENCODED_COLUMNS, SCORE_TABLE_COLUMNS
+from clickrank.operators.group_features import (
+    MODEL_GROUPS,
+    GroupFeatures,
+    attach_group_stats,
+    store_group_stats,
+)
+from clickrank.operators.lookup import Lookup, keep_targets
+from clickrank.runtime.parallel import run_for_each
+from clickrank.runtime.scratch import cleaning_up, store
+from clickrank.schema import CREATIVE, SCORE_TABLE_COLUMNS
 from clickrank.sources.stages import read_stage, replace_partitions
 
 
@@ -19,40 +26,49 @@ from clickrank.sources.stages import read_stage, replace_partitions
 class ScoreTable:
     """The click probability of every target impression delivered so far, under a fixed model.
 
-    Some features describe the whole day, so any new row can move all of that day's scores. The
-    touched days are therefore scored again in full, and other days are never opened.
+    Some features describe the whole day, so any new row can move all of that day's scores. Only the
+    target impressions are kept, and the statistics are kept incrementally. The targets of the
+    touched days are scored again, and other days are never opened.
 
     Attributes:
-        vocabulary: The codes of the feature tables that the model was fitted on. None if it was
-            fitted on cleaned text, as ``derive_features`` gives it.
+        model: A model that takes categories as text, as a loaded one does.
     """
 
     spark: SparkSession
     path: str
     templates: DataFrame
     model: ClickModel
-    vocabulary: DataFrame | None = None
 
     @cleaning_up()
     def merge(self, rows: DataFrame, delivery: int) -> None:
         """Take in the ``row_features`` of one numbered delivery."""
-        days = days_in(rows)
-        arrived = Contributions(self.spark, f"{self.path}/arrived")
-        arrived.put(rows, delivery)
-        replace_partitions(self.score(arrived.read(days).drop(DELIVERY)), f"{self.path}/current")
+        rows = store(rows, "delivery")
+        days, arrived = days_in(rows), self._targets(rows)
+        kept = Contributions(self.spark, f"{self.path}/targets")
+        kept.put(arrived, delivery)
+        targets = kept.read(days)
+
+        def update(group: GroupFeatures) -> Lookup:
+            table = GroupStatsTable(self.spark, f"{self.path}/{group.prefix}stats", group)
+            table.merge(arrived if CREATIVE in group.keys else rows, delivery)
+            stats = store(table.read(days).select(*group.keys, *group.names), "group-stats")
+            return Lookup.plan(targets, stats, group.keys)
+
+        scores = self._score(targets, run_for_each(self.spark, update, MODEL_GROUPS))
+        replace_partitions(scores, f"{self.path}/current")
 
     def read(self) -> DataFrame:
         """The current scores."""
         return read_stage(self.spark, f"{self.path}/current")
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Score the target impressions among the ``row_features`` of whole days.
-
-        Statistics are taken of the text, so that values without a code still count as distinct.
-        As ids repeat, each score carries the fingerprint of the row that it belongs to.
-        """
-        candidates = keep_targets(rows, self.templates).withColumns(fingerprint(rows.columns))
-        if self.vocabulary is not None:
-            candidates = apply_vocabulary(candidates, self.vocabulary, ENCODED_COLUMNS)
-        features = attach_group_stats(candidates, store_group_stats(rows))
-        return self.model.score(features).select(*SCORE_TABLE_COLUMNS, *FINGERPRINT)
+        """Score the target impressions among the ``row_features`` of whole days in one pass."""
+        return self._score(self._targets(rows), store_group_stats(rows))
+
+    def _targets(self, rows: DataFrame) -> DataFrame:
+        """As ids repeat, each target impression carries the fingerprint of its row."""
+        return keep_targets(rows, self.templates).withColumns(fingerprint(rows.columns))
+
+    def _score(self, targets: DataFrame, stats: Sequence[Lookup]) -> DataFrame:
+        scored = self.model.score(attach_group_stats(targets, stats))
+        return scored.select(*SCORE_TABLE_COLUMNS, *FINGERPRINT)

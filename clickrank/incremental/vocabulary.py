@@ -6,22 +6,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.errors import InputError
-from clickrank.incremental.deliveries import DELIVERY
+from clickrank.incremental.deliveries import DELIVERY, Contributions
 from clickrank.operators.columns import clean_categories, melt_categories
+from clickrank.operators.lookup import look_up
 from clickrank.operators.vocabulary import CODE, assign_codes
-from clickrank.runtime.scratch import cleaning_up
+from clickrank.runtime.scratch import cleaning_up, store
 from clickrank.schema import COLUMN_NAME, ENCODED_COLUMNS, VALUE
-from clickrank.sources.stages import find_stages, write_stage
 
 _ROW_COUNT = "row_count"
+_ENTRY_KEY = [COLUMN_NAME, VALUE]
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_ENTRY_KEY).agg(F.sum(_ROW_COUNT).alias(_ROW_COUNT))
 
 
 @dataclass(frozen=True)
 class VocabularyTable:
-    """Codes and row counts of the categories of ``columns``, in one folder per delivery.
+    """Codes and row counts of the categories of ``columns``.
 
-    A delivery counts as merged once its codes are completely written, and is then left alone.
+    A delivery counts as merged once its codes are stored, and is then left alone. It scans the
+    stored values once, and does not shuffle them unless its own are too many to broadcast.
     """
 
     spark: SparkSession
@@ -31,44 +36,33 @@ class VocabularyTable:
     @cleaning_up()
     def merge(self, rows: DataFrame, delivery: int | str) -> None:
         """Give the new values of raw log ``rows`` the next free codes, in code-point order."""
-        merged = self._merged_deliveries()
-        if str(delivery) in merged:
+        if self._codes.has(delivery):
             return
         values = melt_categories(clean_categories(rows), self.columns)
-        counts = values.groupBy(COLUMN_NAME, VALUE).agg(F.count("*").alias(_ROW_COUNT))
-        counts = write_stage(counts, self._folder(_ROW_COUNT, delivery), partition_by=())
-
-        new_values = counts.select(COLUMN_NAME, VALUE)
-        next_code = F.lit(0)
-        if merged:
-            known = self._read(CODE, merged)
-            new_values = new_values.join(known, [COLUMN_NAME, VALUE], "left_anti")
-            for name, size in known.groupBy(COLUMN_NAME).count().collect():
-                next_code = F.when(F.col(COLUMN_NAME) == name, size).otherwise(next_code)
-        codes = assign_codes(new_values).withColumn(CODE, F.col(CODE) + next_code)
-        write_stage(codes, self._folder(CODE, delivery), partition_by=())
+        counts = store(_add_up(values.withColumn(_ROW_COUNT, F.lit(1))), "value-counts")
+        self._counts.put(counts, delivery)
+
+        new_values, next_code = counts.select(*_ENTRY_KEY), F.lit(0)
+        if given := self._codes.sizes():
+            known = look_up(self._codes.read(), new_values, _ENTRY_KEY, "left_semi")
+            new_values = store(new_values.join(known, _ENTRY_KEY, "left_anti"), "new-values")
+        for name, size in given.items():
+            next_code = F.when(F.col(COLUMN_NAME) == name, size).otherwise(next_code)
+        entry = {CODE: F.col(CODE) + next_code, DELIVERY: F.lit(str(delivery))}
+        self._codes.put(assign_codes(new_values).withColumns(entry), delivery)
 
     def read(self) -> DataFrame:
         """The vocabulary, with the ``delivery`` that brought each value."""
-        return self._read(CODE, self._merged_deliveries())
+        return self._codes.read()
 
     def read_with_counts(self) -> DataFrame:
         """The vocabulary, with each value's number of rows over all deliveries."""
-        merged = self._merged_deliveries()
-        counts = self._read(_ROW_COUNT, merged).groupBy(COLUMN_NAME, VALUE)
-        totals = counts.agg(F.sum(_ROW_COUNT).alias(_ROW_COUNT))
-        return self._read(CODE, merged).drop(DELIVERY).join(totals, [COLUMN_NAME, VALUE])
-
-    def _folder(self, payload: str, delivery: int | str) -> str:
-        return f"{self.path}/{payload}/{DELIVERY}={delivery}"
-
-    def _merged_deliveries(self) -> list[str]:
-        folders = find_stages(self.spark, self._folder(CODE, "*"))
-        return [folder.rpartition("=")[2] for folder in folders]
-
-    def _read(self, payload: str, deliveries: Sequence[str]) -> DataFrame:
-        if not deliveries:
-            raise InputError(f"There is no vocabulary at {self.path}")
-        schema = f"{COLUMN_NAME} string, {VALUE} string, {payload} long, {DELIVERY} string"
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{payload}")
-        return reader.parquet(*(self._folder(payload, delivery) for delivery in deliveries))
+        return self.read().drop(DELIVERY).join(_add_up(self._counts.read()), _ENTRY_KEY)
+
+    @property
+    def _codes(self) -> Contributions:
+        return Contributions(self.spark, f"{self.path}/codes", part=COLUMN_NAME)
+
+    @property
+    def _counts(self) -> Contributions:
+        return Contributions(self.spark, f"{self.path}/counts", _add_up, COLUMN_NAME)

@@ -1,13 +1,13 @@
 """Checks of the data before and after a run: bad rows, late rows, new categories and drift."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.clock import epoch_day
 from clickrank.functions.numbers import is_digit_id, nan_to_null, sample_deviation
-from clickrank.operators.columns import melt_categories
+from clickrank.operators.columns import melt_categories, union_all
 from clickrank.schema import (
     BID_FLOOR,
     BID_ID,
@@ -83,39 +83,28 @@ def measure_unseen(rows: DataFrame, history: DataFrame, columns: Sequence[str])
     )
 
 
-def _describe(rows: DataFrame, features: Sequence[str], *statistics: Column) -> DataFrame:
-    numbers = rows.select(*(F.col(name).cast("double") for name in features))
-    return numbers.unpivot([], list(features), "feature", VALUE).groupBy("feature").agg(*statistics)
-
-
 def measure_drift(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per numeric feature, how far its scoring mean lies from its training mean.
 
-    ``shift`` is in training standard deviations, and null if the training values do not vary.
+    ``shift`` is in training standard deviations, and null if the training values do not vary. Each
+    table is summed up in a single row, and only that row is turned into one per feature.
     """
-    missing = F.count_if(F.isnull(VALUE))
-    before = _describe(
-        training,
-        features,
-        missing.alias("train_missing"),
-        F.avg(VALUE).alias("train_mean"),
-        sample_deviation(VALUE).alias("train_std"),
-    )
-    after = _describe(
-        scoring, features, missing.alias("scoring_missing"), F.avg(VALUE).alias("scoring_mean")
-    )
-    names = training.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
+
+    def describe(rows: DataFrame, statistics: Mapping[str, Callable]) -> DataFrame:
+        def summarise(name: str) -> Column:
+            number = F.col(name).cast("double")
+            measures = (measure(number).alias(label) for label, measure in statistics.items())
+            return F.struct(F.lit(name).alias("feature"), *measures)
+
+        return rows.agg(F.array(*map(summarise, features)).alias("all")).select(F.inline("all"))
+
+    def count_missing(number: Column) -> Column:
+        return F.count("*") - F.count(number)
+
+    before = {"train_missing": count_missing, "train_mean": F.avg, "train_std": sample_deviation}
+    after = {"scoring_missing": count_missing, "scoring_mean": F.avg}
+    both = describe(training, before), describe(scoring, after)
+    names = ("train_missing", "scoring_missing", "train_mean", "scoring_mean", "train_std")
+    drift = union_all(both).groupBy("feature").agg(*(F.max(name).alias(name) for name in names))
     shift = F.try_divide(F.col("scoring_mean") - F.col("train_mean"), "train_std")
-    return (
-        names.join(before, "feature", "left")
-        .join(after, "feature", "left")
-        .select(
-            "feature",
-            F.zeroifnull("train_missing").alias("train_missing"),
-            F.zeroifnull("scoring_missing").alias("scoring_missing"),
-            "train_mean",
-            "scoring_mean",
-            "train_std",
-            shift.alias("shift"),
-        )
-    )
+    return drift.withColumn("shift", shift)

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions import quoted
 from clickrank.functions.hashing import fingerprint
 from clickrank.functions.text import as_category
 from clickrank.operators.columns import melt_categories
@@ -92,6 +93,6 @@ def look_up_categories(
     if small:
         joined = _join_by_broadcast(joined, entries(small), small)
 
-    sources = {name: name for name in rows.columns}
+    sources = {name: quoted(name) for name in rows.columns}
     sources.update({output: F.col(_found(name)).alias(output) for name, output in outputs.items()})
     return joined.select(*sources.values())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.errors import InputError
+from clickrank.functions import quoted
 from clickrank.functions.clock import hour_of_day, second_of_day
 from clickrank.functions.numbers import nan_to_null, parse_id
 from clickrank.functions.text import as_category, normalize_text
@@ -70,7 +71,7 @@ def cast_ids(rows: DataFrame, names: Sequence[str] = (USER,)) -> DataFrame:
 def clean_numbers(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: nan_to_null(name) for name in floats})
+    return rows.withColumns({name: nan_to_null(quoted(name)) for name in floats})
 
 
 def clean_devices(rows: DataFrame, names: Sequence[str] = DEVICE_NAME_COLUMNS) -> DataFrame:

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clickrank.operators.skew import split_off_hot_groups
-from clickrank.schema import COLUMN_NAME, VALUE
+from clickrank.operators.columns import union_all
+from clickrank.operators.skew import HotKeys, split_off_hot_groups
 
 
 def _gather(ordinary: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -20,50 +20,54 @@ def _gather(ordinary: DataFrame, keys: Sequence[str]) -> GroupedData:
     return ordinary.repartition(*keys).groupBy(*keys)
 
 
-def _hot_values(hot: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    texts = hot.select(*keys, *(F.col(name).cast("string") for name in columns))
-    values = texts.unpivot(list(keys), list(columns), COLUMN_NAME, VALUE)
-    return values.distinct().where(F.isnotnull(VALUE))
-
+def distinct_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    hot_keys: HotKeys | None,
+    summary: Column,
+) -> DataFrame:
+    """Few rows ``(*keys, summary, *columns)`` that hold each distinct value of a group once.
 
-def distinct_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row ``(*keys, column_name, value)`` for each distinct non-null value in a group."""
-    ordinary, hot = split_off_hot_groups(rows, keys)
+    The values of an ordinary group lie side by side, padded with null, so a group with one value
+    per column is one row. Only one row of a group has the aggregate ``summary``.
+    """
+    ordinary, hot = split_off_hot_groups(rows, hot_keys)
+    sets = (F.collect_set(name).alias(name) for name in columns)
+    side_by_side = F.posexplode_outer(F.arrays_zip(*columns)).alias("_place", "_values")
+    once = F.when(F.zeroifnull("_place") == 0, F.col("summary")).alias("summary")
     values = (
         _gather(ordinary, keys)
-        .agg(*(F.collect_set(name).cast("array<string>").alias(name) for name in columns))
-        .unpivot(list(keys), list(columns), COLUMN_NAME, "_set")
-        .select(*keys, COLUMN_NAME, F.explode("_set").alias(VALUE))
+        .agg(summary.alias("summary"), *sets)
+        .select(*keys, "summary", side_by_side)
+        .select(*keys, once, "_values.*")
     )
-    return values if hot is None else values.unionByName(_hot_values(hot, keys, columns))
-
-
-def add_value_counts(
-    groups: DataFrame, values: DataFrame, keys: Sequence[str], counts: Mapping[str, str]
-) -> DataFrame:
-    """Add to ``groups`` how many ``values`` each has per column. ``counts`` names the outputs."""
-    tallies = values.groupBy(*keys).agg(
-        *(F.count_if(F.col(COLUMN_NAME) == name).alias(output) for name, output in counts.items())
+    if hot is None:
+        return values
+    alone = (
+        F.struct(*(F.when(F.lit(name == own), F.col(name)).alias(name) for name in columns))
+        for own in columns
     )
-    return groups.join(tallies, list(keys), "left").fillna(0, list(counts.values()))
+    hot_values = hot.select(*keys, F.inline(F.array(*alone))).distinct()
+    return union_all([values, hot_values, hot.groupBy(*keys).agg(summary.alias("summary"))])
 
 
 def count_distinct_values(
     rows: DataFrame,
     keys: Sequence[str],
     counts: Mapping[str, str],
+    hot_keys: HotKeys | None,
     other_aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group, the exact number of distinct non-null values of several columns.
 
     ``counts`` maps each column to the name of its count. ``other_aggregates`` are computed along
-    with them. The ``keys`` must not be null.
+    with them. The ``keys`` must not be null. The rows are read twice if any key is hot, else once.
     """
-    ordinary, hot = split_off_hot_groups(rows, keys)
+    ordinary, hot = split_off_hot_groups(rows, hot_keys)
     sizes = (F.size(F.collect_set(name)).cast("long").alias(out) for name, out in counts.items())
     result = _gather(ordinary, keys).agg(*other_aggregates, *sizes)
     if hot is None:
         return result
-    hot_groups = hot.groupBy(*keys).agg(F.count("*"), *other_aggregates)
-    hot_result = add_value_counts(hot_groups, _hot_values(hot, keys, list(counts)), keys, counts)
-    return result.unionByName(hot_result.select(*result.columns))
+    spread_counts = (F.count_distinct(name).alias(out) for name, out in counts.items())
+    return result.unionByName(hot.groupBy(*keys).agg(*other_aggregates, *spread_counts))

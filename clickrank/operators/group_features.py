@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions import quoted_columns
 from clickrank.functions.numbers import sample_deviation
 from clickrank.operators.columns import where_present
 from clickrank.operators.distinct import count_distinct_values
 from clickrank.operators.lookup import Lookup
+from clickrank.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each, key_hash
 from clickrank.runtime.parallel import run_for_each
 from clickrank.runtime.scratch import store
 from clickrank.schema import BID_FLOOR, BID_HOUR, CREATIVE, DAY, SECOND_OF_DAY, USER
@@ -70,6 +72,11 @@ class GroupFeatures:
         """The log columns that the features are computed from."""
         return list(dict.fromkeys([*self.keys, *self.distinct, *self.measures]))
 
+    @property
+    def gathers_sets(self) -> bool:
+        """Whether distinct values are gathered per group, for which hot groups must be known."""
+        return bool(self.distinct) and not self.few_groups
+
     def members(self, rows: DataFrame) -> DataFrame:
         """The ``inputs`` of the rows that belong to a group, which those with a null key do not."""
         return where_present(rows, self.keys).select(*self.inputs)
@@ -118,11 +125,7 @@ DERIVED_FEATURES = (
 )
 
 
-def group_stats(rows: DataFrame, group: GroupFeatures) -> DataFrame:
-    """One row of features per group.
-
-    ``rows`` should come from ``feature_inputs``, so that NaN is null and text is cleaned.
-    """
+def _group_stats(rows: DataFrame, group: GroupFeatures, hot: HotKeys | None) -> DataFrame:
     keyed = group.members(rows)
     aggregates = [
         STATISTICS[statistic](column).alias(name)
@@ -130,26 +133,39 @@ def group_stats(rows: DataFrame, group: GroupFeatures) -> DataFrame:
     ]
     if group.row_count:
         aggregates.append(F.count("*").alias(group.row_count))
-    if group.distinct and not group.few_groups:
-        stats = count_distinct_values(keyed, group.keys, group.distinct_names, aggregates)
+    if group.gathers_sets:
+        stats = count_distinct_values(keyed, group.keys, group.distinct_names, hot, aggregates)
     else:
         counts = [F.count_distinct(name).alias(out) for name, out in group.distinct_names.items()]
         stats = keyed.groupBy(*group.keys).agg(*aggregates, *counts)
     return stats.select(*group.keys, *group.names)
 
 
+def group_stats(rows: DataFrame, group: GroupFeatures) -> DataFrame:
+    """One row of features per group.
+
+    ``rows`` should come from ``feature_inputs``, so that NaN is null and text is cleaned.
+    """
+    hot = find_hot_keys(group.members(rows), key_hash(group.keys)) if group.gathers_sets else None
+    return _group_stats(rows, group, hot)
+
+
 def store_group_stats(
     rows: DataFrame, groups: Sequence[GroupFeatures] = MODEL_GROUPS
 ) -> list[Lookup]:
     """Compute and store the statistics of each grouping, ready for ``attach_group_stats``.
 
     Pass the whole log: rows that are filtered out later still count towards the statistics.
+    One pass over its keys finds the hot groups, for both the statistics and the joins.
     """
 
-    def stored(group: GroupFeatures) -> Lookup:
-        return Lookup.plan(rows, store(group_stats(rows, group), "group-stats"), group.keys)
+    def stored(plan: tuple[GroupFeatures, HotKeys | None]) -> Lookup:
+        group, hot = plan
+        stats = store(_group_stats(rows, group, hot), "group-stats")
+        return Lookup.for_hot_keys(hot, stats, group.keys)
 
-    return run_for_each(rows.sparkSession, stored, groups)
+    hot_keys = find_hot_keys_of_each(rows, [key_hash(group.keys) for group in groups])
+    return run_for_each(rows.sparkSession, stored, zip(groups, hot_keys))
 
 
 def attach_group_stats(rows: DataFrame, stats: Sequence[Lookup]) -> DataFrame:
@@ -159,4 +175,4 @@ def attach_group_stats(rows: DataFrame, stats: Sequence[Lookup]) -> DataFrame:
     # Joins that shuffle go first, while the rows are still narrow.
     for lookup in sorted(stats, key=lambda lookup: lookup.is_small):
         joined = lookup.join(joined)
-    return joined.select(*rows.columns, *added)
+    return joined.select(*quoted_columns(rows), *added)

@@ -63,6 +63,11 @@ class Lookup:
         hot = None if is_small else find_hot_keys(rows, key_hash(keys))
         return cls(table, tuple(keys), is_small, hot)
 
+    @classmethod
+    def for_hot_keys(cls, hot: HotKeys | None, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Like ``plan``, for rows whose hot keys are already known."""
+        return cls(table, tuple(keys), fits_broadcast(table), hot)
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table. A null key matches nothing."""
         if self.is_small:

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions import quoted
 from clickrank.operators.columns import clean_numbers
 from clickrank.schema import LABEL
 
@@ -78,7 +79,7 @@ class NumericProfile:
 def profile_numbers(rows: DataFrame) -> NumericProfile:
     """Find the range of every numeric column in one pass, skipping null and NaN."""
     types = {name: kind for name, kind in rows.dtypes if kind in WIDTHS}
-    extremes = (F.array(F.min(name), F.max(name)) for name in types)
+    extremes = (F.array(F.min(name), F.max(name)) for name in map(quoted, types))
     row_count, *ranges = clean_numbers(rows).agg(F.count("*"), *extremes).first()
     columns = (ColumnRange(*column, *bounds) for column, bounds in zip(types.items(), ranges))
     return NumericProfile(row_count, tuple(columns))
@@ -87,7 +88,7 @@ def profile_numbers(rows: DataFrame) -> NumericProfile:
 def narrow(rows: DataFrame, ranges: Iterable[ColumnRange]) -> DataFrame:
     """Cast columns to their narrow types. Integers keep their values; floats may be rounded."""
     return rows.withColumns(
-        {column.name: F.col(column.name).cast(column.narrow_type) for column in ranges}
+        {column.name: F.col(quoted(column.name)).cast(column.narrow_type) for column in ranges}
     )
 
 
@@ -95,5 +96,5 @@ def widen_integers(rows: DataFrame) -> DataFrame:
     """Give integer columns types that do not follow the data: int for the label, else bigint."""
     narrowed = [name for name, kind in rows.dtypes if kind in INTEGER_WIDTHS and kind != "bigint"]
     return rows.withColumns(
-        {name: F.col(name).cast("int" if name == LABEL else "bigint") for name in narrowed}
+        {name: F.col(quoted(name)).cast("int" if name == LABEL else "bigint") for name in narrowed}
     )

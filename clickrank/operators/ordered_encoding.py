@@ -75,7 +75,8 @@ def _cut_into_parts(rows: DataFrame, key: str, seed: int, row_count: int) -> Dat
     position = F.col(_POSITION)
     placed = rows.withColumn(_POSITION, _position(key, seed))
     placed = placed.withColumn(_SEGMENT, _range_of(position, ranges))
-    hot = find_hot_keys(rows, F.col(key))
+    # Unlisted keys could not be salted. The list is whole, and about as long as that of segments.
+    hot = find_hot_keys(rows, F.col(key), most=2 * needed + 1)
     if hot is None:
         return placed.withColumn(SALT, F.lit(0))
 
@@ -90,9 +91,8 @@ def _cut_into_parts(rows: DataFrame, key: str, seed: int, row_count: int) -> Dat
     )
     finer_segment = F.shiftleft(_SEGMENT, 32) + F.zeroifnull(cuts_passed)
     cut = placed.join(F.broadcast(cuts), _SEGMENT, "left").withColumn(_SEGMENT, finer_segment)
-    # A row counter also parts copies that lie side by side. It is only stable once it is stored.
-    salted = hot.with_salt(cut.drop("_cuts"), F.monotonically_increasing_id())
-    return store(salted.drop(SPLITS), "salted-parts")
+    # The parts are read twice, and both readers must see the same salts.
+    return store(hot.with_salt(cut.drop("_cuts")).drop(SPLITS), "salted-parts")
 
 
 def _totals_before(counts: DataFrame) -> DataFrame:

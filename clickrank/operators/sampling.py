@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.errors import InputError
+from clickrank.functions import quoted_columns
 from clickrank.functions.hashing import FINGERPRINT, fingerprint
 from clickrank.operators.lookup import keep_targets, look_up
 from clickrank.operators.ordering import sort_in_slices
@@ -134,7 +135,7 @@ def sample_exact(
         .where(F.col(_COPIES) > 0)
         .dropDuplicates(list(FINGERPRINT))
     )
-    return _repeat(drawn).select(*rows.columns)
+    return _repeat(drawn).select(*quoted_columns(rows))
 
 
 def downsample_negatives(

@@ -7,10 +7,11 @@ hold a large share of all rows.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.functions import quoted
 from clickrank.runtime import limits
 
 HOT_KEY = "_hot_key"
@@ -24,6 +25,15 @@ MAX_HOT_KEYS = 100_000
 SAMPLED_ROWS_AT_LIMIT = 100
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes neither maps nor variants, and skips nulls."""
+    values = [
+        F.col(quoted(name)).cast("string") if "map<" in kind or "variant" in kind else quoted(name)
+        for name, kind in rows.dtypes
+    ]
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-size stand-in for a key, the same whatever integer width its columns have."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
@@ -31,25 +41,30 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` with too many rows, and into how many splits each is to be cut."""
+    """The values of ``key`` with too many rows, and into how many splits each is to be cut.
+
+    If there are too many to list, every other value gets as many splits as the smallest listed.
+    """
 
     key: Column
     table: DataFrame
-    is_complete: bool
+    other_splits: int = 1
 
     def with_splits(self, rows: DataFrame) -> DataFrame:
-        """Add the number of splits of each row's key, which is 1 unless the key is hot."""
+        """Add the number of splits of each row's key."""
         marked = rows.join(F.broadcast(self.table), self.key == F.col(HOT_KEY), "left")
-        return marked.withColumn(SPLITS, F.coalesce(SPLITS, F.lit(1))).drop(HOT_KEY)
+        return marked.withColumn(SPLITS, F.coalesce(SPLITS, F.lit(self.other_splits))).drop(HOT_KEY)
 
-    def with_salt(self, rows: DataFrame, counter: Column | None = None) -> DataFrame:
+    def with_salt(self, rows: DataFrame) -> DataFrame:
         """Add the number of splits, and a salt that assigns each row to one of them.
 
-        Rows are dealt out by ``counter``, by default their input partition. That parts even
-        identical rows and, unlike a random number, is the same when a lost task is run again.
+        Rows are dealt out in turn, which parts even identical rows of one partition. They are put
+        in a fixed order first, so that a lost task deals them alike when it is run again.
         """
-        counter = F.spark_partition_id() if counter is None else counter
-        return self.with_splits(rows).withColumn(SALT, F.pmod(counter, SPLITS))
+        hot_last = F.when(F.col(SPLITS) > 1, _row_hash(rows))
+        in_order = self.with_splits(rows).sortWithinPartitions(hot_last)
+        turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+        return in_order.withColumn(SALT, F.pmod(turn, SPLITS))
 
     def with_every_salt(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every split of its key: the other side of a salted join."""
@@ -57,38 +72,51 @@ class HotKeys:
         return self.with_splits(rows).withColumn(SALT, F.explode(salts)).drop(SPLITS)
 
 
-def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys | None:
-    """The values of the fixed-size ``key`` that exceed the group limit, or None if none does.
+def find_hot_keys_of_each(
+    rows: DataFrame, keys: Sequence[Column], most: int | None = None
+) -> list[HotKeys | None]:
+    """For each fixed-size key, its values beyond the group limit, or None. Reads ``rows`` once.
 
-    Sizes are estimated from a sample. They decide where rows are processed, never whether.
+    Sizes are estimated from a sample. They decide where rows are processed, never whether. Only
+    the ``most`` largest are listed, by default ``MAX_HOT_KEYS``.
     """
-    spark = rows.sparkSession
+    spark, most = rows.sparkSession, most or MAX_HOT_KEYS
     limit = limits.group_rows(spark)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     hot = (
-        rows.select(key.alias(HOT_KEY))
+        rows.select(F.array(*keys).alias("keys"))
         .sample(fraction, seed=0)
-        .groupBy(HOT_KEY)
+        .select(F.posexplode("keys").alias("place", HOT_KEY))
+        .groupBy("place", HOT_KEY)
         .agg(F.ceil(F.count("*") / (limit * fraction)).alias(SPLITS))
         .where(F.col(SPLITS) > 1)
         .orderBy(F.desc(SPLITS))
-        .limit(MAX_HOT_KEYS)
-        .collect()
+        .limit(most)
+        .toArrow()
     )
-    if not hot:
-        return None
-    table = spark.createDataFrame(pa.Table.from_pylist([row.asDict() for row in hot]))
-    return HotKeys(key, table, is_complete=len(hot) < MAX_HOT_KEYS)
+    other_splits = hot[SPLITS][-1].as_py() if len(hot) == most else 1
+
+    def listed(place: int, key: Column) -> HotKeys | None:
+        own = hot.filter(pc.field("place") == place).drop_columns("place")
+        if not len(own) and other_splits == 1:
+            return None
+        return HotKeys(key, spark.createDataFrame(own), other_splits)
+
+    return [listed(place, key) for place, key in enumerate(keys)]
+
+
+def find_hot_keys(rows: DataFrame, key: Column, most: int | None = None) -> HotKeys | None:
+    """The values of the fixed-size ``key`` that exceed the group limit, or None if none does."""
+    return find_hot_keys_of_each(rows, [key], most)[0]
 
 
 def split_off_hot_groups(
-    rows: DataFrame, keys: Sequence[str]
+    rows: DataFrame, hot: HotKeys | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups known to be within the group limit, and all other rows, if any."""
-    hot = find_hot_keys(rows, key_hash(keys))
     if hot is None:
         return rows, None
-    if not hot.is_complete:
+    if hot.other_splits > 1:
         return rows.where(F.lit(False)), rows
     marked, is_hot = hot.with_splits(rows), F.col(SPLITS) > 1
     return marked.where(~is_hot).drop(SPLITS), marked.where(is_hot).drop(SPLITS)

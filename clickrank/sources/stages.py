@@ -4,6 +4,7 @@ The schema is saved beside the data once a write has finished. It lets a table w
 read back, keeps the day as text, and tells a finished table from a half-written one.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickrank.errors import InputError
+from clickrank.functions import quoted
 from clickrank.operators.columns import require_schema
 from clickrank.runtime import files
 from clickrank.schema import DAY
@@ -23,7 +25,11 @@ def _read_layout(spark: SparkSession, path: str) -> dict | None:
 
 
 def _write_layout(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+    layout = {
+        "schema": rows.schema.jsonValue(),
+        "partition_by": list(partition_by),
+        "id": uuid.uuid4().hex,
+    }
     files.write_json(rows.sparkSession, f"{path}/{_LAYOUT_FILE}", layout)
 
 
@@ -38,27 +44,33 @@ def stage_exists(spark: SparkSession, path: str) -> bool:
     return _read_layout(spark, path) is not None
 
 
-def find_stages(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths of the finished tables that match a glob ``pattern``."""
-    layouts = files.glob(spark, f"{pattern}/{_LAYOUT_FILE}")
-    return [path.removesuffix(f"/{_LAYOUT_FILE}") for path in layouts]
+def stage_id(spark: SparkSession, path: str) -> str | None:
+    """What tells the finished table at ``path`` from any that lay or will lie there."""
+    return (_read_layout(spark, path) or {}).get("id")
 
 
-def read_stage(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
-    """A stored table with the types it was written in, whole or only for ``days``.
-
-    The files of other days are not even listed.
-    """
+def _require_layout(spark: SparkSession, path: str) -> dict:
     layout = _read_layout(spark, path)
     if layout is None:
         raise InputError(f"There is no finished table at {path}")
-    schema = StructType.fromJson(layout["schema"])
-    folders = [path]
-    if days is not None and layout["partition_by"][:1] == [DAY]:
-        wanted = (f"{path}/{DAY}={day}" for day in set(days))
-        folders = [folder for folder in wanted if files.exists(spark, folder)] or folders
-    table = spark.read.schema(schema).option("basePath", path).parquet(*folders)
-    table = table.selectExpr(*(f"`{name}`" for name in schema.names))
+    return layout
+
+
+def read_partitions(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    """Of a stored table, only what lies in some of its ``folders``. The others are not listed."""
+    schema = StructType.fromJson(_require_layout(spark, path)["schema"])
+    reader = spark.read.schema(schema).option("basePath", path)
+    table = reader.parquet(*(f"{path}/{folder}" for folder in folders))
+    return table.selectExpr(*map(quoted, schema.names))
+
+
+def read_stage(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
+    """A stored table with the types it was written in, whole or only for ``days``."""
+    folders = [""]
+    if days is not None and _require_layout(spark, path)["partition_by"][:1] == [DAY]:
+        wanted = (f"{DAY}={day}" for day in set(days))
+        folders = [folder for folder in wanted if files.exists(spark, f"{path}/{folder}")]
+    table = read_partitions(spark, path, folders)
     return table if days is None else table.where(F.col(DAY).isin(*days))
 
 
@@ -88,3 +100,13 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str] =
     writer.partitionBy(*partition_by).parquet(path)
     if layout is None:
         _write_layout(rows, path, partition_by)
+
+
+def replace_day(rows: DataFrame, path: str, day: str) -> DataFrame:
+    """Make ``rows``, even if there are none, all that the table holds of ``day``; return them."""
+    spark, folder = rows.sparkSession, f"{path}/{DAY}={day}"
+    if files.exists(spark, folder) and rows.isEmpty():
+        write_stage(rows.drop(DAY).limit(0), folder, partition_by=())
+    else:
+        replace_partitions(rows, path)
+    return read_stage(spark, path, [day])

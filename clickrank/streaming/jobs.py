@@ -1,11 +1,11 @@
 """Streams of raw log rows into stored tables.
 
 Every row counts under its own day however late it comes, so there is no watermark. What the jobs
-remember is kept in tables partitioned by day rather than in a state store that could never be
-trimmed: a micro-batch opens only the days it touches, and old days cost nothing.
+remember is kept in layered tables rather than in a state store that could never be trimmed. A
+micro-batch opens only the days it touches; the vocabulary has no days and is scanned once.
 
 Each job takes a ``Schedule`` and returns its running query. Started again with the same
-checkpoint, it goes on where it stopped; a micro-batch that is replayed overwrites its own output.
+checkpoint, it goes on where it stopped; a micro-batch that is replayed changes nothing.
 """
 
 from collections.abc import Callable

@@ -6,13 +6,16 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.operators import skew
+from clickrank.operators import group_features, skew
 from clickrank.operators.category_lookup import look_up_categories
+from clickrank.operators.columns import feature_inputs
 from clickrank.operators.distinct import count_distinct_values, distinct_values
 from clickrank.operators.lookup import Lookup, look_up
 from clickrank.operators.ordering import best_first, number_rows, top_k
-from clickrank.operators.skew import find_hot_keys
+from clickrank.operators.skew import find_hot_keys, key_hash
 from clickrank.runtime import limits
+from clickrank.schema import LABELLED
+from clickrank.sources.tables import read_log
 from tests.support import assert_same_rows, physical_plan, table, tuples
 
 ROWS = 3000
@@ -48,6 +51,12 @@ def test_large_lookup_is_not_broadcast_and_spreads_hot_keys(spark, skewed, large
     assert largest_share(joined, F.spark_partition_id()) < 0.3
 
 
+def test_copies_in_one_input_partition_reach_many_tasks(spark, large_data_plans):
+    copies = spark.range(0, ROWS, numPartitions=1).select((F.col("id") * 0).alias("key"))
+    names = spark.range(ROWS).select(F.col("id").alias("key"), F.lit("x").alias("name"))
+    assert largest_share(look_up(copies, names, ["key"]), F.spark_partition_id()) < 0.3
+
+
 def test_long_text_counts_towards_the_broadcast_limit(spark, skewed, configure):
     configure(limits.BROADCAST_BYTES, 1000)
     short, long = (table(spark, [(0, "x" * n)], "key int, v string") for n in (10, 1000))
@@ -112,22 +121,51 @@ def test_distinct_values_and_counts(skewed, either_plans):
         for name, values in seen[row.key].items():
             values.update({str(row[name])} - {"None"})
 
+    hot = find_hot_keys(rows, key_hash(["key"]))
     assert_same_rows(
-        count_distinct_values(rows, ["key"], {"many": "a", "sparse": "b"}),
+        count_distinct_values(rows, ["key"], {"many": "a", "sparse": "b"}, hot),
         [(key, len(sets["many"]), len(sets["sparse"])) for key, sets in seen.items()],
     )
+    values = distinct_values(rows, ["key"], ["many", "sparse"], hot, F.count("*"))
+    as_text = values.withColumn("many", F.col("many").cast("string"))
     assert_same_rows(
-        distinct_values(rows, ["key"], ["many", "sparse"]),
+        as_text.unpivot("key", ["many", "sparse"], "name", "value").dropna(),
         [(key, name, value) for key in seen for name in seen[key] for value in seen[key][name]],
     )
+    assert_same_rows(values.select("key", "summary").dropna(), rows.groupBy("key").count())
 
 
-def test_hot_keys_beyond_the_list_are_still_exact(spark, large_data_plans, monkeypatch):
+def test_hot_keys_beyond_the_list_are_still_exact_and_split(spark, large_data_plans, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     rows = spark.range(500).withColumn("key", F.col("id") % 5)
-    counts = count_distinct_values(rows, ["key"], {"id": "ids"})
+    hot = find_hot_keys(rows, key_hash(["key"]))
+    counts = count_distinct_values(rows, ["key"], {"id": "ids"}, hot)
     assert "collect_set" not in physical_plan(counts)
     assert_same_rows(look_up(rows, counts, ["key"]), [(n % 5, n, 100) for n in range(500)])
+    assert hot.with_salt(rows).select("key", skew.SALT).distinct().count() == 5 * 3
+
+
+def test_hot_keys_are_found_once_and_a_grouping_scans_twice_at_most(
+    spark, odd_tables, large_data_plans, monkeypatch
+):
+    searches, scans = [], []
+    search, store = skew.find_hot_keys_of_each, group_features.store
+
+    def counted_search(*arguments):
+        searches.append(search(*arguments))
+        return searches[-1]
+
+    def counted_store(stats, purpose):
+        scans.append(physical_plan(stats).count("FileScan"))
+        return store(stats, purpose)
+
+    for module in (skew, group_features):
+        monkeypatch.setattr(module, "find_hot_keys_of_each", counted_search)
+    monkeypatch.setattr(group_features, "store", counted_store)
+    rows = feature_inputs(read_log(spark, odd_tables, LABELLED))
+    lookups = group_features.store_group_stats(rows)
+    assert all(lookup.hot and not lookup.is_small for lookup in lookups)
+    assert len(searches) == 1 and sorted(scans) == [1, 2, 2]
 
 
 def test_salted_rows_survive_the_loss_of_shuffle_output(spark, skewed, large_data_plans):
