@@ -29,11 +29,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def glob(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
-    """Paths that match ``pattern`` in name order, or only the first ``limit`` of them."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, in name order."""
     file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return [matches[index].getPath().toString() for index in range(len(matches))[:limit]]
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

@@ -18,7 +18,7 @@ from clickrank.sources.daily_files import (
     write_daily_files,
 )
 from clickrank.sources.log_folders import read_day_folders, read_delivered_logs
-from clickrank.sources.stages import read_stage, replace_partitions, write_stage
+from clickrank.sources.stages import read_stage, replace_day, replace_partitions, write_stage
 from clickrank.sources.tables import read_log
 from tests.support import (
     arrow_log,
@@ -74,6 +74,25 @@ def test_a_day_with_other_columns_fails(spark, tmp_path):
         read_day_folders(spark, str(tmp_path), LABELLED_LOG_SCHEMA)
 
 
+@pytest.mark.parametrize("column", ["adx_slot_id", "bid_floor", "click", "os"])
+def test_a_column_missing_from_a_later_file_fails_and_names_it(spark, tmp_path, column):
+    log, folder = arrow_log([impression()]), tmp_path / "with space"
+    write_day_folders(log, folder)
+    orc.write_table(log.drop_columns(["dt", column]), folder / "2023-05-10/part-1.snappy.orc")
+    with pytest.raises(InputError, match=f"2023-05-10/part-1.snappy.orc.*{column} is missing"):
+        read_day_folders(spark, str(folder), LABELLED_LOG_SCHEMA)
+
+
+def test_further_numeric_columns_are_read_and_extreme_values_pass(spark, tmp_path):
+    plain = arrow_log([impression(os=1 - 2**63)])
+    widened = arrow_log([impression(dt="2023-05-11")]).append_column("my.score", pa.array([0.5]))
+    for log in (plain, widened.append_column("note", pa.array(["text"]))):
+        write_day_folders(log, tmp_path)
+    rows = read_day_folders(spark, str(tmp_path), LABELLED_LOG_SCHEMA)
+    assert rows.columns == [*LABELLED_LOG_SCHEMA.names, "my.score"]
+    assert_same_rows(rows.select("os", "`my.score`"), [(1 - 2**63, None), (1, 0.5)])
+
+
 def test_templates_are_read_by_column_name_and_pooled(spark, tmp_path):
     contents = {
         "2023-05-14": ',uid,creative_image_md5\n0,1,a\n1,2,a\n2,3, b \n3,4,"x,""y""\nz"\n',
@@ -181,3 +200,10 @@ def test_replacing_a_day_leaves_the_others_untouched(spark, tmp_path):
     assert file_times(tmp_path / f"dt={DAYS[0]}") == before
     with pytest.raises(InputError, match="n is string, expected int"):
         replace_partitions(table(spark, [(DAYS[1], "3")], "dt string, n string"), path)
+
+
+def test_a_day_can_be_replaced_by_no_rows(spark, tmp_path):
+    rows, path = table(spark, zip(DAYS, [1, 2]), "dt string, n int"), str(tmp_path)
+    replace_partitions(rows, path)
+    assert replace_day(rows.limit(0), path, DAYS[0]).isEmpty()
+    assert_same_rows(read_stage(spark, path), [(DAYS[1], 2)])
