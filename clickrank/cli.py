@@ -12,18 +12,21 @@ from clickrank.errors import InputError
 from clickrank.operators.audiences import measure_overlap
 from clickrank.operators.audit import count_bad_rows
 from clickrank.operators.columns import stack_named
+from clickrank.plans.daily import deliver_day
 from clickrank.plans.features import append_feature_day
+from clickrank.plans.reports import compare_with_earlier_files, measure_calibration
 from clickrank.plans.run import STEPS, AudienceRun
 from clickrank.plans.score import score_feature_table
 from clickrank.plans.workspace import Workspace
 from clickrank.runtime.session import start_session
-from clickrank.schema import DAY, LOG_NAME, LOG_NAMES, LOG_SCHEMAS
+from clickrank.schema import DAY, LOG_NAME, LOG_NAMES, SCORE_TABLE_COLUMNS
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources.daily_files import AUDIENCE_FILE_SCHEMA, read_daily_files
-from clickrank.sources.log_folders import LOG_FOLDERS, read_day_folders, read_delivered_logs
+from clickrank.sources.log_folders import read_delivered_log, read_delivered_logs
 from clickrank.sources.stages import write_stage
 
 _SOURCE_HELP = "folder of the delivery, with train_dataset/, test_dataset/ and submit/"
+_RUN_HELP = "output folder of a finished run"
 _WORKSPACE_HELP = "folder for the stored tables, the model, the report and the daily files"
 
 
@@ -48,11 +51,11 @@ def read_settings(arguments: argparse.Namespace) -> Settings:
     return Settings(**given | lists)
 
 
-def _print_daily_report(report: DataFrame) -> list[Row]:
-    days = report.collect()
-    for line in (report.columns, *days):
+def _print_report(report: DataFrame) -> list[Row]:
+    rows = report.collect()
+    for line in (report.columns, *rows):
         print(*line, sep="\t")
-    return days
+    return rows
 
 
 def _audience_run(spark: SparkSession, arguments: argparse.Namespace) -> AudienceRun:
@@ -74,7 +77,7 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Count the bad rows of each day of a delivery, and fail if a day is unusable."""
     logs = read_delivered_logs(spark, arguments.source)
     counts = stack_named({name: count_bad_rows(log) for name, log in logs.items()})
-    days = _print_daily_report(counts.orderBy(LOG_NAME, DAY))
+    days = _print_report(counts.orderBy(LOG_NAME, DAY))
     if unusable := [f"{day[LOG_NAME]} {day[DAY]}" for day in days if not day.usable]:
         raise InputError(f"Malformed user ids or labels in: {', '.join(unusable)}")
 
@@ -82,15 +85,34 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _append_day(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Add or replace one day's features in a stored table."""
     name, day = arguments.log, arguments.day
-    folder = f"{arguments.source}/{LOG_FOLDERS[name]}"
-    log = read_day_folders(spark, folder, LOG_SCHEMAS[name], [day])
+    log = read_delivered_log(spark, arguments.source, name, [day])
     append_feature_day(log, name, day, arguments.output)
 
 
 def _apply_model(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score a stored feature table with a saved model."""
     scores = score_feature_table(spark, arguments.model, arguments.features, arguments.days)
-    write_stage(scores, arguments.output)
+    write_stage(scores.select(*SCORE_TABLE_COLUMNS), arguments.output)
+
+
+def _deliver_day(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write one day's audience file from its log folder and a saved model."""
+    run = _audience_run(spark, arguments)
+    deliver_day(
+        run.templates(), run.source, arguments.day, arguments.model, run.workspace, run.settings
+    )
+
+
+def _calibration(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show predicted against observed click rates on a run's held-out day."""
+    _print_report(measure_calibration(spark, Workspace(arguments.run)).orderBy("band"))
+
+
+def _compare_run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store, per creative and day, how a run's audiences differ from earlier daily files."""
+    workspace = Workspace(arguments.run)
+    compared = compare_with_earlier_files(spark, workspace, arguments.earlier, arguments.days)
+    write_stage(compared, arguments.output)
 
 
 def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -99,7 +121,7 @@ def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
         read_daily_files(spark, folder, arguments.days, AUDIENCE_FILE_SCHEMA)
         for folder in (arguments.first, arguments.second)
     )
-    _print_daily_report(measure_overlap(*audiences).orderBy(DAY))
+    _print_report(measure_overlap(*audiences).orderBy(DAY))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -136,7 +158,16 @@ def build_parser() -> argparse.ArgumentParser:
     apply_model.add_argument("--days", nargs="+", help="score only these days")
 
     compare = add_command("compare", _compare, first="daily files", second="other daily files")
-    compare.add_argument("--days", nargs="+", default=DEFAULTS.scoring_days)
+    compare_run = add_command(
+        "compare-run", _compare_run, run=_RUN_HELP, earlier="daily files", output="report table"
+    )
+    for command in (compare, compare_run):
+        command.add_argument("--days", nargs="+", default=DEFAULTS.scoring_days)
+
+    add_command("calibration", _calibration, run=_RUN_HELP)
+
+    daily = {"day": "yyyy-MM-dd", "model": "saved model", "output": "folder for the daily output"}
+    _add_settings(add_command("deliver-day", _deliver_day, source=_SOURCE_HELP, **daily))
     return parser
 
 

@@ -1,14 +1,10 @@
-"""Gradient-boosted trees from MLlib, with early stopping on the validation AUC.
+"""Gradient-boosted trees from MLlib, and their AUC round by round.
 
-MLlib's own stopping rule watches the loss and gives up at the first round without progress, which
-at a small learning rate is the second. Here the AUC is measured after every round instead.
-
-A matrix is a table whose ``features`` column holds MLlib vectors.
+A matrix is a table whose features column holds MLlib vectors.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -20,32 +16,24 @@ from pyspark.sql import functions as F
 
 from clickrank.model.inputs import FEATURES
 from clickrank.operators.metrics import roc_auc
-from clickrank.runtime import limits
 from clickrank.runtime.scratch import enable_checkpoints, store
-from clickrank.schema import LABEL, PROBABILITY
+from clickrank.schema import LABEL
 from clickrank.settings import Settings
 
-_MARGIN = "_margin"
+MARGIN = "_margin"
+
 _MAX_FLOAT = float(np.finfo(np.float32).max)
 
-# Every task of a fit fills its own histograms, which fewer rows than this do not pay for.
+# The layout of a training matrix. It affects the trees, so it must not follow any cluster setting.
+# Every task fills its own histograms, which few rows do not pay for.
 MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 100_000
+USUAL_TASKS = 8
+COPIES_PER_RUN = 1000
 
 # Rounds whose AUC is measured by one Spark job.
 ROUNDS_PER_PASS = 25
 
-# The first fit of an early-stopped model runs for this many times the patience.
-FIRST_FIT_PATIENCES = 4
-
-
-class CurvePoint(NamedTuple):
-    """The validation AUC after one round, and the earliest best round up to it."""
-
-    round_no: int
-    auc: float
-    best_round: int
-    best_auc: float
-
 
 def to_matrix(encoded: DataFrame) -> DataFrame:
     """Turn the ``features`` array into a vector.
@@ -63,13 +51,18 @@ def to_matrix(encoded: DataFrame) -> DataFrame:
 def to_training_matrix(encoded: DataFrame, row_count: int) -> DataFrame:
     """A matrix in even partitions, since every level of every tree waits for the slowest one.
 
-    MLlib samples its split points by position, so a fixed row order keeps a fit repeatable.
+    MLlib samples its split points by position. A row's partition and place therefore follow from
+    the rows alone, so that a seed gives the same trees on any cluster. Copies travel in runs.
     """
-    spark = encoded.sparkSession
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    needed = math.ceil(row_count / limits.group_rows(spark))
-    spread = encoded.repartition(max(useful, needed))
-    return to_matrix(spread.sortWithinPartitions(F.xxhash64(FEATURES, LABEL)))
+    useful = min(USUAL_TASKS, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    tasks = max(useful, math.ceil(row_count / MAX_ROWS_PER_TASK))
+    copies, first = F.col("count"), F.col("_first")
+    starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_RUN)))
+    runs = encoded.groupBy(FEATURES, LABEL).count().withColumn("_first", starts)
+    ticket = F.xxhash64(FEATURES, LABEL, first)
+    labels = F.array_repeat(LABEL, F.least(copies - first, F.lit(COPIES_PER_RUN)).cast("int"))
+    in_order = runs.repartition(tasks, ticket).sortWithinPartitions(ticket)
+    return to_matrix(in_order).select(FEATURES, F.explode(labels).alias(LABEL))
 
 
 def keep_features(matrix: DataFrame, places: Sequence[int]) -> DataFrame:
@@ -93,77 +86,47 @@ def fit_trees(training: DataFrame, settings: Settings, rounds: int) -> GBTClassi
     return classifier.fit(training)
 
 
-def predict(
-    trees: GBTClassificationModel, matrix: DataFrame, output: str = PROBABILITY
+def with_margin(
+    trees: GBTClassificationModel, matrix: DataFrame, output: str = MARGIN
 ) -> DataFrame:
-    """Replace the vectors of a matrix by their click probability."""
-    only_probability = {
-        trees.probabilityCol: "_classes",
-        trees.rawPredictionCol: "",
+    """Add to a matrix the weighted sum of the trees, which rises with the chance of a click."""
+    only_margins = {
+        trees.rawPredictionCol: output,
+        trees.probabilityCol: "",
         trees.predictionCol: "",
     }
-    scored = trees.transform(matrix, only_probability)
-    return scored.withColumn(output, vector_to_array("_classes")[1]).drop(FEATURES, "_classes")
+    return trees.transform(matrix, only_margins).withColumn(output, vector_to_array(output)[1])
 
 
-def first_rounds(trees: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model as it stood after ``rounds`` rounds. Only the JVM class offers this constructor."""
-    if rounds == trees.getNumTrees:
+def some_rounds(trees: GBTClassificationModel, start: int, stop: int) -> GBTClassificationModel:
+    """The trees of the rounds ``start`` up to ``stop``. Only the JVM class has this constructor."""
+    if (start, stop) == (0, trees.getNumTrees):
         return trees
     whole = trees._to_java()
-    shortened = JavaWrapper._new_java_obj(
+    part = JavaWrapper._new_java_obj(
         whole.getClass().getName(),
         trees.uid,
-        whole.trees()[:rounds],
-        whole.treeWeights()[:rounds],
+        whole.trees()[start:stop],
+        whole.treeWeights()[start:stop],
         trees.numFeatures,
     )
-    return trees._copyValues(GBTClassificationModel(shortened))
-
-
-def auc_by_round(trees: GBTClassificationModel, validation: DataFrame) -> Iterator[float]:
-    """The exact AUC of a labelled matrix after each round, computed as it is asked for."""
-    rounds = list(zip(trees.trees, trees.treeWeights))
-    rows = validation.select(FEATURES, LABEL, F.lit(0.0).alias(_MARGIN))
-    for first in range(0, len(rounds), ROUNDS_PER_PASS):
-        margins = [F.col(_MARGIN)]
-        for place, (tree, weight) in enumerate(rounds[first : first + ROUNDS_PER_PASS]):
-            leaf_value = f"_tree_{place}"
-            rows = tree.setFeaturesCol(FEATURES).setPredictionCol(leaf_value).transform(rows)
-            margins.append(margins[-1] + F.col(leaf_value) * weight)
+    return trees._copyValues(GBTClassificationModel(part))
+
+
+def auc_by_round(
+    trees: GBTClassificationModel, labelled: DataFrame, round_numbers: Sequence[int] | None = None
+) -> Iterator[float]:
+    """The exact AUC of a matrix after each round, or after some, computed as it is asked for."""
+    stops = [number + 1 for number in round_numbers or range(trees.getNumTrees)]
+    spans = list(zip([0, *stops], stops))
+    rows = labelled.select(FEATURES, LABEL, F.lit(0.0).alias(MARGIN))
+    for first in range(0, len(spans), ROUNDS_PER_PASS):
+        margins = [F.col(MARGIN)]
+        for place, span in enumerate(spans[first : first + ROUNDS_PER_PASS]):
+            rows = with_margin(some_rounds(trees, *span), rows, f"_span_{place}")
+            margins.append(margins[-1] + F.col(f"_span_{place}"))
         staged = rows.select(LABEL, F.posexplode(F.array(*margins[1:])).alias("place", "margin"))
         measured = roc_auc(staged, "margin", by=["place"]).select("place", "auc").collect()
         yield from (auc for _, auc in sorted(measured))
-        if first + ROUNDS_PER_PASS < len(rounds):
-            rows = store(rows.select(FEATURES, LABEL, margins[-1].alias(_MARGIN)), "margins")
-
-
-def stopping_curve(aucs: Iterable[float], patience: int) -> list[CurvePoint]:
-    """Follow the AUC round by round, up to the first one ``patience`` rounds past the best."""
-    curve = []
-    best_round, best_auc = 0, float("-inf")
-    for round_no, auc in enumerate(aucs):
-        if auc > best_auc:
-            best_round, best_auc = round_no, auc
-        curve.append(CurvePoint(round_no, auc, best_round, best_auc))
-        if round_no - best_round >= patience:
-            break
-    return curve
-
-
-def fit_with_early_stopping(
-    training: DataFrame, validation: DataFrame, settings: Settings
-) -> tuple[GBTClassificationModel, list[CurvePoint]]:
-    """The trees up to the round with the best validation AUC, and the curve that led there.
-
-    MLlib cannot add trees to a fitted model. So while the curve is still open, the fit is repeated
-    with twice the rounds; all earlier fits together cost less than two of the last.
-    """
-    rounds = min(settings.max_rounds, FIRST_FIT_PATIENCES * settings.patience)
-    while True:
-        trees = fit_trees(training, settings, rounds)
-        curve = stopping_curve(auc_by_round(trees, validation), settings.patience)
-        last = curve[-1]
-        if last.round_no - last.best_round >= settings.patience or rounds == settings.max_rounds:
-            return first_rounds(trees, last.best_round + 1), curve
-        rounds = min(settings.max_rounds, 2 * rounds)
+        if first + ROUNDS_PER_PASS < len(spans):
+            rows = store(rows.select(FEATURES, LABEL, margins[-1].alias(MARGIN)), "margins")

@@ -1,18 +1,24 @@
 """A fitted click model: everything needed to score a feature table."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickrank.model.boosting import fit_trees, predict, to_matrix, to_training_matrix
-from clickrank.model.inputs import InputEncoder, encode_training_rows
+from clickrank.model.boosting import MARGIN, to_matrix, to_training_matrix, with_margin
+from clickrank.model.calibration import Link, fit_link
+from clickrank.model.inputs import FEATURES, InputEncoder, encode_training_rows
 from clickrank.model.labelled_rows import LabelledRows
+from clickrank.model.training import Trainer
+from clickrank.runtime import files
 from clickrank.runtime.parallel import run_together
 from clickrank.runtime.scratch import cached
 from clickrank.schema import PROBABILITY
 from clickrank.settings import Settings
+from clickrank.sources.codes import Codes
 
 
 class Importance(NamedTuple):
@@ -26,26 +32,48 @@ class Importance(NamedTuple):
 
 @dataclass(frozen=True)
 class ClickModel:
-    """Boosted trees with the encoding of their input."""
+    """Boosted trees with the encoding of their input and the link to a probability.
+
+    Attributes:
+        training_aucs: After ``fit``, the AUC on the training rows at each reported round.
+    """
 
     encoder: InputEncoder
     trees: GBTClassificationModel
+    link: Link
+    training_aucs: Mapping[int, float] = field(default_factory=dict)
+
+    @classmethod
+    def calibrated(
+        cls, encoder: InputEncoder, trees: GBTClassificationModel, training: DataFrame
+    ) -> "ClickModel":
+        """Complete trees by the link that their margins on the training matrix call for."""
+        return cls(encoder, trees, fit_link(with_margin(trees, training), MARGIN))
 
     @classmethod
-    def fit(cls, training: LabelledRows, settings: Settings, rounds: int) -> "ClickModel":
-        """Learn the encoding and exactly ``rounds`` trees from rows of a feature table."""
+    def fit(
+        cls, training: LabelledRows, settings: Settings, rounds: int, keep_at: str | None = None
+    ) -> "ClickModel":
+        """Learn the encoding, exactly ``rounds`` trees and the link from feature rows."""
         training.require_both_classes("training")
         categorical = settings.categorical_features
         encoder, encoded = encode_training_rows(training, categorical, settings.seed)
         with cached(to_training_matrix(encoded, training.size)) as matrix:
-            return cls(encoder, fit_trees(matrix, settings, rounds))
+            trees, aucs = Trainer(matrix, settings, keep_at).fit_and_report(rounds)
+            return replace(cls.calibrated(encoder, trees, matrix), training_aucs=aucs)
+
+    def score_matrix(self, matrix: DataFrame, output: str = PROBABILITY) -> DataFrame:
+        """Replace the vectors of a matrix by their click probability."""
+        probability = self.link.probability(F.col(MARGIN))
+        scored = with_margin(self.trees, matrix).withColumn(output, probability)
+        return scored.drop(FEATURES, MARGIN)
 
     def score(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the click probability to rows of a feature table.
 
         The probability is that among the training rows, not corrected for their sampling.
         """
-        return predict(self.trees, to_matrix(self.encoder.encode(rows)), output)
+        return self.score_matrix(to_matrix(self.encoder.encode(rows)), output)
 
     def importances(self) -> list[Importance]:
         """Every feature by its share of the impurity that the trees remove, largest first."""
@@ -57,15 +85,28 @@ class ClickModel:
             for rank, name in enumerate(ordered, start=1)
         ]
 
-    def save(self, path: str) -> None:
-        """Write the trees, feature list, category rates and fill values, replacing earlier ones."""
+    def save(self, path: str, codes: Codes | None = None) -> None:
+        """Write trees, link, feature list, category rates and fill values, replacing earlier ones.
+
+        Pass the ``codes`` of the table that the model was fitted on. Rates are saved by what the
+        codes stand for, so the saved model depends on no vocabulary.
+        """
+        spark = self.encoder.rates.sparkSession
         run_together(
-            self.encoder.rates.sparkSession,
+            spark,
             lambda: self.trees.write().overwrite().save(f"{path}/trees"),
-            lambda: self.encoder.save(path),
+            lambda: self.encoder.by_value(codes).save(path),
         )
+        files.write_json(spark, f"{path}/link.json", self.link._asdict())
+
+    @staticmethod
+    def parts(path: str) -> list[str]:
+        """The files and folders of a model saved at ``path``."""
+        return [f"{path}/{name}" for name in ("trees", "rates", "inputs.json", "link.json")]
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ClickModel":
-        """Read what ``save`` wrote."""
-        return cls(InputEncoder.load(spark, path), GBTClassificationModel.load(f"{path}/trees"))
+    def load(cls, spark: SparkSession, path: str, codes: Codes | None = None) -> "ClickModel":
+        """Read what ``save`` wrote, to score a table with these ``codes``, or else with text."""
+        encoder = InputEncoder.load(spark, path).for_codes(codes)
+        link = Link(**files.read_json(spark, f"{path}/link.json"))
+        return cls(encoder, GBTClassificationModel.load(f"{path}/trees"), link)

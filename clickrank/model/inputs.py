@@ -1,32 +1,39 @@
 """Turning a feature table into complete numbers, which is all that MLlib's trees accept."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.errors import InputError
+from clickrank.functions import quoted, quoted_columns
 from clickrank.functions.numbers import nan_to_null
 from clickrank.model.labelled_rows import LabelledRows
-from clickrank.operators.click_rates import PRIOR, apply_click_rates, learn_click_rates, rate_names
+from clickrank.operators.click_rates import PRIOR, apply_click_rates, learn_click_rates
 from clickrank.operators.columns import feature_names, require_columns
 from clickrank.operators.ordered_encoding import encode_in_order
+from clickrank.operators.vocabulary import CODE
 from clickrank.runtime import files
 from clickrank.runtime.parallel import run_together
 from clickrank.runtime.scratch import store
-from clickrank.schema import BID_ID, LABEL
+from clickrank.schema import BID_ID, COLUMN_NAME, LABEL, VALUE
+from clickrank.sources.codes import Codes
 from clickrank.sources.stages import read_stage, write_stage
 
-FEATURES = "features"
+FEATURES = "_features"
+
+
+def _rate_names(categorical: Sequence[str]) -> dict[str, str]:
+    return {name: f"_rate_{place}" for place, name in enumerate(categorical)}
 
 
 def _find_fill_values(table: DataFrame, categorical: Sequence[str]) -> dict[str, float]:
     """For each numeric feature, a number below all its values, so trees can set missing apart."""
     numeric = [name for name in feature_names(table) if name not in categorical]
-    _, *minima = table.agg(F.count("*"), *map(F.min, numeric)).first()
-    return {name: (lowest or 0) - 1.0 for name, lowest in zip(numeric, minima)}
+    _, *minima = table.agg(F.count("*"), *(F.min(quoted(name)) for name in numeric)).first()
+    return {name: float(lowest or 0) - 1 for name, lowest in zip(numeric, minima)}
 
 
 def _text_columns(rows: DataFrame, names: Sequence[str]) -> tuple[str, ...]:
@@ -40,10 +47,11 @@ class InputEncoder:
 
     Attributes:
         categorical: Features that are replaced by their click rates.
-        textual: Those of them that training saw as text rather than as integers or codes.
+        textual: Those of them whose rates go by text rather than by integers or codes.
         rates: The stored click rates of their values.
         fill_values: The numeric features, each with the number that stands for a missing value.
         prior: The rate of a value that training never showed.
+        bound_codes: Numeric features that are codes, each with the version of its vocabulary.
     """
 
     categorical: tuple[str, ...]
@@ -51,6 +59,7 @@ class InputEncoder:
     rates: DataFrame
     fill_values: Mapping[str, float]
     prior: float = PRIOR
+    bound_codes: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -85,6 +94,38 @@ class InputEncoder:
             },
         )
 
+    def by_value(self, codes: Codes | None) -> "InputEncoder":
+        """This encoder, fitted on rows with ``codes``, for rows that hold the values themselves."""
+        if codes is None:
+            return self
+        coded = [name for name in self.categorical if name in codes.versions]
+        key = F.col(CODE).cast("string").alias(VALUE)
+        meanings = codes.vocabulary.select(COLUMN_NAME, key, CODE, F.col(VALUE).alias("_text"))
+        joined = self.rates.join(meanings, [COLUMN_NAME, VALUE], "left")
+        return replace(
+            self,
+            textual=(*self.textual, *coded),
+            rates=joined.withColumn(VALUE, F.coalesce("_text", VALUE)).drop("_text"),
+            bound_codes={
+                name: codes.versions[name] for name in self.fill_values if name in codes.versions
+            },
+        )
+
+    def for_codes(self, codes: Codes | None) -> "InputEncoder":
+        """The reverse of ``by_value``, for the codes of any table."""
+        if codes is None:
+            return self
+        is_coded = F.col(COLUMN_NAME).isin(*codes.versions)
+        joined = self.rates.drop(CODE).join(codes.vocabulary, [COLUMN_NAME, VALUE], "left")
+        key = F.when(is_coded, F.col(CODE).cast("string")).otherwise(F.col(VALUE))
+        rates = joined.withColumn(VALUE, key).where(F.isnotnull(VALUE)).drop(CODE)
+        return replace(
+            self,
+            textual=tuple(name for name in self.textual if name not in codes.versions),
+            rates=store(rates, "click-rates"),
+            bound_codes=dict(self.bound_codes.items() - codes.versions.items()),
+        )
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, an array with one number per feature. Labels play no role."""
         require_columns(rows, self.features, "The feature table")
@@ -92,13 +133,16 @@ class InputEncoder:
             raise InputError(
                 f"The model and the table differ in which columns hold codes: {sorted(changed)}"
             )
-        with_rates = apply_click_rates(rows, self.rates, rate_names(self.categorical), self.prior)
-        numbers = {name: F.col(name) for name in self.fill_values}
-        return with_rates.select(*rows.columns, self.assemble(numbers))
+        if self.bound_codes:
+            bound = sorted(self.bound_codes)
+            raise InputError(f"The model needs the codes it was fitted on: {bound}")
+        with_rates = apply_click_rates(rows, self.rates, _rate_names(self.categorical), self.prior)
+        numbers = {name: F.col(quoted(name)) for name in self.fill_values}
+        return with_rates.select(*quoted_columns(rows), self.assemble(numbers))
 
     def assemble(self, numbers: Mapping[str, Column]) -> Column:
-        """The ``features`` array, from the numeric features and the ``<column>_rate`` columns."""
-        elements = rate_names(self.categorical) | {
+        """The ``features`` array, from the numeric features and the rates beside them."""
+        elements = _rate_names(self.categorical) | {
             name: F.coalesce(nan_to_null(numbers[name].cast("double")), F.lit(fill_value))
             for name, fill_value in self.fill_values.items()
         }
@@ -113,6 +157,7 @@ class InputEncoder:
             "textual": self.textual,
             "fill_values": dict(self.fill_values),
             "prior": self.prior,
+            "bound_codes": dict(self.bound_codes),
         }
         files.write_json(self.rates.sparkSession, f"{path}/inputs.json", rules)
 
@@ -128,6 +173,7 @@ class InputEncoder:
             read_stage(spark, f"{path}/rates"),
             rules["fill_values"],
             rules["prior"],
+            rules["bound_codes"],
         )
 
 
@@ -144,9 +190,9 @@ def encode_training_rows(
 
     def encode_categories() -> tuple[DataFrame, DataFrame]:
         # The numbers only ride along, so they cross the shuffle packed and at the trees' precision.
-        packed = F.array(*numeric).cast("array<float>").alias("_numbers")
+        packed = F.array(*(F.col(quoted(name)).cast("float") for name in numeric)).alias("_numbers")
         narrow = rows.select(BID_ID, LABEL, *categorical, packed)
-        ordered = encode_in_order(narrow, rate_names(categorical), seed, row_count=training.size)
+        ordered = encode_in_order(narrow, _rate_names(categorical), seed, row_count=training.size)
         return ordered.rows, store(ordered.rates, "click-rates")
 
     (encoded, rates), fill_values = run_together(

@@ -16,12 +16,16 @@ from clickrank.sources.stages import write_stage
 
 @dataclass(frozen=True)
 class LabelledRows:
-    """Rows of a feature table whose labels are all 0 or 1."""
+    """Rows of a feature table whose labels are all 0 or 1.
+
+    Attributes:
+        kept_share: The share of all unclicked rows that is among them.
+    """
 
     rows: DataFrame
     positives: int
     negatives: int
-    is_sample: bool = False
+    kept_share: float = 1.0
 
     @classmethod
     def count(cls, rows: DataFrame) -> "LabelledRows":
@@ -63,13 +67,4 @@ class LabelledRows:
         sample = downsample_negatives(self.rows, negatives, seed, identity, self.negatives)
         path = path or temporary_path(self.rows.sparkSession, "training-sample")
         stored = write_stage(sample, path, partition_by=())
-        return LabelledRows(stored, self.positives, negatives, is_sample=True)
-
-    def union(self, other: "LabelledRows") -> "LabelledRows":
-        """These rows and those of ``other``."""
-        return LabelledRows(
-            self.rows.unionByName(other.rows),
-            self.positives + other.positives,
-            self.negatives + other.negatives,
-            self.is_sample or other.is_sample,
-        )
+        return LabelledRows(stored, self.positives, negatives, negatives / self.negatives)

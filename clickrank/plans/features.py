@@ -12,13 +12,14 @@ from clickrank.operators.group_features import attach_group_stats, store_group_s
 from clickrank.operators.lookup import Lookup, keep_targets
 from clickrank.operators.narrowing import widen_integers
 from clickrank.operators.vocabulary import apply_vocabulary, build_vocabulary
-from clickrank.plans.prepare import trim_log
+from clickrank.plans.prepare import trim_log, trim_logs
 from clickrank.plans.workspace import Workspace
 from clickrank.runtime.parallel import run_together
 from clickrank.runtime.scratch import cleaning_up
-from clickrank.schema import BID_TIME, DAY, LOG_NAMES
+from clickrank.schema import BID_TIME, DAY, LABEL, LABELLED, LOG_NAMES, SCORING
 from clickrank.settings import DEFAULTS, Settings
-from clickrank.sources.stages import read_stage, replace_partitions, write_stage
+from clickrank.sources.codes import link_vocabularies
+from clickrank.sources.stages import read_stage, replace_partitions, stage_exists, write_stage
 
 
 def row_features(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,9 +45,14 @@ def _write_feature_tables(
         spark, write_vocabulary, *(partial(store_group_stats, rows) for rows in inputs.values())
     )
 
+    prepared = [name for name in settings.placement_columns if name not in encoded]
+    vocabularies = {workspace.prepared_vocabulary: prepared, workspace.feature_vocabulary: encoded}
+
     def write(name: str, log_stats: Sequence[Lookup]) -> DataFrame:
         coded = apply_vocabulary(inputs[name], vocabulary, encoded)
-        return write_stage(attach_group_stats(coded, log_stats), workspace.features(name))
+        table = write_stage(attach_group_stats(coded, log_stats), workspace.features(name))
+        link_vocabularies(spark, workspace.features(name), vocabularies)
+        return table
 
     writes = (partial(write, name, log_stats) for name, log_stats in zip(inputs, stats))
     return dict(zip(inputs, run_together(spark, *writes)))
@@ -64,10 +70,17 @@ def features_from_raw(
     logs: Mapping[str, DataFrame], workspace: Workspace, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
     """Write the same feature tables straight from raw logs, if no prepared tables are wanted."""
-    trimmed = {name: trim_log(log, name, settings) for name, log in logs.items()}
-    return _write_feature_tables(
-        trimmed, settings.placement_columns + settings.device_columns, workspace, settings
-    )
+    encoded = settings.placement_columns + settings.device_columns
+    return _write_feature_tables(trim_logs(logs, settings), encoded, workspace, settings)
+
+
+def read_labelled_features(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """The labelled feature table, without further columns that the scoring log does not have."""
+    labelled = read_stage(spark, workspace.features(LABELLED))
+    if not stage_exists(spark, workspace.features(SCORING)):
+        return labelled
+    known = {*read_stage(spark, workspace.features(SCORING)).columns, LABEL}
+    return labelled.drop(*(name for name in labelled.columns if name not in known))
 
 
 def derive_features(

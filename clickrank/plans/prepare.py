@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from clickrank.errors import InputError
 from clickrank.operators.columns import cast_ids, clean_numbers, drop_columns, require_columns
+from clickrank.operators.group_features import DERIVED_FEATURES
 from clickrank.operators.narrowing import ColumnRange, NumericProfile, narrow, profile_numbers
 from clickrank.operators.vocabulary import apply_vocabulary, build_vocabulary, code_ranges
 from clickrank.plans.workspace import Workspace
 from clickrank.runtime.parallel import run_together
 from clickrank.runtime.scratch import cleaning_up
-from clickrank.schema import LABELLED, ROW_IDENTITY
+from clickrank.schema import LABELLED, LOG_NAME, ROW_IDENTITY, SCORING
 from clickrank.settings import DEFAULTS, Settings
 from clickrank.sources.stages import write_stage
 
@@ -21,9 +23,19 @@ def trim_log(log: DataFrame, log_name: str, settings: Settings = DEFAULTS) -> Da
     dropped = settings.unused_columns + (settings.outcome_columns if log_name == LABELLED else ())
     needed = (*ROW_IDENTITY, *dropped, *settings.placement_columns)
     require_columns(log, needed, f"The {log_name} log")
+    if taken := sorted({*log.columns} & {*DERIVED_FEATURES, LOG_NAME}):
+        raise InputError(f"The {log_name} log has columns that the jobs make: {', '.join(taken)}")
     return clean_numbers(cast_ids(drop_columns(log, dropped)))
 
 
+def trim_logs(logs: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """Trim each log. What the scoring log keeps becomes a feature, so the labelled one needs it."""
+    trimmed = {name: trim_log(log, name, settings) for name, log in logs.items()}
+    if {LABELLED, SCORING} <= trimmed.keys():
+        require_columns(trimmed[LABELLED], trimmed[SCORING].columns, f"The {LABELLED} log")
+    return trimmed
+
+
 @cleaning_up()
 def prepare_logs(
     logs: Mapping[str, DataFrame], workspace: Workspace, settings: Settings = DEFAULTS
@@ -33,7 +45,7 @@ def prepare_logs(
     Every integer column is stored in the narrowest type for its range; prices are not rounded.
     A malformed user id fails the job before an earlier prepared table is replaced.
     """
-    trimmed = {name: trim_log(log, name, settings) for name, log in logs.items()}
+    trimmed = trim_logs(logs, settings)
     spark = next(iter(trimmed.values())).sparkSession
     codes, *profiles = run_together(
         spark,

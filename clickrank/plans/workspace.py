@@ -1,5 +1,6 @@
 """Where the jobs of one run keep their output."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,10 @@ class Workspace:
         """The record of whether a step has finished."""
         return f"{self.root}/progress/{step}.json"
 
+    def fits(self, *ingredients: object) -> str:
+        """The finished long fits that were made from exactly these ingredients."""
+        return f"{self.root}/fits/{hashlib.sha256(repr(ingredients).encode()).hexdigest()}"
+
     @property
     def prepared_vocabulary(self) -> str:
         """The codes given while preparing."""
@@ -50,11 +55,26 @@ class Workspace:
         """The click probability of every validation row."""
         return f"{self.root}/validation_scores"
 
+    @property
+    def corrected_scores(self) -> str:
+        """The validation scores with the sampling of unclicked rows undone."""
+        return f"{self.root}/corrected_scores"
+
     @property
     def validation_report(self) -> str:
         """Best round, quality measures and feature importances, as JSON."""
         return f"{self.root}/validation_report.json"
 
+    @property
+    def validation_model(self) -> str:
+        """The early-stopped model, which has not seen the held-out day."""
+        return f"{self.root}/validation_model"
+
+    @property
+    def refit_report(self) -> str:
+        """The size of the final fit and its AUC on its own rows, as JSON."""
+        return f"{self.root}/refit_report.json"
+
     @property
     def model(self) -> str:
         """The final model."""

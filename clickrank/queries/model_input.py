@@ -1,6 +1,7 @@
 """From logs to what a model is fitted on: the split, the sample and the encoded categories."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickrank.model.inputs import FEATURES, InputEncoder
 from clickrank.operators import sampling
@@ -145,7 +146,7 @@ def assemble_model_input(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoder, candidates = run_together(
         spark, fit_encoder, lambda: derive_features(scoring, SCORING, templates=templates)
     )
-    return encoder.encode(candidates).select(*ROW_IDENTITY, FEATURES)
+    return encoder.encode(candidates).select(*ROW_IDENTITY, F.col(FEATURES).alias("features"))
 
 
 _FILLED_NUMBER_SQL = "coalesce(r.{c}, (SELECT min({c}) - 1 FROM training_features), -1)"

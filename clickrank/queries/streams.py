@@ -19,11 +19,11 @@ from clickrank.plans.prepare import trim_log
 from clickrank.queries.audiences import DAILY_TOP_TEN_AUDIENCES_SQL
 from clickrank.queries.features import CREATIVE_STATS_SQL, USER_COUNTS_SQL
 from clickrank.queries.inputs import CLEAN_NAME_SQL, ROW_SETS_SQL
-from clickrank.queries.models import validated_model
+from clickrank.queries.models import run_validation
 from clickrank.runtime.parallel import run_together
 from clickrank.runtime.scratch import new_path, store
 from clickrank.schema import LABELLED, PROBABILITY, SCORE_TABLE_COLUMNS, SCORING
-from clickrank.settings import DEFAULTS
+from clickrank.settings import DEFAULTS, SHORT_RUN, Settings
 from clickrank.sources.tables import log_path, read_log, read_template_table
 from clickrank.streaming import jobs
 from clickrank.streaming.source import read_log_stream
@@ -106,21 +106,21 @@ def stream_top_ten_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_TOP_TEN_AUDIENCES_SQL = DAILY_TOP_TEN_AUDIENCES_SQL
 
 
-def stream_score_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_score_days(
+    spark: SparkSession, sf_dir: str, settings: Settings = SHORT_RUN
+) -> DataFrame:
     """Score the arriving scoring log with a saved model, beside the scores of one batch pass."""
-    model_path = new_path(spark, "model")
-    with validated_model(spark, sf_dir) as model:
-        model.save(model_path)
-
+    workspace, _ = run_validation(spark, sf_dir, settings)
     path, schedule = _new_table(spark, "streamed-scores")
     templates = read_template_table(spark, sf_dir)
-    table = ScoreTable(spark, path, templates, ClickModel.load(spark, model_path))
+    table = ScoreTable(spark, path, templates, ClickModel.load(spark, workspace.validation_model))
 
     def score_in_one_pass() -> DataFrame:
-        scores = table.score(row_features(trim_log(read_log(spark, sf_dir, SCORING), SCORING)))
+        log = trim_log(read_log(spark, sf_dir, SCORING), SCORING, settings)
+        scores = table.score(row_features(log, settings))
         per_row = scores.groupBy(*FINGERPRINT).agg(F.max(PROBABILITY).alias("batch_pro"))
         return store(per_row, "batch-scores")
 
-    stream = jobs.maintain_scores(_stream(spark, sf_dir, SCORING), table, schedule)
+    stream = jobs.maintain_scores(_stream(spark, sf_dir, SCORING), table, schedule, settings)
     batch, _ = run_together(spark, score_in_one_pass, stream.awaitTermination)
     return look_up(table.read(), batch, FINGERPRINT).select(*SCORE_TABLE_COLUMNS, "batch_pro")

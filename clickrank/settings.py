@@ -19,6 +19,7 @@ _LOWEST_VALUES = {
     "max_rounds": 1,
     "patience": 1,
     "extra_rounds": 1,
+    "report_every": 1,
     "audience_size": 1,
 }
 _REQUIRED_LISTS = ("scoring_days", "placement_columns", "device_columns", "categorical_features")
@@ -41,6 +42,7 @@ class Settings:
         max_rounds: Most boosting rounds of the validation fit.
         patience: Rounds without a better validation AUC after which boosting stops.
         extra_rounds: The final fit runs for the best round, counted from 0, plus these.
+        report_every: Rounds between the progress reports of a fit.
         unused_columns: Dropped from both logs while preparing.
         outcome_columns: Dropped from the labelled log while preparing.
         placement_columns: Replaced by codes while preparing.
@@ -61,6 +63,7 @@ class Settings:
     max_rounds: int = 10_000
     patience: int = 200
     extra_rounds: int = 500
+    report_every: int = 100
     unused_columns: tuple[str, ...] = UNUSED_COLUMNS
     outcome_columns: tuple[str, ...] = OUTCOME_COLUMNS
     placement_columns: tuple[str, ...] = PLACEMENT_COLUMNS
@@ -81,5 +84,5 @@ class Settings:
 
 DEFAULTS = Settings()
 
-# The same rows and features with few trees, for trial runs and the ready-made queries.
+# The same rows and features with few trees, for trial runs. Ready-made queries default to it.
 SHORT_RUN = Settings(max_rounds=10, patience=3, extra_rounds=2)

@@ -66,6 +66,11 @@ def medium_tables():
     return support.data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return support.data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     """Made-up tables full of nulls, ties, repeats and awkward text, and with unexpected days."""

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from clickrank.incremental import group_stats as group_stats_module
+from clickrank.incremental import deliveries as deliveries_module
 from clickrank.incremental.audiences import AudienceTable
 from clickrank.incremental.group_stats import GroupStatsTable, merge_action
 from clickrank.incremental.scores import ScoreTable
@@ -14,15 +14,16 @@ from clickrank.model.click_model import ClickModel
 from clickrank.model.labelled_rows import LabelledRows
 from clickrank.operators.audiences import score_by_bid
 from clickrank.operators.columns import feature_inputs
-from clickrank.operators.group_features import CREATIVE_DAY, GroupFeatures, group_stats
+from clickrank.operators.group_features import CREATIVE_DAY, USER_DAY, GroupFeatures, group_stats
 from clickrank.operators.lookup import keep_targets
 from clickrank.plans.features import features_from_raw
 from clickrank.plans.workspace import Workspace
 from clickrank.queries import streams
 from clickrank.queries.categories import SHARED_VOCABULARY_SQL
+from clickrank.runtime import files
 from clickrank.schema import LABELLED, SCORE_TABLE_COLUMNS, SCORING
 from clickrank.settings import Settings
-from clickrank.sources.stages import read_stage
+from clickrank.sources.codes import read_codes
 from clickrank.sources.tables import log_path, read_logs, read_template_table
 from clickrank.streaming import jobs
 from clickrank.streaming.source import read_log_stream
@@ -149,8 +150,9 @@ def test_no_score_of_an_incomplete_day_remains(spark, odd_tables, deliver_in_pie
     workspace, templates = Workspace(str(tmp_path / "run")), read_template_table(spark, odd_tables)
     features = features_from_raw(read_logs(spark, odd_tables), workspace)
     model = ClickModel.fit(LabelledRows.count(features[LABELLED]), Settings(min_leaf_rows=2), 2)
-    vocabulary = read_stage(spark, workspace.feature_vocabulary)
-    table = ScoreTable(spark, str(tmp_path / "table"), templates, model, vocabulary)
+    model.save(workspace.model, read_codes(spark, workspace.features(LABELLED)))
+    saved = ClickModel.load(spark, workspace.model)
+    table = ScoreTable(spark, str(tmp_path / "table"), templates, saved)
     deliver_in_pieces(SCORING, lambda log, when: jobs.maintain_scores(log, table, when))
     at_once = model.score(keep_targets(features[SCORING], templates)).select(*SCORE_TABLE_COLUMNS)
     assert_same_rows(table.read().select(*SCORE_TABLE_COLUMNS), at_once)
@@ -169,19 +171,48 @@ def test_merging_touches_only_the_delivered_days(spark, tmp_path, monkeypatch):
     first, second = (feature_inputs(spark_log(spark, rows)) for rows in (earlier, later))
     table = GroupStatsTable(spark, str(tmp_path), group)
     table.merge(first, 1)
-    untouched = file_times(tmp_path / "current" / "dt=2023-05-09")
+    untouched = file_times(tmp_path / "dt=2023-05-09")
 
-    def lose_storage(*arguments):
+    def lose_storage(*arguments, **options):
         raise ConnectionError("storage is gone")
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(group_stats_module, "replace_partitions", lose_storage)
-        table.merge(second, 2)
+    for failing in ((deliveries_module, "replace_partitions"), (files, "write_json")):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(*failing, lose_storage)
+            table.merge(second, 2)
     table.merge(second, 2)
-    assert file_times(tmp_path / "current" / "dt=2023-05-09") == untouched
+    assert file_times(tmp_path / "dt=2023-05-09") == untouched != {}
     table.merge(first, 1)
 
     merged, at_once = table.read(), group_stats(first.union(second), group)
     assert_same_rows(merged.select(*at_once.columns), at_once)
     actions = merged.where("dt = '2023-05-10'").select("creative_image_md5", merge_action(2))
     assert dict(tuples(actions)) == {"a" * 32: "updated", "kept": "kept", "new": "inserted"}
+
+
+def test_a_late_row_writes_only_its_group_and_files_stay_few(spark, tmp_path):
+    table = GroupStatsTable(spark, str(tmp_path), USER_DAY)
+    deliveries = [[impression(uid=str(user)) for user in range(400)]]
+    deliveries += [[impression(uid=str(number % 5), region_id=number)] for number in range(22)]
+
+    def merge(number):
+        before = file_times(tmp_path)
+        table.merge(feature_inputs(spark_log(spark, deliveries[number])), number)
+        written = (path for path, time in file_times(tmp_path).items() if before.get(path) != time)
+        tables = (pq.ParquetFile(path).read() for path in written if path.suffix == ".parquet")
+        return [user for rows in tables for user in rows["uid"].to_pylist()]
+
+    assert len(merge(0)) == 400 and merge(1) == ["0"]
+    assert all(set(merge(number)) <= set("01234") for number in range(2, len(deliveries)))
+    assert merge(3) == merge(22) == [] and len(list(tmp_path.rglob("*.parquet"))) <= 6
+    at_once = group_stats(feature_inputs(spark_log(spark, sum(deliveries, []))), USER_DAY)
+    assert_same_rows(table.read().select(*at_once.columns), at_once)
+
+
+def test_hot_groups_merge_exactly(spark, odd_tables, large_data_plans, tmp_path):
+    table = GroupStatsTable(spark, str(tmp_path), CREATIVE_DAY)
+    rows = feature_inputs(read_logs(spark, odd_tables)[LABELLED])
+    for delivery in (0, 1):
+        table.merge(rows.where(F.col("bid_id") % 2 == delivery), delivery)
+    stats = table.read().select(*CREATIVE_DAY.keys, *CREATIVE_DAY.names)
+    assert_matches_sql(stats, streams.STREAM_CREATIVE_DAY_STATS_SQL, odd_tables)

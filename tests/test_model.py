@@ -3,14 +3,19 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from clickrank.errors import InputError
 from clickrank.model import boosting
+from clickrank.model import training as training_module
 from clickrank.model.click_model import ClickModel
 from clickrank.model.holdout import encode_holdout, split_rows
 from clickrank.model.labelled_rows import LabelledRows
+from clickrank.model.training import Trainer, next_fit_rounds, stopping_curve
+from clickrank.runtime import limits
 from clickrank.settings import Settings
+from clickrank.sources.codes import Codes
 from tests.support import NAN, assert_same_rows, pairwise_auc, table, tuples
 
 SETTINGS = Settings(
@@ -23,12 +28,11 @@ SETTINGS = Settings(
 )
 
 
-@pytest.fixture(scope="module")
-def features(spark):
+def make_features(spark, size):
     """A made-up feature table. Clicks follow slot and price; tokens are unique and tell nothing."""
     noise = F.pmod(F.xxhash64("id"), F.lit(100)) / 100
     chance = (F.col("id") % 7) / 14 + (F.col("id") % 11) / 22
-    return spark.range(0, 1500, numPartitions=2).select(
+    return spark.range(0, size, numPartitions=2).select(
         F.col("id").alias("bid_id"),
         F.when(F.col("id") < 1200, "2023-05-12").otherwise("2023-05-13").alias("dt"),
         F.col("id").alias("uid"),
@@ -41,6 +45,11 @@ def features(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def features(spark):
+    return make_features(spark, 1500)
+
+
 @pytest.fixture(scope="module")
 def split(spark, features):
     return split_rows(features, table(spark, [("a",)], "creative_image_md5 string"), SETTINGS)
@@ -67,21 +76,21 @@ def model(holdout):
     ],
 )
 def test_curve_ends_when_patience_runs_out(aucs, patience, rounds, best_round):
-    curve = boosting.stopping_curve(aucs, patience)
+    curve = stopping_curve(aucs, patience)
     assert [point.round_no for point in curve] == list(range(rounds))
     assert (curve[-1].best_round, curve[-1].best_auc) == (best_round, aucs[best_round])
 
 
 def test_auc_of_each_round_is_that_of_the_shortened_model(holdout, model, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_PER_PASS", 2)
-    shortened = (replace(model, trees=boosting.first_rounds(model.trees, n)) for n in range(1, 6))
+    shortened = (replace(model, trees=boosting.some_rounds(model.trees, 0, n)) for n in range(1, 6))
     expected = [pairwise_auc(tuples(holdout.scores(m).select("pro", "click"))) for m in shortened]
     assert list(boosting.auc_by_round(model.trees, holdout.validation)) == pytest.approx(expected)
     assert expected[-1] > 0.7
 
 
 def test_fit_is_extended_while_the_curve_still_rises(holdout, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_FIT_PATIENCES", 1)
+    monkeypatch.setattr(training_module, "FIRST_FIT_PATIENCES", 1)
     best, curve = holdout.fit_best(SETTINGS)
     last = curve[-1]
     assert len(curve) > SETTINGS.patience
@@ -89,6 +98,60 @@ def test_fit_is_extended_while_the_curve_still_rises(holdout, monkeypatch):
     assert best.trees.getNumTrees == last.best_round + 1
 
 
+@pytest.mark.parametrize(
+    ("half_life", "max_rounds", "expected"),
+    [(50, 10_000, 2400), (250, 10_000, 10_000), (250, 20_000, 3417), (5000, 10_000, 10_000)],
+)
+def test_the_next_fit_is_sized_by_the_slope_of_the_curve(half_life, max_rounds, expected):
+    curve = stopping_curve((0.8 - 0.1 * 0.5 ** (n / half_life) for n in range(800)), patience=200)
+    rounds = next_fit_rounds(curve, Settings(max_rounds=max_rounds))
+    assert rounds == pytest.approx(expected, rel=0.02)
+
+
+def test_long_fits_report_early_and_are_kept_for_a_restart(holdout, tmp_path, caplog, monkeypatch):
+    trainer = Trainer(holdout.training, replace(SETTINGS, report_every=1), str(tmp_path))
+    with caplog.at_level("INFO", "clickrank"):
+        _, aucs = trainer.fit_and_report(9)
+    steps = [message.split(":")[0] for message in caplog.messages]
+    assert steps[:5] == ["Fitting 2 rounds", "Round 0", "Round 1", "Fitting 9 rounds", "Round 2"]
+    assert list(aucs) == list(range(9)) and aucs[8] > aucs[0]
+    monkeypatch.delattr(training_module, "fit_trees")
+    assert trainer.fit_and_report(9)[1] == aucs
+
+
+def test_scores_are_probabilities_in_the_order_of_the_margins(split, holdout):
+    training, _ = split
+    slow = holdout.fit(replace(SETTINGS, learning_rate=0.01, depth=3), rounds=3)
+    scored = slow.score_matrix(boosting.with_margin(slow.trees, holdout.training, "margin"))
+    rows = sorted(tuples(scored.select("margin", "pro", "click")))
+    assert [row[1] for row in rows] == sorted(row[1] for row in rows)
+    assert len({row[0] for row in rows}) == len({row[1] for row in rows})
+    assert sum(row[1] for row in rows) == pytest.approx(training.positives, rel=0.01)
+
+
+def test_a_seed_fixes_the_model_on_any_cluster(spark, features, configure, monkeypatch):
+    fine_price = F.col("price") + F.pmod(F.xxhash64("token"), F.lit(1000)) / 1000
+    rows = make_features(spark, 24_000).withColumn("price", fine_price)
+    copies = rows.where("bid_id = 1").withColumn("uid", F.explode(F.array_repeat("uid", 2500)))
+    training = LabelledRows.count(rows.union(copies))
+    expected = tuples(ClickModel.fit(training, SETTINGS, rounds=3).score(features))
+    configure(limits.GROUP_ROWS, 1000)
+    configure("spark.sql.shuffle.partitions", 5)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    again = ClickModel.fit(replace(training, rows=training.rows.repartition(7)), SETTINGS, rounds=3)
+    assert_same_rows(again.score(features), expected)
+
+
+def test_codes_that_serve_as_numbers_must_stay_the_same(spark, features, model, tmp_path):
+    vocabulary = table(spark, [], "column_name string, value string, code long")
+    model.save(str(tmp_path), Codes(vocabulary, {"price": "first"}))
+    same = ClickModel.load(spark, str(tmp_path), Codes(vocabulary, {"price": "first"}))
+    assert_same_rows(same.score(features), model.score(features))
+    other = ClickModel.load(spark, str(tmp_path), Codes(vocabulary, {"price": "second"}))
+    with pytest.raises(InputError, match="codes it was fitted on.*price"):
+        other.score(features)
+
+
 def test_importances_show_no_leak_through_unique_values(model):
     shares = {entry.feature: entry.importance for entry in model.importances()}
     assert sum(shares.values()) == pytest.approx(100)
@@ -104,7 +167,7 @@ def test_a_fit_is_repeatable_and_blind_to_validation_labels(features, split, mod
 
 def test_a_shortened_model_survives_saving(spark, features, model, tmp_path):
     model.save(str(tmp_path))
-    shortened = replace(model, trees=boosting.first_rounds(model.trees, 3))
+    shortened = replace(model, trees=boosting.some_rounds(model.trees, 0, 3))
     shortened.save(str(tmp_path))
     loaded = ClickModel.load(spark, str(tmp_path))
     assert sorted(tuples(loaded.score(features))) == sorted(tuples(shortened.score(features)))

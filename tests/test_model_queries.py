@@ -1,16 +1,29 @@
 """The queries that fit models, measured on the held-out day of the supplied tables."""
 
+import statistics
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
 from clickrank.errors import InputError
+from clickrank.plans.run import select_audiences
 from clickrank.queries import models, streams
 from clickrank.queries.inputs import ROW_SETS_SQL
 from clickrank.schema import CATEGORICAL_FEATURES
-from tests.support import assert_same_rows, impression, pairwise_auc, run_sql, write_tables
+from clickrank.settings import SHORT_RUN
+from clickrank.sources.stages import read_stage
+from tests.support import (
+    assert_same_rows,
+    impression,
+    pairwise_auc,
+    run_sql,
+    write_delivery,
+    write_tables,
+)
 
 GOOD_AUC = 0.65
+FIVE_ROUNDS = replace(SHORT_RUN, max_rounds=5)
 IDENTITY = "bid_id, creative_image_md5, uid::BIGINT"
 
 
@@ -66,6 +79,60 @@ def test_feature_importance(spark, medium_tables):
     assert "bid_floor" in [row.feature for row in rows[:5]]
 
 
+def test_importances_are_those_of_the_validated_model_when_rows_are_sampled(spark, small_tables):
+    sampled = replace(SHORT_RUN, negatives=600, max_rounds=2, min_leaf_rows=10)
+    _, validation = models.run_validation(spark, small_tables, sampled)
+    rows = models.feature_importance(spark, small_tables, sampled).collect()
+    assert validation.report["kept_share"] < 0.5
+    assert {row.feature: row.importance for row in rows} == validation.report["importances"]
+
+
+def test_corrected_scores_match_click_rates_despite_sampling(spark, medium_tables):
+    bands = models.score_calibration(spark, medium_tables, replace(FIVE_ROUNDS, negatives=5000))
+    rows = sorted(bands.collect())
+    [(size, clicks)] = select("SELECT count(*), sum(click) FROM validation", medium_tables)
+    band_sizes = Counter(1 + 10 * place // size for place in range(size))
+    assert {row.band: row.row_count for row in rows} == band_sizes
+    assert all(low.max_pro <= high.min_pro for low, high in zip(rows, rows[1:]))
+    assert sum(row.mean_pro * row.row_count for row in rows) > 1.8 * clicks
+    assert sum(row.mean_corrected * row.row_count for row in rows) == pytest.approx(clicks, rel=0.2)
+    error = sum(abs(row.mean_corrected - row.click_rate) * row.row_count for row in rows) / size
+    assert rows[0].calibration_error == pytest.approx(error) and error < 0.04
+
+
+def test_both_fits_report_their_progress(spark, medium_tables):
+    rows = models.training_progress(spark, medium_tables).collect()
+    validation, refit = ([row for row in rows if row.fit == fit] for fit in ("validation", "refit"))
+    for fit in (validation, refit):
+        assert [row.round_no for row in fit[:-1]] == list(range(0, fit[-1].round_no, 2))
+        assert len(fit) >= 3 and fit[-1].auc > GOOD_AUC
+    assert refit[-1].round_no == rows[0].best_round + rows[0].extra_rounds - 1
+    assert refit[0].eval_rows == validation[0].train_rows + validation[0].eval_rows
+    assert refit[-1].auc > refit[0].auc and max(row.auc for row in validation) <= rows[0].best_auc
+
+
+def with_slot_shares(scores, tables):
+    """The scores and the labelled click shares of their slots, where those are known."""
+    slots = "SELECT adx_slot_id, avg(click) AS share FROM labelled GROUP BY ALL"
+    sql = f"SELECT bid_id, share FROM candidates JOIN ({slots}) USING (adx_slot_id)"
+    shares = dict(select(sql, tables))
+    return zip(*((row.pro, shares[row.bid_id]) for row in scores.collect() if row.bid_id in shares))
+
+
+def test_a_whole_run_favours_the_slots_that_get_clicks(spark, large_tables, tmp_path):
+    source = write_delivery(large_tables, tmp_path)
+    audiences = select_audiences(spark, source, f"{tmp_path}/run", FIVE_ROUNDS)
+    scores, shares = with_slot_shares(read_stage(spark, f"{tmp_path}/run/scores"), large_tables)
+    _, chosen_shares = with_slot_shares(audiences, large_tables)
+    assert statistics.correlation(scores, shares) >= 0.3
+    assert statistics.mean(chosen_shares) >= 1.2 * statistics.mean(shares)
+
+
+def test_streamed_scores_favour_the_slots_that_get_clicks(spark, large_tables):
+    scores = streams.stream_score_days(spark, large_tables, FIVE_ROUNDS)
+    assert statistics.correlation(*with_slot_shares(scores, large_tables)) >= 0.3
+
+
 def test_saved_model_scores_the_whole_day_alike(spark, medium_tables):
     rows = models.score_with_saved_model(spark, medium_tables).collect()
     sql = f"SELECT {IDENTITY}, click FROM labelled WHERE dt = '2023-05-13'"
@@ -82,7 +149,7 @@ def test_streamed_scores_equal_batch_scores(spark, odd_tables):
 
 
 def test_rolling_validation_trains_on_earlier_days_only(spark, medium_tables):
-    rows = models.rolling_day_validation(spark, medium_tables).collect()
+    rows = models.rolling_day_validation(spark, medium_tables, FIVE_ROUNDS).collect()
     assert tuple(row.dt for row in rows) == models.ROLLING_DAYS
     for row in rows:
         before = f"SELECT count(*), sum(click) FROM labelled WHERE dt < '{row.dt}'"
@@ -93,13 +160,17 @@ def test_rolling_validation_trains_on_earlier_days_only(spark, medium_tables):
 
 
 def test_ablation(spark, medium_tables):
-    rows = models.feature_group_ablation(spark, medium_tables).collect()
+    rows = models.feature_group_ablation(spark, medium_tables, FIVE_ROUNDS).collect()
     assert [row.feature_count for row in rows] == [52, 30, 46, 46, 50, 16]
     assert all(row.auc > GOOD_AUC and row.auc_change == row.auc - rows[0].auc for row in rows)
 
 
-def test_tuning_chooses_the_best_setting(spark, medium_tables):
-    rows = models.tune_tree_settings(spark, medium_tables).collect()
+def test_tuning_chooses_the_best_setting(spark, medium_tables, caplog):
+    with caplog.at_level("INFO", "clickrank"):
+        rows = models.tune_tree_settings(spark, medium_tables, FIVE_ROUNDS).collect()
+    causes = [message.split(" ended")[0] for message in caplog.messages if " ended " in message]
+    assert len(causes) == 6 and set(causes) <= {"Patience", "The round limit"}
+    assert max(row.best_round for row in rows) < FIVE_ROUNDS.max_rounds
     assert [row[:2] for row in rows] == [(d, rate) for d in (4, 6, 8) for rate in (0.01, 0.1)]
     (chosen,) = (row for row in rows if row.chosen)
     assert chosen == max(rows, key=lambda row: row.auc) and chosen.auc > GOOD_AUC

@@ -9,6 +9,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from clickrank import cli
 from clickrank.errors import InputError
@@ -18,12 +19,15 @@ from clickrank.plans import features as feature_job
 from clickrank.plans import run as run_module
 from clickrank.plans.prepare import prepare_logs
 from clickrank.plans.run import STEP_SETTINGS, STEPS, AudienceRun
+from clickrank.plans.score import score_feature_table
+from clickrank.plans.validate import validate_model
 from clickrank.plans.workspace import Workspace
 from clickrank.queries.features import BUILD_FEATURES_SQL
 from clickrank.queries.inputs import ROW_SETS_SQL
-from clickrank.schema import CREATIVE, LABELLED, LOG_NAMES, SCORING
+from clickrank.schema import CREATIVE, LABELLED, LOG_NAMES, SCORE_TABLE_COLUMNS, SCORING
 from clickrank.settings import Settings
 from clickrank.sources.stages import read_stage
+from clickrank.sources.tables import read_logs, read_template_table
 from tests.support import (
     arrow_log,
     assert_same_rows,
@@ -139,6 +143,20 @@ def test_resuming_repeats_the_steps_whose_settings_or_input_changed(copied, monk
     assert changed.run(resume=True) == ["prepare"]
 
 
+@pytest.mark.parametrize(
+    ("lost", "kept_steps"),
+    [
+        ("validation_report.json", 2),
+        ("model/link.json", 3),
+        ("audience_files/submission_2023-05-15.csv", 4),
+    ],
+)
+def test_resuming_notices_a_lost_report_model_or_file(copied, monkeypatch, lost, kept_steps):
+    monkeypatch.setattr(AudienceRun, "run_step", lambda run, step: None)
+    Path(copied.workspace.root, lost).unlink()
+    assert copied.run(resume=True, until=STEPS[kept_steps]) == list(STEPS[:kept_steps])
+
+
 def test_resuming_notices_new_log_files(spark, tmp_path):
     source = write_delivery(write_tables(tmp_path, [impression()], [impression()], {}), tmp_path)
     run = AudienceRun(spark, source, Workspace(str(tmp_path / "run")))
@@ -176,6 +194,55 @@ def test_the_saved_model_reproduces_the_scores(spark, finished, tmp_path):
     assert read_stage(spark, workspace.scores, [day]).exceptAll(again).isEmpty()
 
 
+def test_a_table_with_other_codes_is_remapped_or_refused(spark, finished, small_tables, tmp_path):
+    day, other = SETTINGS.scoring_days[0], Workspace(str(tmp_path))
+    logs, model = read_logs(spark, small_tables), finished.workspace.model
+    feature_job.features_from_raw({SCORING: logs[SCORING].where(F.col("dt") == day)}, other)
+
+    def scores(workspace):
+        scored = score_feature_table(spark, model, workspace.features(SCORING), [day])
+        return scored.select(*SCORE_TABLE_COLUMNS)
+
+    assert_same_rows(scores(other), scores(finished.workspace))
+    feature_job.features_from_raw({LABELLED: logs[LABELLED]}, other)
+    with pytest.raises(InputError, match="is not the vocabulary that"):
+        scores(other)
+
+
+def test_a_day_is_delivered_from_the_model_of_a_run(finished, tmp_path):
+    def deliver(day):
+        paths = ["--source", finished.source, "--model", finished.workspace.model]
+        assert cli.main(["deliver-day", "--day", day, *paths, "--output", str(tmp_path)]) == 0
+        return {path: time for path, time in file_times(tmp_path).items() if first in str(path)}
+
+    first, second, _ = SETTINGS.scoring_days
+    model_files = file_times(finished.workspace.model)
+    assert deliver(first) == deliver(second) and file_times(finished.workspace.model) == model_files
+    for name in (f"audience_files/submission_{day}.csv" for day in (first, second)):
+        assert (tmp_path / name).read_text() == Path(finished.workspace.root, name).read_text()
+
+
+def test_reports_on_a_stored_run(spark, copied, tmp_path, capsys):
+    run, report = ["--run", copied.workspace.root], str(tmp_path / "report")
+    assert cli.main(["calibration", *run]) == 0 and len(capsys.readouterr().out.splitlines()) == 11
+    earlier = ["--earlier", copied.workspace.audience_files]
+    assert cli.main(["compare-run", *run, *earlier, "--output", report]) == 0
+    agreement = read_stage(spark, report).select("unavailable_users", "overlap", "day_overlap")
+    assert_same_rows(agreement.distinct(), [(0, 1.0, 1.0)])
+
+
+def test_further_columns_of_any_name_become_features(spark, small_tables, tmp_path):
+    further = {"my.bid `x`": F.col("bid"), "features": F.col("carrier").cast("decimal(9, 2)")}
+    logs = {name: log.withColumns(further) for name, log in read_logs(spark, small_tables).items()}
+    workspace = Workspace(str(tmp_path))
+    with pytest.raises(InputError, match="labelled log lacks the columns: features"):
+        prepare_logs({**logs, LABELLED: logs[LABELLED].drop("features")}, workspace)
+    prepare_logs({**logs, LABELLED: logs[LABELLED].withColumn("a.leak", F.col("click"))}, workspace)
+    assert "a.leak" in feature_job.features_from_prepared(spark, workspace)[LABELLED].columns
+    report = validate_model(read_template_table(spark, small_tables), workspace, SETTINGS).report
+    assert len(report["importances"]) == 54 and further.keys() <= report["importances"].keys()
+
+
 def test_days_are_appended_and_replaced_one_at_a_time(spark, finished, tmp_path):
     def append(day):
         paths = ["--source", finished.source, "--output", str(tmp_path)]
@@ -191,6 +258,10 @@ def test_days_are_appended_and_replaced_one_at_a_time(spark, finished, tmp_path)
     at_once = read_stage(spark, finished.workspace.features(SCORING), [first, second])
     assert_same_rows(read_stage(spark, str(tmp_path)).drop(*coded), at_once.drop(*coded))
 
+    scored = score_feature_table(spark, finished.workspace.model, str(tmp_path))
+    expected = read_stage(spark, finished.workspace.scores, [first, second])
+    assert expected.exceptAll(scored.select(*SCORE_TABLE_COLUMNS)).isEmpty()
+
 
 def test_bad_input_fails_before_prepared_tables_are_replaced(spark, copied):
     before = file_times(copied.workspace.root)
