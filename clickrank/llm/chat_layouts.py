@@ -37,7 +37,8 @@ def _text_at(value: Column, path: str) -> Column:
 
 def turn(role: Column, text: Column) -> Column:
     """A canonical turn. A null role or text is empty."""
-    return F.struct(F.ifnull(role, F.lit("")).alias("role"), F.ifnull(text, F.lit("")).alias("text"))
+    role, text = (F.ifnull(part, F.lit("")) for part in (role, text))
+    return F.struct(role.alias("role"), text.alias("text"))
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def _paths_below(value: Column, path: Column, depth: int) -> Column:
 
     fields = F.map_entries(_get(value, "", "map<string, variant>"))
     children = F.coalesce(
-        F.transform(fields, lambda entry: child(F.concat(F.lit("."), entry["key"]), entry["value"])),
+        F.transform(fields, lambda one: child(F.concat(F.lit("."), one["key"]), one["value"])),
         F.transform(_get(value, "", "array<variant>"), lambda element: child(F.lit("[]"), element)),
         F.array(),
     )

@@ -98,9 +98,10 @@ class ChatTemplate:
             role = _unescape(F.substr(line, F.lit(first), cut - first), self._role_controls)
             return turn(role, _unescape(F.substr(line, cut + len(ROLE_END)), self._text_controls))
 
-        return F.transform(F.array_remove(F.split(formatted, rf"\Q{self.closing}\E\n"), ""), restore)
+        lines = F.array_remove(F.split(formatted, rf"\Q{self.closing}\E\n"), "")
+        return F.transform(lines, restore)
 
     def learned_text(self, formatted: Column, spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
-        texts = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
+        texts = F.transform(spans, lambda at: F.substr(formatted, at["start"] + 1, at["length"]))
         return _unescape(F.array_join(texts, ""), self._text_controls)

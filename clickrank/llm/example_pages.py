@@ -65,11 +65,12 @@ class _PageWriter:
         return self._wrap("article", "post", title + body)
 
     def _comments(self) -> str:
+        wrap, text = self._wrap, self._text
         comments = (
-            self._wrap("div", "comment", f'<a href="/">{self._text(1, 2)}</a><p>{self._text(3, 55)}')
+            wrap("div", "comment", f'<a href="/">{text(1, 2)}</a><p>{text(3, 55)}')
             for _ in range(self._chance.randint(1, 5))
         )
-        return self._wrap("div", "comments", f"<h3>{self._text(1, 2)}</h3>{''.join(comments)}")
+        return wrap("div", "comments", f"<h3>{text(1, 2)}</h3>{''.join(comments)}")
 
     def page(self) -> str:
         """The HTML of the page."""

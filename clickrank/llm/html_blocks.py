@@ -103,7 +103,8 @@ class _PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in TEXT_TAGS or tag in CONTAINER_TAGS
-        if is_block and tag != "br" and self._open_tags["p"] and self.current.tag not in HIDDEN_TAGS:
+        ends_paragraph = is_block and tag != "br" and self.current.tag not in HIDDEN_TAGS
+        if ends_paragraph and self._open_tags["p"]:
             self._close("p")
         if tag in SELF_ENDING_TAGS and tag == self.current.tag:
             self._close(tag)
@@ -143,7 +144,7 @@ class _PageReader(HTMLParser):
 
     def read(self, html: str) -> None:
         """Take in a whole page. A tag or comment that the page never finishes is not text."""
-        self.feed(_ENDLESS_REFERENCE.sub("�", html))
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         self._close("")
@@ -162,7 +163,8 @@ def split_blocks(html: str) -> list[tuple]:
     for element in inner:
         # A name like "with-sidebar" on an element around the title and most text marks nothing.
         is_wrapper = element.holds_title and 2 * element.plain_words > root.plain_words
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+        element.is_furniture &= not is_wrapper
+        element.is_furniture |= element.parent.is_furniture
 
     sizes = Counter({root: 0})
     for _, words, link_density, element in page.blocks:

@@ -60,7 +60,7 @@ def _features(blocks: Column, block: Column, place: Column) -> dict[str, Column]
     features = {name: block[name] for name in (*SHALLOW_FEATURES, *MARKUP_FEATURES)}
     for side, step in NEIGHBOURS.items():
         neighbour = F.get(blocks, place + step)
-        features |= {f"{side}_{name}": F.ifnull(neighbour[name], F.lit(0)) for name in SHALLOW_FEATURES}
+        features |= {f"{side}_{name}": F.zeroifnull(neighbour[name]) for name in SHALLOW_FEATURES}
     return {name: features[name].cast("double") for name in FEATURES}
 
 
@@ -79,7 +79,7 @@ def _decide(tree: BlockTree, features: Mapping[str, Column]) -> Column:
 
 
 def fit_block_tree(labelled: DataFrame, depth: int = 7, min_leaf_blocks: int = 8) -> BlockTree:
-    """Learn from a small table of pages: their ``html``, and ``main_text`` with a block per line."""
+    """Learn from a small table of pages: ``html``, and its ``main_text`` with a block per line."""
 
     def examples(blocks: Column) -> Column:
         def example(block: Column, place: Column) -> Column:
@@ -95,8 +95,8 @@ def fit_block_tree(labelled: DataFrame, depth: int = 7, min_leaf_blocks: int = 8
     with cached(rows.select(array_to_vector("numbers").alias("features"), "label")) as training:
         if training.isEmpty():
             raise InputError("The labelled pages hold no text to learn from")
-        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf_blocks, seed=0)
-        return _to_tree(learner.fit(training)._to_java().rootNode())
+        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf_blocks)
+        return _to_tree(learner.setSeed(0).fit(training)._to_java().rootNode())
 
 
 def extract_main_text(pages: DataFrame, tree: BlockTree, html: str = "html") -> DataFrame:

@@ -125,7 +125,8 @@ def _to_cells(vectors: DataFrame, hashing: HashTables, cells: int, is_query: boo
                 order = np.argsort(places)
                 runs = run_offsets(places[order])
                 owners, own_cells = np.divmod(places[order][runs[:-1]], cells)
-                copies = batch.take(owners).append_column("cell", pa.array(table * cells + own_cells))
+                numbers = pa.array(table * cells + own_cells)
+                copies = batch.take(owners).append_column("cell", numbers)
                 yield copies.append_column("buckets", to_lists(keys.ravel()[order], runs))
 
     columns = f"{vectors.schema.toDDL()}, cell long, buckets array<long>"
@@ -192,7 +193,7 @@ class VectorIndex:
         tiles = tiled.drop("height", "width").groupBy("cell", "tile")
         found = tiles.applyInArrow(rerank, f"{QUERY_ID} long, {VEC_ID} long, score double")
 
-        # A neighbour that several tables find has one dense rank, which Spark cuts before shuffling.
+        # A neighbour that several tables find has one dense rank. Spark cuts before it shuffles.
         rank = F.dense_rank().over(Window.partitionBy(QUERY_ID).orderBy(F.desc("score"), VEC_ID))
         ranked = found.select(QUERY_ID, rank.alias("rank"), VEC_ID, "score")
         return ranked.where(F.col("rank") <= k).distinct()
@@ -207,7 +208,9 @@ class VectorIndex:
         pairs = self.vectors.join(F.broadcast(asked), VEC_ID).select("query", VECTOR).toArrow()
         if not len(pairs):
             return HashTables(self.dimensions)
-        widest = HashTables(self.dimensions, search.max_tables, probes=search.probes, seed=search.seed)
+        widest = HashTables(
+            self.dimensions, search.max_tables, probes=search.probes, seed=search.seed
+        )
         queries, neighbours = (_Vectors(side, self.dimensions).units for side in pairs.columns)
         return widest.tuned(queries, neighbours, search.recall)
 

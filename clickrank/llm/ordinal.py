@@ -35,7 +35,7 @@ def fit_cumulative_link(
 
     Row ``i`` occurs ``counts[i]`` times and has the features ``features[offsets[i]:offsets[i+1]]``.
     ``ranks`` numbers the grades from 0 without gaps. Weights cannot be negative and cost their
-    ``penalties``, so most stay 0, and no amount of harmless text outweighs an insult. The problem is
+    ``penalties``, so most stay 0, and harmless words never outweigh an insult. The problem is
     convex; it is solved by projected Adam steps on the first threshold and the gaps after it.
     """
     n_features, n_thresholds = len(penalties), int(ranks.max(initial=0))

@@ -2,8 +2,8 @@
 
 The rules tighten together over a ladder of levels that is fixed before any label is seen. Each
 stratum's labelled documents then test every level, in the manner of Learn then Test (Angelopoulos
-et al., 2021): a level is certified if an exact binomial test rules out that it rejects more than the
-allowed share of good documents. The error probability is divided among the strata (Bonferroni).
+et al., 2021): a level is certified if an exact binomial test rules out that it rejects more than
+the allowed share of good documents. The error probability is divided among the strata (Bonferroni).
 Levels need no further division: they are nested, so their tests form a fixed sequence.
 
 Everything runs on Spark's own functions. Texts are read once and never shuffled.
@@ -126,7 +126,8 @@ def calibrate_rules(
     is_certified = F.col("p_value") * tested <= 1 - confidence
     allowed = outcomes.withColumn("p_value", p_value).where(is_certified | (F.col("level") == 0))
     errors, stratum = F.col("false_rejections") + F.col("missed"), Window.partitionBy(STRATUM)
-    best = allowed.withColumn("fewest", F.min(errors).over(stratum)).where(errors == F.col("fewest"))
+    compared = allowed.withColumn("fewest", F.min(errors).over(stratum))
+    best = compared.where(errors == F.col("fewest"))
     tied = F.sort_array(F.collect_list(F.struct(*allowed.drop(STRATUM).columns)))
     middle = F.get(tied, F.floor((F.size(tied) - 1) / 2).cast("int"))
     chosen = best.groupBy(STRATUM).agg(middle.alias("chosen")).select(STRATUM, "chosen.*")

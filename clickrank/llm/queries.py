@@ -97,7 +97,8 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids.value_lengths().cast(pa.int64()), *digests], names)
 
     names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-    digest = batch_function(spark, decode_and_digest, "{} long, {} string, {} string".format(*names))
+    fields = "{} long, {} string, {} string".format(*names)
+    digest = batch_function(spark, decode_and_digest, fields)
     result = digest(encoding_of(spark, codec)).alias("result")
     return read_table(spark, sf_dir, "documents").select(DOC_ID, result).select(DOC_ID, "result.*")
 
@@ -119,7 +120,7 @@ def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     in_order = F.sort_array(F.collect_list(F.struct("part", "turns", "learned"))).alias("parts")
     whole = parts.groupBy("conv_id").agg(in_order, F.sum("chars").alias("formatted_chars"))
     turns, learned = F.flatten("parts.turns"), F.array_join("parts.learned", "")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
     return whole.select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),

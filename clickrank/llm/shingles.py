@@ -57,8 +57,9 @@ def _shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarr
     for first in range(0, len(texts), 1 << _SPARE_BITS):
         words = Words.of(texts.slice(first, 1 << _SPARE_BITS))
         hashed = hash_strings(pc.utf8_lower(words.distinct))[words.codes]
-        lengths = np.maximum(np.diff(words.offsets), size)
-        hashed = np.insert(hashed, np.repeat(words.offsets[1:], lengths - np.diff(words.offsets)), 0)
+        padding = np.maximum(size - np.diff(words.offsets), 0)
+        lengths = np.diff(words.offsets) + padding
+        hashed = np.insert(hashed, np.repeat(words.offsets[1:], padding), 0)
         windows = np.zeros(len(hashed) - size + 1, np.uint64)
         for place in range(size):
             windows = windows * _ODD_MULTIPLIER + hashed[place : place + len(windows)]

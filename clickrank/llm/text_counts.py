@@ -31,8 +31,11 @@ def _repeat_words(words: Column) -> Column:
     def spell(start: Column) -> Column:
         return F.concat_ws(" ", words[start], *(words[start + n] for n in range(1, WINDOW_WORDS)))
 
+    def place(window: Column, start: Column) -> Column:
+        return F.struct(window.alias("words"), start.alias("start"))
+
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("words"), at.alias("start")))
+        placed = F.transform(windows, place)
         covered = let(let(F.sort_array(placed), _repeated_starts), _covered_words)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from clickrank.errors import InputError
-from clickrank.llm.arrays import IdCache, from_lists, offsets_of, to_lists
+from clickrank.llm.arrays import IdCache, from_lists, to_lists
 from clickrank.llm.texts import split_words
 
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"

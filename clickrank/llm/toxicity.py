@@ -1,15 +1,14 @@
 """Toxicity grades by ordinal regression on the terms that a text contains.
 
 A term is a lower-cased word, or the first letters of one followed by ``*``, which covers inflected
-forms. With a ``+`` at its end, a term only counts where a text insists on it, which sets abuse apart
-from the odd innocent use. No word list is built in: the terms that are markedly more common in toxic
-examples become the features. Scoring reads whole texts and shuffles nothing.
+forms. With a ``+`` at its end, a term only counts where a text insists on it, which sets abuse
+apart from the odd innocent use. No word list is built in: the terms that are markedly more common
+in toxic examples become the features. Scoring reads whole texts and shuffles nothing.
 """
 
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +82,10 @@ def _occurrences(words: Words, term_numbers: pa.Array, size: int) -> tuple[np.nd
 
 def _find_terms(rows: DataFrame, terms: Sequence[str]) -> Column:
     """The places in ``terms`` of those that a row's text contains."""
-    plain, places = sorted({term.removesuffix(INSISTENT) for term in terms}), dict(zip(terms, count()))
-    place_of = np.array([places.get(term + end, -1) for end in ("", INSISTENT) for term in plain], "i4")
+    plain = sorted({term.removesuffix(INSISTENT) for term in terms})
+    places = {term: place for place, term in enumerate(terms)}
+    numbered = [*plain, *(term + INSISTENT for term in plain)]
+    place_of = np.array([places.get(term, -1) for term in numbered], np.int32)
 
     def find_terms(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -138,7 +139,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
-    """Per term, the ``texts`` and ``toxic`` texts that hold it, and a checksum of which they are."""
+    """Per term, how many ``texts`` and ``toxic`` texts hold it, and a checksum of those texts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,17 +150,19 @@ def _count_terms(examples: DataFrame) -> DataFrame:
             owners, found = _occurrences(words, plain.indices, len(insistent))
             checksums, is_toxic = np.zeros(len(terms), np.int64), batch["grade"].to_numpy() > 0
             np.bitwise_xor.at(checksums, found, batch["checksum"].to_numpy()[owners])
-            texts, toxic = (np.bincount(x, minlength=len(terms)) for x in (found, found[is_toxic[owners]]))
+            texts = np.bincount(found, minlength=len(terms))
+            toxic = np.bincount(found[is_toxic[owners]], minlength=len(terms))
             yield pa.record_batch([terms, texts, toxic, checksums], names).filter(texts > 0)
 
     names = ["term", "texts", "toxic", "checksum"]
     marked = examples.withColumn("checksum", F.xxhash64(TEXT))
     counted = map_partitions(marked, tally, "term string, texts long, toxic long, checksum long")
-    return counted.groupBy("term").agg(F.sum("texts"), F.sum("toxic"), F.bit_xor("checksum")).toDF(*names)
+    totals = counted.groupBy("term").agg(F.sum("texts"), F.sum("toxic"), F.bit_xor("checksum"))
+    return totals.toDF(*names)
 
 
 def _screen_terms(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The evidence of the terms most typical of toxicity. Of those in the same texts, the longest."""
+    """The terms most typical of toxicity and their evidence; of equivalent ones, the longest."""
     n_texts, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     if not 0 < n_toxic < n_texts:
         return {}
@@ -202,7 +205,8 @@ def fit_toxicity_model(
     """
     examples = _draw_examples(docs, labels, label, max_examples)
     evidence = _screen_terms(examples, max_terms)
-    terms, penalties = list(evidence), penalty * (LEAST_EVIDENCE / np.array([*evidence.values()])) ** 2
+    terms, strengths = list(evidence), np.array(list(evidence.values()))
+    penalties = penalty * (LEAST_EVIDENCE / strengths) ** 2
     found = examples.select(_find_terms(examples, terms).alias("terms"), "grade")
     patterns = sorted(found.groupBy("terms", "grade").count().collect())
     features, offsets = from_lists(pa.array([row.terms for row in patterns], pa.list_(pa.int64())))

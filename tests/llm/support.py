@@ -2,10 +2,9 @@
 
 import random
 
-import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tests.support import table
 
 SYLLABLES = "ba be bi do du fa ge ha ki lo lu ma me ni no pa re ri sa so ta te vo zu é ü".split()
 
@@ -13,7 +12,8 @@ SYLLABLES = "ba be bi do du fa ge ha ki lo lu ma me ni no pa re ri sa so ta te v
 def prose(words, seed):
     """Invented words, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = ("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(spelled)
 
 
 def edited(text, changes, seed):
@@ -57,13 +57,6 @@ AWKWARD_TEXTS = [
 ]
 
 
-def table(spark, rows, columns):
-    """A table of tuples that is read without a Python worker."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def documents(spark, texts, partitions=3):
     """The texts as documents numbered from 0."""
     return table(spark, enumerate(texts), "doc_id long, text string").repartition(partitions)
@@ -80,8 +73,3 @@ def by_id(rows, key="doc_id"):
     found = {row[key]: row for row in collected}
     assert len(found) == len(collected)
     return found
-
-
-def plan_of(rows):
-    """The physical plan as text."""
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -14,7 +14,8 @@ from clickrank.llm.byte_bpe import BytePairCodec, decode_ids, decode_span, encod
 from clickrank.llm.pretokenizer import piece_offsets
 from clickrank.llm.queries import BYTE_VOCABULARY
 from clickrank.llm.tokens import vocabulary_path
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents, plan_of, table, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, with_clashes
+from tests.support import physical_plan, table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = st.sampled_from([*"''''strevmldS  \n\t1½.é漢🙂\u00a0\x1c\x85\x00"])
@@ -27,7 +28,7 @@ def codec():
 
 @pytest.fixture(scope="module")
 def library(codec):
-    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -63,7 +64,7 @@ def test_malformed_utf8_becomes_the_replacement_character(spark, codec):
     docs = spark.sql("SELECT CAST(unhex('61ff62') AS string) AS text")
     decoded = decode_ids(encode_texts(docs, codec), codec)
     assert decoded.select("decoded").first()[0].decode() == "a\ufffdb"
-    assert "Exchange" not in plan_of(decoded)
+    assert "Exchange" not in physical_plan(decoded)
 
 
 def test_unknown_and_null_ids_decode_to_null(spark, codec):

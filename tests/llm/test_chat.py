@@ -15,7 +15,8 @@ from clickrank.llm.chat_layouts import (
     unknown_schemas,
 )
 from clickrank.llm.chat_template import ChatTemplate
-from tests.llm.support import AWKWARD_TEXTS, by_id, plan_of, table, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, by_id, with_clashes
+from tests.support import physical_plan, table
 
 RECORDS = "conv_id long, record string"
 CHATS = "conv_id long, turns array<struct<role: string, text: string>>"
@@ -27,8 +28,16 @@ EXAMPLES = [
     ({"prompt": None, "response": 7}, "prompt_response", [("user", ""), ("assistant", "7")]),
     ({"system": "S", "question": "Q", "answer": "A"}, "question_answer", [("system", "S"), *PAIR]),
     ({"instruction": "Q", "input": "", "output": "A", "system": ""}, "instruction", PAIR),
-    ({"instruction": "Q", "input": "I", "output": "A"}, "instruction", [("user", "Q\n\nI"), PAIR[1]]),
-    ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", PAIR),
+    (
+        {"instruction": "Q", "input": "I", "output": "A"},
+        "instruction",
+        [("user", "Q\n\nI"), ("assistant", "A")],
+    ),
+    (
+        {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
+        "speakers",
+        PAIR,
+    ),
     ({"messages": [{"role": "gpt", "content": "A"}, {}]}, "messages", [("gpt", "A"), ("", "")]),
     ({"messages": []}, "messages", []),
     (
@@ -58,8 +67,10 @@ def test_fingerprints_select_the_layouts(spark):
 
 
 def test_a_new_layout_is_only_a_declaration(spark):
-    layouts = {"log": (FixedTurn("system", ("note",)), TurnList("log", "who", "said.text", {"me": "user"}))}
-    nested = spark.sql("SELECT 'S' AS note, array(struct('me' AS who, struct('Q' AS text) AS said)) AS log")
+    entries = TurnList("log", "who", "said.text", {"me": "user"})
+    layouts = {"log": (FixedTurn("system", ("note",)), entries)}
+    log = "array(struct('me' AS who, struct('Q' AS text) AS said))"
+    nested = spark.sql(f"SELECT 'S' AS note, {log} AS log")
     converted = canonical_turns(nested, F.to_json(F.struct("*")), layouts)
     assert converted.first().turns == [("system", "S"), ("user", "Q")]
 
@@ -72,7 +83,10 @@ def test_any_text_reads_back_and_cannot_forge_a_turn(spark, template):
     def tricky():
         return "".join(chance.choices(signs, k=chance.randint(0, 9)))
 
-    chats = [[(chance.choice(["assistant", tricky()]), tricky()) for _ in range(n % 6)] for n in range(600)]
+    def tricky_turn():
+        return chance.choice(["assistant", tricky()]), tricky()
+
+    chats = [[tricky_turn() for _ in range(number % 6)] for number in range(600)]
     chats += [[("assistant", text or "")] * 2 for text in AWKWARD_TEXTS]
     formatted = template.format(with_clashes(table(spark, enumerate(chats), CHATS), "formatted"))
     read_back = formatted.repartition(2).select(
@@ -90,7 +104,8 @@ def test_any_text_reads_back_and_cannot_forge_a_turn(spark, template):
 def test_format_of_known_and_null_turns(spark):
     chats = [(0, [(None, "hi"), ("assistant", r"\### ok"), ("assistant", None)]), (1, None)]
     rows = by_id(ChatTemplate().format(table(spark, chats, CHATS)), "conv_id")
-    assert rows[0].formatted == "### : hi</turn>\n### assistant: \\0\\1 ok</turn>\n### assistant: </turn>\n"
+    lines = ["### : hi</turn>", r"### assistant: \0\1 ok</turn>", "### assistant: </turn>", ""]
+    assert rows[0].formatted == "\n".join(lines)
     assert rows[0].loss_spans == [(31, 7), (61, 0)]
     assert (rows[1].formatted, rows[1].loss_spans) == (None, None)
     with pytest.raises(InputError):
@@ -98,14 +113,15 @@ def test_format_of_known_and_null_turns(spark):
 
 
 def test_long_conversations_are_gathered_in_parts(spark):
-    turns = [(1, 2, "b", "x"), (1, None, None, None), (1, 2, "a", "y"), (1, 0, "a", "z"), (1, 0, "a", "z")]
+    turns = [(1, 2, "b", "x"), (1, None, None, None), (1, 2, "a", "y"), *[(1, 0, "a", "z")] * 2]
     rows = table(spark, turns, "conv_id long, turn long, role string, text string")
     parts = sorted(gather_turns(with_clashes(rows, "part", "turns"), part_turns=2).collect())
-    assert [part.turns for part in parts] == [[("a", "z")] * 2, [("a", "y"), ("b", "x")], [("", "")]]
+    expected = [[("a", "z"), ("a", "z")], [("a", "y"), ("b", "x")], [("", "")]]
+    assert [part.turns for part in parts] == expected
 
 
 def test_formatting_needs_no_python_no_shuffle_and_no_rows(spark):
     records = spark.range(1).where("id > 0").select(F.col("id").cast("string").alias("record"))
     formatted = ChatTemplate().format(canonical_turns(records))
     assert formatted.collect() == []
-    assert not any(word in plan_of(formatted) for word in ("Python", "Arrow", "Exchange"))
+    assert not any(word in physical_plan(formatted) for word in ("Python", "Arrow", "Exchange"))

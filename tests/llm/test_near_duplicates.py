@@ -18,12 +18,14 @@ from clickrank.llm.near_duplicates import (
 )
 from clickrank.llm.shingles import ShingleWeights, WeightedSet
 from clickrank.llm.weighted_sampling import WeightedSampler
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents, edited, prose, table, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, edited, prose, with_clashes
+from tests.support import table
 
 
 def plain_weights(texts, floor=1):
     words = [[word.decode().lower() for word in (text or "").encode().split()] for text in texts]
-    counts = [Counter(tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))) for own in words]
+    windows = ([tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))] for own in words)
+    counts = list(map(Counter, windows))
     frequencies = Counter(shingle for own in counts for shingle in own)
 
     def rarity(shingle):
@@ -48,7 +50,8 @@ def plain_classes(nodes, edges):
 def test_sketches_agree_as_often_as_the_weights_overlap(size):
     chance, sampler = np.random.default_rng(0), WeightedSampler(1000)
     hashes = np.sort(chance.integers(1 << 48, size=size, dtype=np.uint64))
-    one, other = (WeightedSet(hashes[cut], chance.uniform(0.5, 9, size)[cut]) for cut in np.s_[5:, :-5])
+    one = WeightedSet(hashes[5:], chance.uniform(0.5, 9, size)[5:])
+    other = WeightedSet(hashes[:-5], chance.uniform(0.5, 9, size)[:-5])
     agreement = np.mean(sampler.sketch(one) == sampler.sketch(other))
     assert agreement == pytest.approx(one.jaccard(other), abs=0.05)
 
@@ -56,7 +59,7 @@ def test_sketches_agree_as_often_as_the_weights_overlap(size):
 @pytest.mark.parametrize("max_common", [10**6, 4000])
 def test_weights_follow_exact_document_frequencies(spark, monkeypatch, max_common):
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_RANGE", 9000)
-    texts = [f"{prose(20, seed % 2)} {prose(20, seed % 20)} {prose(20, seed)}" for seed in range(60)]
+    texts = [" ".join(prose(20, seed % kinds) for kinds in (2, 20, 60)) for seed in range(60)]
     weights = ShingleWeights.fit(documents(spark, texts), 5, max_common)
     assert (weights.floor > 1) == (max_common == 4000)
     for found, plain in zip(weights.weigh(pa.array(texts)), plain_weights(texts, weights.floor)):
@@ -82,7 +85,8 @@ def test_classes_equal_those_of_all_pairs(spark, either_plans):
         texts.append(edited(texts[-1], 3, seed))
     random.Random(0).shuffle(texts)
     weights, numbers = plain_weights(texts), range(len(texts))
-    links = [(a, b) for a, b in combinations(numbers, 2) if plain_jaccard(weights[a], weights[b]) >= 0.8]
+    pairs = combinations(numbers, 2)
+    links = [(a, b) for a, b in pairs if plain_jaccard(weights[a], weights[b]) >= 0.8]
 
     docs = with_clashes(documents(spark, texts), "node", "sketch", "class_id", "digest")
     rows = by_id(near_duplicate_classes(docs, DuplicateSearch(tile_texts=8)))

@@ -7,7 +7,8 @@ import pytest
 
 from clickrank.llm.neighbours import NeighbourSearch, VectorIndex
 from clickrank.llm.stable_hashing import HashTables, perturbation_sets
-from tests.llm.support import table, with_clashes
+from tests.llm.support import with_clashes
+from tests.support import table
 
 COLUMNS = "vec_id long, embedding array<double>"
 

@@ -5,14 +5,16 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import edited, insulting, junk, prose, table
+from tests.llm.support import edited, insulting, junk, prose
+from tests.support import table
 
 DOCUMENTS = "doc_id long, text string, lang string, score string, toxic string, kept string"
 
 
 def write_tables(spark, folder, docs, labels):
     table(spark, docs, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    marks = table(spark, labels, "doc_id long, quality int, toxic int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -22,7 +24,8 @@ def test_each_stage_removes_its_own_kind_and_clean_documents_are_packed(spark, t
     copies = clean[:10] + [edited(text, 1, seed=0) for text in clean[-10:]]
     texts = clean + copies + spoilt + toxic
     rows = [(at, text, None, "a", "b", "c") for at, text in enumerate(texts)]
-    labels = [(at, int(text not in spoilt), int(text in toxic)) for at, text in enumerate(texts) if at % 3]
+    truth = [(at, int(text not in spoilt), int(text in toxic)) for at, text in enumerate(texts)]
+    labels = [label for label in truth if label[0] % 3]
     folder = write_tables(spark, tmp_path, rows, labels)
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")

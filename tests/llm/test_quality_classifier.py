@@ -12,7 +12,8 @@ from clickrank.llm.quality_classifier import (
     measure_texts,
 )
 from clickrank.llm.text_statistics import STATISTICS, text_statistics
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents, junk, prose, table, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, junk, prose, with_clashes
+from tests.support import table
 
 LABELS = "doc_id long, quality int"
 TEXTS = [junk(seed) if seed % 5 == 0 else prose(20 + seed, seed) for seed in range(400)]
@@ -20,7 +21,8 @@ TEXTS = [junk(seed) if seed % 5 == 0 else prose(20 + seed, seed) for seed in ran
 
 @pytest.fixture(scope="module")
 def measured(spark):
-    return measure_texts(with_clashes(documents(spark, TEXTS + AWKWARD_TEXTS), "statistics", "label"))
+    docs = documents(spark, TEXTS + AWKWARD_TEXTS)
+    return measure_texts(with_clashes(docs, "statistics", "label"))
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,8 @@ def test_statistics_of_a_known_text():
     shares = {name: value for name, value in zip(STATISTICS, known) if value and "share" in name}
     by_byte = {"upper_share": 4 / 12, "digit_share": 1 / 12, "symbol_share": 1 / 12}
     by_word = {"repeated_word": 4, "top_word": 1, "stutter": 1, "repeated_triple": 1}
-    assert shares == pytest.approx(by_byte | {f"{name}_share": n / 9 for name, n in by_word.items()})
+    expected = by_byte | {f"{name}_share": count / 9 for name, count in by_word.items()}
+    assert shares == pytest.approx(expected)
     assert not blank.any()
 
 
@@ -68,7 +71,9 @@ def test_partitions_sum_to_the_same_model(measured, labels, monkeypatch):
     assert fit_quality_model(measured, labels).weights == pytest.approx(whole.weights, abs=1e-8)
 
 
-@pytest.mark.parametrize(("condition", "score"), [("quality = 0", 0), ("quality = 1", 1), ("false", 0.5)])
+@pytest.mark.parametrize(
+    ("condition", "score"), [("quality = 0", 0), ("quality = 1", 1), ("false", 0.5)]
+)
 def test_one_class_or_none_gives_one_score(measured, labels, condition, score):
     scored = fit_quality_model(measured, labels.where(condition)).score(measured)
     assert {row.score for row in scored.collect()} == {score}

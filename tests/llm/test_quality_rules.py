@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.expressions import binomial_p_value
 from clickrank.llm.quality_rules import RULES, apply_rules, calibrate_rules, count_texts
-from tests.llm.support import AWKWARD_TEXTS, by_id, junk, prose, table, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, by_id, junk, prose, with_clashes
+from tests.support import table
 
 DOCUMENTS = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
@@ -44,7 +45,7 @@ def test_counts_equal_plain_python(spark):
 
 
 def test_p_values_equal_exact_fractions(spark):
-    cases = [(0, 0), (0, 1), (0, 59), (1, 20), (3, 150), (20, 500), (21, 421), (170, 4000), (9, 100)]
+    cases = zip([0, 0, 0, 1, 3, 20, 21, 170, 9], [0, 1, 59, 20, 150, 500, 421, 4000, 100])
     p_value = binomial_p_value(F.col("k"), F.col("n"), 0.05)
     for k, n, found in table(spark, cases, "k long, n long").select("*", p_value).collect():
         exact = Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n)
@@ -84,7 +85,8 @@ def test_more_strata_need_more_evidence(spark):
     texts = [prose(40, seed).replace(" ", "### " if seed < 5 else " ") for seed in range(75)]
     labels = table(spark, [(at, int(at >= 5)) for at in range(75)], LABELS)
     for others, is_certified in ((0, True), (5, False)):
-        rows = [(at, text, str(at) if at >= 75 - others else "main") for at, text in enumerate(texts)]
+        strata = ["main"] * (75 - others) + list(map(str, range(others)))
+        rows = zip(range(75), texts, strata)
         cutoffs = calibrate_rules(count_texts(table(spark, rows, DOCUMENTS)), labels)
         assert (by_id(cutoffs, "stratum")["main"].level > 0) == is_certified
 

@@ -91,7 +91,9 @@ def test_packed_pieces_cover_all_ids(spark, medium_tables, texts, plain_ids):
 
 def test_rule_verdicts_keep_good_documents(spark, medium_tables, texts):
     rows = by_id(queries.quality_rule_verdicts(spark, medium_tables))
-    assert all(rows[at].asDict().items() >= plain_counts(text).items() for at, text in texts.items())
+    for number, text in texts.items():
+        assert rows[number].asDict().items() >= plain_counts(text).items()
     assert not any(row.kept and row.base_failed for row in rows.values())
     labels = read_column(medium_tables, "labels", "quality")
-    assert np.mean([rows[at].kept for at in labels if labels[at] and not rows[at].base_failed]) > 0.95
+    good = [rows[at] for at in labels if labels[at] and not rows[at].base_failed]
+    assert np.mean([row.kept for row in good]) > 0.95

@@ -12,11 +12,12 @@ from clickrank.llm import simple8b
 from clickrank.llm.arrays import IdCache
 from clickrank.llm.token_files import Shard, read_token_files, write_token_files
 from clickrank.llm.tokens import DocumentTokenizer, vocabulary_path
-from tests.llm.support import AWKWARD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashes
+from tests.support import table
 
-RUNS = st.lists(
-    st.tuples(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1)), st.integers(1, 300))
-)
+VALUES = st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))
+RUNS = st.lists(st.tuples(VALUES, st.integers(1, 300)))
+CHARACTERS = st.sampled_from("aZ's .\n\t1\x01é́Σ ") | st.characters(codec="utf-8")
 
 
 def lists_of(values, offsets):
@@ -24,7 +25,7 @@ def lists_of(values, offsets):
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text(st.sampled_from("aZ's .\n\t1\x01é\u0301Σ\u00a0") | st.characters(codec="utf-8"))))
+@given(texts=st.lists(st.text(CHARACTERS)))
 def test_ids_by_word_equal_ids_of_whole_texts(tokenizer, plain_ids, texts):
     assert lists_of(*tokenizer.encode(pa.array(texts, pa.string()))) == list(map(plain_ids, texts))
 

@@ -6,16 +6,8 @@ import pytest
 from clickrank.llm.arrays import offsets_of
 from clickrank.llm.ordinal import fit_cumulative_link
 from clickrank.llm.toxicity import fit_toxicity_model
-from tests.llm.support import (
-    AWKWARD_TEXTS,
-    by_id,
-    documents,
-    insulting,
-    plan_of,
-    prose,
-    table,
-    with_clashes,
-)
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, insulting, prose, with_clashes
+from tests.support import physical_plan, table
 
 LABELS = "doc_id long, toxic int"
 GRADES = [(0, 0, 0, 0, 1, 2, 3)[number % 7] for number in range(900)]
@@ -37,7 +29,8 @@ def test_held_out_texts_get_their_grades(spark, is_graded):
     given = [grade if is_graded else min(grade, 1) for grade in GRADES[:700]]
     labels = table(spark, [*enumerate(given), (0, None), (None, 1), (1, -1), (4, 1)], LABELS)
     buried = f"{prose(40_000, seed=1)} “GRAXNUB”,snorfle—blivetish!"
-    docs = with_clashes(documents(spark, [*TEXTS, buried, *AWKWARD_TEXTS]), "grade", "toxic", "terms")
+    docs = documents(spark, [*TEXTS, buried, *AWKWARD_TEXTS])
+    docs = with_clashes(docs, "grade", "toxic", "terms")
     model = fit_toxicity_model(docs, labels, severity_steps=() if is_graded else (3, 6))
     assert model.grades == (0, 1, 2, 3) and list(model.thresholds) == sorted(model.thresholds)
 
@@ -61,7 +54,7 @@ def test_filter_keeps_rows_unchanged_from_a_bounded_sample(spark):
     model = fit_toxicity_model(documents(spark, TEXTS), labels, max_examples=400)
     rows = [(1, TEXTS[0], "x"), (1, TEXTS[0], "x"), (None, None, None), (2, TEXTS[6], "y")]
     kept = model.keep_harmless(table(spark, rows, "doc_id long, text string, toxic string"))
-    assert list(map(tuple, kept.collect())) == rows[:3] and "Exchange" not in plan_of(kept)
+    assert list(map(tuple, kept.collect())) == rows[:3] and "Exchange" not in physical_plan(kept)
 
 
 @pytest.mark.parametrize(("given", "grade"), [([], 0), ([0, 0], 0), ([2, 2], 2)])
