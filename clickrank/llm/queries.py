@@ -31,7 +31,7 @@ END_ID = 2
 # One vector in this many is a query of the neighbour search.
 QUERY_SPACING = 50
 
-# Toxic documents are mild, moderate from three distinct abusive terms, and severe from six.
+# Toxic documents are mild, moderate from three distinct abusive words, and severe from six.
 SEVERITY_STEPS = (3, 6)
 
 

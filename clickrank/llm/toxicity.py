@@ -197,7 +197,7 @@ def fit_toxicity_model(
     A term's weight costs ``penalty`` if the term was barely admitted, and less the clearer it is.
 
     Labels that only say yes or no can be refined by ``severity_steps``: a toxic example then rises
-    one grade for each of these numbers of distinct abusive terms that it reaches, as a first fit
+    one grade for each of these numbers of distinct abusive words that it reaches, as a first fit
     finds them.
 
     Null and negative labels are ignored, and of several labels for one id or text the highest
@@ -219,7 +219,10 @@ def fit_toxicity_model(
 
     levels, weights, thresholds = fit(given)
     if severity_steps:
-        abusive = np.bincount(owners_of(offsets), weights[features] >= ABUSIVE_WEIGHT, len(given))
+        # All terms of one word begin alike, so each abusive word is counted once.
+        heavy = np.flatnonzero(weights >= ABUSIVE_WEIGHT)
+        roots = {at: terms[at][: STEM_LETTERS[0]] for at in heavy}
+        abusive = [len({roots[at] for at in row.terms if at in roots}) for row in patterns]
         rises = np.searchsorted(sorted(severity_steps), abusive, side="right")
         levels, weights, thresholds = fit(given + rises * (given > 0))
     used = {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}
