@@ -25,6 +25,10 @@ class _PageWriter:
     def _text(self, least: int, most: int) -> str:
         return " ".join([f"w{next(self._numbers):03}"] * self._chance.randint(least, most))
 
+    def _aside(self) -> str:
+        """Text beside the article: mostly short, but at times as long as any paragraph."""
+        return self._text(2, self._chance.choice([20, 50, 150]))
+
     def _some(self, *parts: str) -> str:
         return "".join(part for part in parts if self._chance.random() < 0.6)
 
@@ -53,11 +57,11 @@ class _PageWriter:
         title = self._main("h1", 1, 12)
         if self._style != "bare" and self._chance.random() < 0.3:
             title = self._wrap("header", "entry-header", f"{title}<p>{self._text(2, 8)}</p>")
-        blocks = [self._main("p", 60 if self._style == "bare" else 1, 120)]
+        blocks = [self._main("p", 30 if self._style == "bare" else 1, 120)]
         for shape in chosen:
             block = self._main(*shape)
             blocks.append(f"<div>{block}</div>" if self._chance.random() < 0.1 else block)
-        inset = self._some(self._wrap("div", "advert", self._text(3, 40))) * (self._style != "bare")
+        inset = self._some(self._wrap("div", "advert", self._aside())) * (self._style != "bare")
         more = self._some(f"<div>{self._links(6)}</div>")
         body = "".join([blocks[0], inset, *blocks[1:], more])
         if title.startswith("<h1>") and self._chance.random() < 0.25:
@@ -67,7 +71,7 @@ class _PageWriter:
     def _comments(self) -> str:
         wrap, text = self._wrap, self._text
         comments = (
-            wrap("div", "comment", f'<a href="/">{text(1, 2)}</a><p>{text(3, 55)}')
+            wrap("div", "comment", f'<a href="/">{text(1, 2)}</a><p>{self._aside()}')
             for _ in range(self._chance.randint(1, 5))
         )
         return wrap("div", "comments", f"<h3>{text(1, 2)}</h3>{''.join(comments)}")
@@ -76,7 +80,7 @@ class _PageWriter:
         """The HTML of the page."""
         wrap, text, brand = self._wrap, self._text, self._chance.choice(["h1", "p", "p"])
         before = self._some(
-            wrap("div", "cookie-notice", f"<p>{text(8, 45)}</p>"),
+            wrap("div", "cookie-notice", f"<p>{self._aside()}</p>"),
             wrap("header", "header", f"<{brand}>{text(1, 3)}</{brand}><p>{text(2, 12)}</p>"),
             wrap("nav", "menu", self._links(2)),
             wrap("div", "ad", text(2, 30)),
@@ -84,9 +88,9 @@ class _PageWriter:
         article = self._article()
         after = self._some(
             self._comments(),
-            wrap("aside", "sidebar", f"<h3>{text(1, 3)}</h3><p>{text(5, 50)}</p>{self._links(9)}"),
+            wrap("aside", "sidebar", f"<h3>{text(1, 3)}</h3><p>{self._aside()}{self._links(9)}"),
             wrap("form", "newsletter", f"<p>{text(4, 20)}</p><input>"),
-            f"<div>{text(2, 40)}</div>",
+            f"<div>{self._aside()}</div>",
             wrap("footer", "footer", f"<p>{text(3, 30)}</p>{self._links(2)}"),
         )
         return f"<html><body>{before}{article}{after}</body></html>"

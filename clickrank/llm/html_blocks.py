@@ -33,6 +33,9 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article main content post entry story".split())
 
+# In the search for the article, its markup and its title each weigh a container's words so much.
+SIGN_FACTOR = 6
+
 BLOCK_FIELDS = (
     "text string, words int, link_density double, is_title boolean, in_furniture boolean, "
     "in_article boolean, is_article_marked boolean, container_share double"
@@ -46,17 +49,17 @@ _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!]")
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element that holds the blocks ``first`` up to ``stop``."""
+    """Holds the blocks ``first`` up to ``stop``, and knows its nearest container and article."""
 
     tag: str
     parent: "_Element | None"
     first: int = 0
     stop: int = 0
     container: "_Element | None" = None
+    article: "_Element | None" = None
     is_hidden: bool = False
     is_link: bool = False
     is_furniture: bool = False
-    is_article: bool = False
     holds_title: bool = False
     plain_words: int = 0
 
@@ -113,7 +116,7 @@ class _PageReader(HTMLParser):
         if tag in VOID_TAGS:
             return
         parent, given = self.current, {name: value or "" for name, value in attrs}
-        element = self.current = _Element(tag, parent, len(self.blocks))
+        element = self.current = _Element(tag, parent, len(self.blocks), article=parent.article)
         element.container = element if tag in CONTAINER_TAGS else parent.container
         element.is_link = parent.is_link or (tag == "a" and "href" in given)
         is_invisible = "hidden" in given or _INVISIBLE_STYLE.search(given.get("style", ""))
@@ -123,7 +126,7 @@ class _PageReader(HTMLParser):
             named = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
             words = {tag, *map(str.lower, _NAME_WORD.findall(named))}
             element.is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
-            element.is_article = not words.isdisjoint(ARTICLE_WORDS)
+            element.article = parent.article if words.isdisjoint(ARTICLE_WORDS) else element
         self.elements.append(element)
         self._open_tags[tag] += 1
 
@@ -153,9 +156,9 @@ class _PageReader(HTMLParser):
 def split_blocks(html: str) -> list[tuple]:
     """The ``BLOCK_FIELDS`` of each block of visible text, in page order.
 
-    ``container_share`` compares the unlinked words of a block's container with those of the fullest
-    container outside the furniture. The article is the nearest marked element around that
-    container, or else the container itself.
+    A container is weighed by its unlinked words outside the furniture, and by the signs that it is
+    the article. ``container_share`` compares a block's container with the heaviest. The article is
+    the nearest marked element around the heaviest container, or else that container itself.
     """
     page = _PageReader()
     page.read(html)
@@ -169,18 +172,18 @@ def split_blocks(html: str) -> list[tuple]:
     sizes = Counter({root: 0})
     for _, words, link_density, element in page.blocks:
         sizes[element.container] += words * (1 - link_density) * (not element.is_furniture)
-    ((fullest, most),) = sizes.most_common(1)
-    marked = fullest
-    while marked is not None and not marked.is_article:
-        marked = marked.parent
-    article = marked or fullest
+    titled = {block.element.container for block in page.blocks if block.element.tag == "h1"}
+    for container in sizes:
+        sizes[container] *= SIGN_FACTOR ** ((container in titled) + (container.article is not None))
+    ((heaviest, most),) = sizes.most_common(1)
+    article = heaviest.article or heaviest
     return [
         (
             *block,
             element.tag == "h1",
             element.is_furniture,
             article.first <= place < article.stop,
-            marked is not None,
+            heaviest.article is not None,
             sizes[element.container] / (most or 1),
         )
         for place, (*block, element) in enumerate(page.blocks)
