@@ -176,7 +176,8 @@ def canonical_turns(
     """Add the ``fingerprint``, ``layout`` and ``turns`` (``role``, ``text``) of JSON records.
 
     For a table with nested columns, pass ``to_json(struct("*"))``. A null, malformed or unknown
-    record keeps its row, with null as layout and turns. A field that is JSON null is empty text.
+    record keeps its row, with null as layout and turns. So does one that Spark's JSON parser
+    refuses for a text of over 20 million characters. A field that is JSON null is empty text.
     Texts are taken whole, and every row is converted by itself, without a shuffle.
     """
     converted = let(F.try_parse_json(to_column(record)), lambda value: _convert(value, layouts))

@@ -66,6 +66,13 @@ def test_fingerprints_select_the_layouts(spark):
     ]
 
 
+def test_very_long_texts_are_whole_up_to_the_limit_of_the_parser(spark):
+    prompt = F.repeat(F.lit("x"), (20_000_000 + F.col("id")).cast("int")).alias("prompt")
+    record = F.to_json(F.struct(prompt, F.lit("A").alias("response")))
+    turns = canonical_turns(spark.range(2), record).select(F.length(F.col("turns")[0]["text"]))
+    assert turns.collect() == [(20_000_000,), (None,)]
+
+
 def test_a_new_layout_is_only_a_declaration(spark):
     entries = TurnList("log", "who", "said.text", {"me": "user"})
     layouts = {"log": (FixedTurn("system", ("note",)), entries)}
