@@ -3,7 +3,7 @@
 Each partition streams its documents through a fixed number of open windows (Csirik and Johnson,
 "Bounded space on-line bin packing: best is better than first"). A piece goes into the window that
 it fills best, and when it fits none the fullest window is emitted to make room for a new one. Only
-the windows still open at the end of a partition are shuffled, and merged with those of a few others.
+the windows still open at the end of a partition are shuffled, to merge with those of a few others.
 """
 
 from bisect import bisect_left, insort
@@ -27,7 +27,7 @@ from clickrank.llm.workers import map_partitions
 from clickrank.runtime.scratch import store
 
 # The leftovers of this many partitions meet in one task.
-MERGED_PARTITIONS = 32
+MERGED_PARTITIONS = 4
 
 # A sequence id is the number of a partition, then this many bits that count its sequences.
 _SEQUENCE_BITS = 32
