@@ -18,7 +18,7 @@ from clickrank.runtime.scratch import new_path
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Working arrays take some tens of bytes per byte of text, which Spark's default would not allow.
-BATCH_BYTES = "3m"
+BATCH_BYTES = "2m"
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = WeakSet()
