@@ -106,4 +106,6 @@ class IdCache:
             self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
             self._words = pa.concat_arrays([self._words, new_words])
             self._slots[slots[is_new]] = entries[is_new]
+            # Arrow's allocator would hold on to the outgrown arrays.
+            pa.default_memory_pool().release_unused()
         return from_lists(self._ids.take(entries).take(coded.indices))
