@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.arrays import to_lists, to_matrix
+from clickrank.llm.arrays import from_binary, to_lists, to_matrix
 from clickrank.llm.text_statistics import STATISTICS, text_statistics
 from clickrank.llm.texts import DOC_ID, doc_id, whole_text
 from clickrank.llm.workers import batch_function, map_partitions
@@ -26,6 +26,7 @@ KEEP_FROM = 0.5
 
 FOLDS = 5
 EXAMPLES_PER_TASK = 20_000
+SUMS_PER_TASK = 32
 
 # Ridge scores are clipped to this range and calibrated in steps of this size.
 SCORE_RANGE, SCORE_STEP = (-1.0, 2.0), 0.001
@@ -92,7 +93,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return store(docs.select(doc_id(), _statistics(docs).alias(MEASURES)), "text-statistics")
 
 
-def _sum_normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:
+def _sum_normal_equations(examples: DataFrame, tasks: int, features: FourierMap) -> np.ndarray:
     """Per fold, ``Z'Z`` of the features ``Z`` with ``Z'y`` of the labels as one more column."""
     size = len(features.phases) + 1
 
@@ -105,9 +106,18 @@ def _sum_normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarr
                 sums[fold] += own[:, :-1].T @ own
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    partial_sums = map_partitions(examples, add_up, "sums binary").rdd
-    total = partial_sums.map(lambda row: np.frombuffer(row.sums)).treeReduce(np.add)
-    return total.reshape(FOLDS, size, size + 1)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(FOLDS * size * (size + 1))
+        for batch in batches:
+            sums += from_binary(batch["sums"])[0].view(float).reshape(-1, len(sums)).sum(axis=0)
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    partial_sums = map_partitions(examples, add_up, "sums binary")
+    while tasks > 1:
+        tasks = math.ceil(tasks / SUMS_PER_TASK)
+        partial_sums = map_partitions(partial_sums.repartition(tasks), merge, "sums binary")
+    ((total,),) = partial_sums.collect()
+    return np.frombuffer(total).reshape(FOLDS, size, size + 1)
 
 
 def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
@@ -165,8 +175,9 @@ def fit_quality_model(
     features = FourierMap.draw(widths, n_features, seed)
     if not count:
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.full(1, KEEP_FROM))
-    spread = examples.repartition(math.ceil(count / EXAMPLES_PER_TASK))
-    folds = _sum_normal_equations(spread, features)
+    tasks = math.ceil(count / EXAMPLES_PER_TASK)
+    spread = examples.repartition(tasks)
+    folds = _sum_normal_equations(spread, tasks, features)
     total = folds.sum(axis=0)
     fold_weights = np.array([_solve(total - own, ridge) for own in folds])
     curve = isotonic_curve(_out_of_fold_bins(spread, features, fold_weights))

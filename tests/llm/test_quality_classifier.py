@@ -68,6 +68,7 @@ def test_held_out_texts_are_told_apart_and_every_text_is_scored(spark, measured,
 def test_partitions_sum_to_the_same_model(measured, labels, monkeypatch):
     whole = fit_quality_model(measured, labels)
     monkeypatch.setattr(quality_classifier, "EXAMPLES_PER_TASK", 20)
+    monkeypatch.setattr(quality_classifier, "SUMS_PER_TASK", 4)
     assert fit_quality_model(measured, labels).weights == pytest.approx(whole.weights, abs=1e-8)
 
 
