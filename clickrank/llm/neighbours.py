@@ -1,24 +1,28 @@
 """Nearest neighbours by cosine, through multi-probe p-stable hashing and exact reranking.
 
 On unit vectors the largest cosine is the smallest Euclidean distance, which the hashes preserve.
-The buckets of every table are dealt into cells. A vector goes to one cell per table, a query to the
-cells of the buckets it probes, and a cell that grows too large is cut into tiles. Each tile scores
-its candidates exactly and passes on only its best, which are then merged over all tables.
+Queries and vectors meet in tiles of bounded size. A tile merges the candidates that its tables
+offer, scores them exactly and passes on only its best. Of two ways to form the tiles, which give
+the same result, the one that moves fewer vectors is taken:
+
+- In blocks: every block of queries meets every block of vectors, which is hashed into all tables on
+  arrival. A vector is moved once per block of queries, however many tables there are.
+- By bucket, for very many queries: the buckets of every table are dealt into cells. A vector goes
+  to one cell per table, a query to the cells that it probes, and a crowded cell is cut into tiles.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from clickrank.llm.arrays import from_lists, owners_of, run_offsets, to_lists, to_matrix
+from clickrank.llm.arrays import from_lists, owners_of, ranges, run_offsets, to_lists, to_matrix
 from clickrank.llm.stable_hashing import HashTables
-from clickrank.llm.workers import map_partitions
+from clickrank.llm.workers import map_partitions, prepare_workers
 from clickrank.operators.lookup import look_up
 from clickrank.operators.ordering import top_k
 from clickrank.runtime.scratch import store
@@ -27,12 +31,12 @@ QUERY_ID = "query_id"
 VEC_ID = "vec_id"
 VECTOR = "embedding"
 
-# Queries and candidates that are multiplied at a time.
-_BLOCK = 256
+# How many queries of a tile are answered at a time, and how many pairs are scored exactly.
+_QUERIES_AT_ONCE, _PAIRS_AT_ONCE = 64, 8192
 
 # Matrix products shortlist within this margin of the k-th best. It exceeds their rounding error.
 _MARGIN = 1e-9
-_NO_SCORE, _OWN_SCORE = -2.0, -3.0
+_NO_SCORE = -2.0
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class NeighbourSearch:
         k: Neighbours per query.
         recall: Share of true neighbours that the hashing is tuned to find.
         tuning_queries: Vectors whose true neighbours among all rows are computed for that.
-        max_tables: Most hash tables, and so copies of each vector in the shuffle.
+        max_tables: Most hash tables. Very many queries move a copy of each vector per table.
         probes: Buckets that a query visits per table.
         tile_rows: Vectors, and queries, per task. It bounds memory and changes no result.
         seed: Seed of the projections.
@@ -68,48 +72,96 @@ class _Vectors:
         self.units = self.values / self.norms[:, None]
 
 
-def _candidate_blocks(queries: pa.Table, rows: pa.Table) -> Iterator[tuple[np.ndarray, slice]]:
-    """Blocks of queries, each with a run of the rows, sorted by bucket, that they all probe."""
-    probed, offsets = from_lists(queries["buckets"])
-    order = np.argsort(probed)
-    asking, runs = owners_of(offsets)[order], run_offsets(probed[order])
-    held, wanted = from_lists(rows["buckets"])[0], probed[order][runs[:-1]]
-    firsts, stops = np.searchsorted(held, wanted), np.searchsorted(held, wanted, side="right")
-    for run in np.flatnonzero(firsts < stops):
-        some, stop = asking[runs[run] : runs[run + 1]], stops[run]
-        for at, first in product(range(0, len(some), _BLOCK), range(firsts[run], stop, _BLOCK)):
-            yield some[at : at + _BLOCK], slice(first, min(first + _BLOCK, stop))
-
-
-def _rerank_tile(tile: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's best ``k`` rows among those in its probed buckets."""
-    is_query = tile["is_query"].to_numpy()
-    queries, rows = tile.filter(is_query), tile.filter(~is_query)
-    rows = rows.take(np.argsort(from_lists(rows["buckets"])[0]))
-    query_ids, row_ids = queries[VEC_ID].to_numpy(), rows[VEC_ID].to_numpy()
-    left, right = _Vectors(queries[VECTOR], dimensions), _Vectors(rows[VECTOR], dimensions)
-
-    def keep_best(shortlists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        # Summed row by row, equal vectors get equal scores wherever they lie, so ties are exact.
-        query, row = pairs = np.hstack(shortlists)
-        dots = (left.values[query] * right.values[row]).sum(axis=1)
-        scores = dots / (left.norms[query] * right.norms[row])
-        order = np.lexsort((row_ids[row], -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        return pairs[:, best], scores[best]
-
-    leading = np.full((len(queries), k), _NO_SCORE)
-    shortlists, unranked = [np.zeros((2, 0), int)], 0
-    for asking, run in _candidate_blocks(queries, rows):
-        scores = left.units[asking] @ right.units[run].T
-        scores[query_ids[asking, None] == row_ids[run]] = _OWN_SCORE
-        leading[asking] = np.partition(np.hstack([leading[asking], scores]), -k)[:, -k:]
-        query, row = np.nonzero(scores >= leading[asking, :1] - _MARGIN)
-        shortlists.append(np.array([asking[query], run.start + row]))
-        if (unranked := unranked + len(row)) > _BLOCK**2 // 2:
-            shortlists, unranked = [keep_best(shortlists)[0]], 0
-    (query, row), scores = keep_best(shortlists)
-    return pa.table({QUERY_ID: query_ids[query], VEC_ID: row_ids[row], "score": scores})
+class _Buckets:
+    """The rows of a tile by their bucket in one table."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._rows = np.argsort(keys)
+        self._keys = keys[self._rows]
+
+    def mark(self, is_candidate: np.ndarray, askers: np.ndarray, probed: np.ndarray) -> None:
+        """In a matrix of queries by rows, mark for each asker the rows of its probed bucket."""
+        firsts = np.searchsorted(self._keys, probed)
+        sizes = np.searchsorted(self._keys, probed, side="right") - firsts
+        is_candidate[np.repeat(askers, sizes), self._rows[ranges(firsts, sizes)]] = True
+
+
+class _Tile:
+    """Some queries, and some of the rows among which they look for neighbours."""
+
+    def __init__(self, tile: pa.Table, dimensions: int) -> None:
+        is_query = tile["is_query"].to_numpy()
+        self.queries, self.rows = sides = tile.filter(is_query), tile.filter(~is_query)
+        self.asking, self.held = (_Vectors(side[VECTOR], dimensions) for side in sides)
+        self._query_ids, self._row_ids = (side[VEC_ID].to_numpy() for side in sides)
+
+    def _cosines(self, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Summed pair by pair, equal vectors score the same in any tile, so ties are exact."""
+        dots = np.empty(len(query))
+        for first in range(0, len(query), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            dots[some] = (self.asking.values[query[some]] * self.held.values[row[some]]).sum(axis=1)
+        return dots / (self.asking.norms[query] * self.held.norms[row])
+
+    def _best(self, some: slice, is_candidate: np.ndarray, k: int) -> pa.Table:
+        offered = np.flatnonzero(is_candidate.any(axis=0))
+        is_other = self._query_ids[some, None] != self._row_ids[offered]
+        is_candidate = is_candidate.take(offered, axis=1) & is_other
+        if len(offered) > k:
+            rough = self.asking.units[some] @ self.held.units[offered].T
+            kth_best = np.partition(np.where(is_candidate, rough, _NO_SCORE), -k)[:, [-k]]
+            is_candidate &= rough >= kth_best - _MARGIN
+        query, column = np.nonzero(is_candidate)
+        query, row = some.start + query, offered[column]
+        ids, scores = self._row_ids[row], self._cosines(query, row)
+        order = np.lexsort((ids, -scores, query))
+        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        return pa.table({QUERY_ID: self._query_ids[query], VEC_ID: ids, "score": scores}).take(best)
+
+    def rerank(self, mark: Callable[[slice, np.ndarray], None], k: int) -> pa.Table:
+        """Each query's best ``k`` of the rows that ``mark`` names for its slice of the queries."""
+        found = []
+        for first in range(0, max(1, len(self.queries)), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            is_candidate = np.zeros((len(self._query_ids[some]), len(self.rows)), bool)
+            mark(some, is_candidate)
+            found.append(self._best(some, is_candidate, k))
+        return pa.concat_tables(found).combine_chunks()
+
+
+def _search_block(members: pa.Table, hashing: HashTables, k: int) -> pa.Table:
+    """Hash the rows of a tile into every table, and answer its queries from all of them."""
+    tile = _Tile(members, hashing.dimensions)
+    tables = [_Buckets(hashing.buckets(tile.held.units, table)) for table in range(hashing.tables)]
+
+    def mark(some: slice, is_candidate: np.ndarray) -> None:
+        for table, buckets in enumerate(tables):
+            probed = hashing.probed_buckets(tile.asking.units[some], table)
+            buckets.mark(is_candidate, np.indices(probed.shape)[0].ravel(), probed.ravel())
+
+    return tile.rerank(mark, k)
+
+
+def _search_cell(members: pa.Table, hashing: HashTables, k: int) -> pa.Table:
+    """Answer the queries of a tile whose members bring their ``buckets`` of one table along."""
+    keys, offsets = from_lists(members["buckets"])
+    # Queries that are answered together then tend to share their candidates.
+    tile = _Tile(members.take(np.argsort(keys[offsets[:-1]])), hashing.dimensions)
+    buckets = _Buckets(from_lists(tile.rows["buckets"])[0])
+
+    def mark(some: slice, is_candidate: np.ndarray) -> None:
+        probed, by_query = from_lists(tile.queries["buckets"][some])
+        buckets.mark(is_candidate, owners_of(by_query), probed)
+
+    return tile.rerank(mark, k)
+
+
+def _tile_number(height: Column, width: Column) -> Column:
+    """Each tile of a query's row, or of a vector's column, in a grid of that many tiles."""
+    row, column = (F.pmod(F.xxhash64(VEC_ID), side) for side in (height, width))
+    across = F.sequence(row * width, (row + 1) * width - 1)
+    down = F.sequence(column, column + (height - 1) * width, width)
+    return F.explode(F.when(F.col("is_query"), across).otherwise(down))
 
 
 def _to_cells(vectors: DataFrame, hashing: HashTables, cells: int, is_query: bool) -> DataFrame:
@@ -171,26 +223,43 @@ class VectorIndex:
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return store(_usable(queries).where(F.size(VECTOR) == self.dimensions), "queries")
 
-    def _search(self, queries: DataFrame, hashing: HashTables) -> DataFrame:
-        k, tile_rows = self.search.k, self.search.tile_rows
-
-        def rerank(tile: pa.Table) -> pa.Table:
-            return _rerank_tile(tile, hashing.dimensions, k)
-
-        cells, is_query = 1 + 2 * self.size // tile_rows, F.col("is_query")
+    def _by_bucket(self, queries: DataFrame, hashing: HashTables) -> GroupedData:
+        tile_rows, is_query = self.search.tile_rows, F.col("is_query")
+        cells = 1 + 2 * self.size // tile_rows
         placed = _to_cells(self.vectors, hashing, cells, is_query=False)
         placed = placed.union(_to_cells(queries, hashing, cells, is_query=True))
         grids = placed.groupBy("cell").agg(
             F.ceil(F.count_if(is_query) / tile_rows).alias("height"),
             F.ceil(F.count_if(~is_query) / tile_rows).alias("width"),
         )
-        height, width, ticket = F.col("height"), F.col("width"), F.xxhash64(VEC_ID)
-        row, column = F.pmod(ticket, height), F.pmod(ticket, width)
-        across = F.sequence(row * width, (row + 1) * width - 1)
-        down = F.sequence(column, column + (height - 1) * width, width)
+        height, width = F.col("height"), F.col("width")
         sized = look_up(placed, store(grids.where(height * width > 0), "cells"), ["cell"], "inner")
-        tiled = sized.withColumn("tile", F.explode(F.when(is_query, across).otherwise(down)))
-        tiles = tiled.drop("height", "width").groupBy("cell", "tile")
+        tiled = sized.withColumn("tile", _tile_number(height, width))
+        return tiled.drop("height", "width").groupBy("cell", "tile")
+
+    def _in_blocks(self, queries: DataFrame, height: int, width: int) -> GroupedData:
+        # A tile is little data but much work, so Spark must not merge tasks by their size.
+        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(height * width, partitions)
+        # Spread out first, few queries do not leave one task to write all their copies.
+        spread = queries.repartition(tasks).withColumn("is_query", F.lit(True))
+        members = self.vectors.withColumn("is_query", F.lit(False)).union(spread)
+        tile = _tile_number(*(F.lit(side).cast("long") for side in (height, width)))
+        return members.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
+
+    def _search(self, queries: DataFrame, hashing: HashTables) -> DataFrame:
+        k, asked = self.search.k, queries.count()
+        height, width = (max(1, -(-size // self.search.tile_rows)) for size in (asked, self.size))
+        moved_in_blocks = height * self.size + width * asked
+        if not hashing.hashes or moved_in_blocks <= hashing.tables * (self.size + asked):
+            tiles, search_tile = self._in_blocks(queries, height, width), _search_block
+        else:
+            tiles, search_tile = self._by_bucket(queries, hashing), _search_cell
+
+        def rerank(tile: pa.Table) -> pa.Table:
+            return search_tile(tile, hashing, k)
+
+        prepare_workers(queries.sparkSession)
         found = tiles.applyInArrow(rerank, f"{QUERY_ID} long, {VEC_ID} long, score double")
 
         # A neighbour that several tables find has one dense rank. Spark cuts before it shuffles.

@@ -67,6 +67,35 @@ def test_recall_and_exact_scores_with_a_hot_cluster(spark):
     assert all(math.isclose(found[pair][1], expected[pair][1], abs_tol=1e-14) for pair in shared)
 
 
+def test_blocks_and_buckets_both_give_the_best_of_all_probed_rows(spark):
+    matrix = np.random.default_rng(2).normal(size=(600, 8))
+    matrix[400:] = matrix[0] * 2.0 ** np.arange(200)[:, None]
+    vectors, units = dict(enumerate(matrix.tolist())), matrix / np.hypot.reduce(matrix, 1)[:, None]
+    hashing = HashTables(8, tables=3, hashes=4, width=1.5, probes=4)
+    is_probed = sum(
+        (hashing.probed_buckets(units, at)[..., None] == hashing.buckets(units, at)).any(axis=1)
+        for at in range(hashing.tables)
+    )
+    expected = {}
+    for query, probed in enumerate(map(np.flatnonzero, is_probed)):
+        offered = {row: vectors[row] for row in probed} if len(probed) > 5 else vectors
+        expected |= brute_force(offered, [query])
+    assert expected.keys() != brute_force(vectors, vectors).keys()
+
+    rows = table(spark, vectors.items(), COLUMNS)
+    few_blocks, many_blocks = 300, 50
+    for tile_rows in (few_blocks, many_blocks):
+        index = VectorIndex.build(rows, NeighbourSearch(tile_rows=tile_rows))
+        assert_same_neighbours(as_pairs(index.neighbours(rows, hashing)), expected)
+
+
+def test_tiles_without_queries_or_without_rows(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(7, 3)).tolist()))
+    rows = table(spark, vectors.items(), COLUMNS)
+    found = VectorIndex.build(rows, NeighbourSearch(tile_rows=1)).exact_neighbours(rows)
+    assert_same_neighbours(as_pairs(found), brute_force(vectors, vectors))
+
+
 def test_unusable_vectors_take_no_part_and_short_queries_are_completed(spark):
     usable = {0: [1.0, 0.0], 1: [2.0, 0.0], 2: [1.0, 0.0], 3: [-1.0, 0.5], 4: [0.0, 3.0]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
