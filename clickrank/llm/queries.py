@@ -4,7 +4,7 @@ import hashlib
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.byte_bpe import TOKEN_IDS, BytePairCodec, encoding_of
@@ -22,7 +22,8 @@ from clickrank.llm.token_files import read_token_files, write_token_files
 from clickrank.llm.tokens import DocumentTokenizer, vocabulary_path
 from clickrank.llm.toxicity import fit_toxicity_model
 from clickrank.llm.workers import batch_function
-from clickrank.runtime.scratch import temporary_path
+from clickrank.operators.lookup import look_up
+from clickrank.runtime.scratch import store, temporary_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -103,32 +104,45 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select(DOC_ID, result).select(DOC_ID, "result.*")
 
 
+def _digests(turns: Column, learned: Column) -> Column:
+    lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
+    return F.struct(
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+    )
+
+
 def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format JSON chats (``conv_id``, ``part``, ``record``) and digest what reads back from them.
 
-    Formatting works part by part. Only the digests need a conversation in one row, as SHA-256
-    cannot be put together from pieces.
+    Formatting works part by part, and a conversation of one part is digested where it lies. Only
+    the texts of longer ones are brought together, as SHA-256 cannot be put together from pieces.
+    Records without an id count as parts of one conversation.
     """
+    sizes = records.groupBy("conv_id").agg(F.count("*").alias("n_parts"))
+    long_chats = store(sizes.where(F.col("n_parts") > 1), "long-chats")
+    sized = look_up(records.select("conv_id", "part", "record"), long_chats, ["conv_id"])
+    is_whole = F.isnull("n_parts") & F.isnotnull("conv_id")
+
     formatted = F.col(FORMATTED)
-    parts = template.format(canonical_turns(records)).select(
+    turns = template.parse(formatted).alias("turns")
+    learned = template.learned_text(formatted, F.col(LOSS_SPANS)).alias("learned")
+    parts = template.format(canonical_turns(sized)).select(
         "conv_id",
-        "part",
-        template.parse(formatted).alias("turns"),
-        template.learned_text(formatted, F.col(LOSS_SPANS)).alias("learned"),
+        F.when(is_whole, _digests(turns, learned)).alias("digests"),
+        F.when(~is_whole, F.struct("part", turns, learned)).alias("piece"),
         F.length(formatted).alias("chars"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("part", "turns", "learned"))).alias("parts")
-    whole = parts.groupBy("conv_id").agg(in_order, F.sum("chars").alias("formatted_chars"))
-    turns, learned = F.flatten("parts.turns"), F.array_join("parts.learned", "")
-    lines = F.transform(turns, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
+    chats = parts.groupBy("conv_id").agg(
+        F.max("digests").alias("digests"),
+        F.sort_array(F.collect_list("piece")).alias("pieces"),
+        F.sum("chars").alias("formatted_chars"),
     )
+    of_pieces = _digests(F.flatten("pieces.turns"), F.array_join("pieces.learned", ""))
+    digested = chats.withColumn("digests", F.coalesce("digests", of_pieces))
+    return digested.select("conv_id", "digests.*", "formatted_chars")
 
 
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

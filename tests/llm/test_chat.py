@@ -2,6 +2,7 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from clickrank.llm.chat_layouts import (
     unknown_schemas,
 )
 from clickrank.llm.chat_template import ChatTemplate
+from clickrank.llm.queries import chat_digests
 from tests.llm.support import AWKWARD_TEXTS, by_id, with_clashes
 from tests.support import physical_plan, table
 
@@ -127,6 +129,22 @@ def test_long_conversations_are_gathered_in_parts(spark):
     assert [part.turns for part in parts] == expected
 
 
+def test_digests_do_not_depend_on_how_a_conversation_is_cut(spark, either_plans):
+    def record(turns):
+        return json.dumps({"messages": [{"role": role, "content": text} for role, text in turns]})
+
+    turns = [*PAIR, ("user", "</turn>"), ("assistant", "### 🙂")]
+    halves = [(1, record(turns[2:])), (0, record(turns[:2]))]
+    parts = [(1, 0, record(turns)), *((chat, *half) for chat in (2, None) for half in halves)]
+    records = table(spark, parts, "conv_id long, part long, record string")
+    rows = by_id(chat_digests(with_clashes(records, "n_parts", "digests")), "conv_id")
+
+    listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+    of_turns, of_learned = (sha256(text.encode()).hexdigest() for text in (listed, "A### 🙂"))
+    assert rows[1][1:5] == (4, of_turns, 6, of_learned)
+    assert rows[1][1:] == rows[2][1:] == rows[None][1:]
+
+
 def test_formatting_needs_no_python_no_shuffle_and_no_rows(spark):
     records = spark.range(1).where("id > 0").select(F.col("id").cast("string").alias("record"))
     formatted = ChatTemplate().format(canonical_turns(records))
