@@ -121,6 +121,9 @@ class ShingleWeights:
     ``df`` is the exact number of the ``N`` documents that hold it. All shingles up to the ``floor``
     count as equally rare. So a few copies do not devalue the very shingles they share, and only
     the common shingles have to be listed.
+
+    No shingle falls below ``least_weight`` times the weight of a rare one. Otherwise a text copied
+    into a third of the corpus would weigh so little that a few edits set its copies apart.
     """
 
     size: int
@@ -128,10 +131,15 @@ class ShingleWeights:
     floor: int
     common_hashes: np.ndarray
     common_counts: np.ndarray
+    least_weight: float
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, size: int, max_common: int = MAX_COMMON_SHINGLES
+        cls,
+        docs: DataFrame,
+        size: int,
+        max_common: int = MAX_COMMON_SHINGLES,
+        least_weight: float = 0.0,
     ) -> "ShingleWeights":
         """Count every shingle of every document.
 
@@ -145,14 +153,18 @@ class ShingleWeights:
         hashes, counts = (column.to_numpy() for column in common.toArrow().sort_by("shingle"))
         stopper = np.uint64(1 << _HASH_BITS)
         listed = np.append(hashes.astype(np.uint64), stopper), np.append(counts, floor)
-        return cls(size, documents, floor, *listed)
+        return cls(size, documents, floor, *listed, least_weight)
+
+    def _rarity(self, frequencies: np.ndarray | int) -> np.ndarray:
+        return 1 + np.log((1 + self.documents) / (1 + frequencies))
 
     def weigh(self, texts: pa.Array) -> Iterator[WeightedSet]:
         """The weighted shingles of each text."""
+        least = self.least_weight * self._rarity(self.floor)
         for hashes, counts, offsets in _shingles(texts, self.size):
             places = np.searchsorted(self.common_hashes, hashes)
             is_common = self.common_hashes[places] == hashes
             frequencies = np.where(is_common, self.common_counts[places], self.floor)
-            weights = counts * (1 + np.log((1 + self.documents) / (1 + frequencies)))
+            weights = counts * np.maximum(self._rarity(frequencies), least)
             for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
                 yield WeightedSet(hashes[start:end], weights[start:end])

@@ -22,14 +22,15 @@ from tests.llm.support import AWKWARD_TEXTS, by_id, documents, edited, prose, wi
 from tests.support import table
 
 
-def plain_weights(texts, floor=1):
+def plain_weights(texts, floor=1, least_weight=0):
     words = [[word.decode().lower() for word in (text or "").encode().split()] for text in texts]
     windows = ([tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))] for own in words)
     counts = list(map(Counter, windows))
     frequencies = Counter(shingle for own in counts for shingle in own)
 
     def rarity(shingle):
-        return 1 + math.log((1 + len(texts)) / (1 + max(floor, frequencies[shingle])))
+        own = 1 + math.log((1 + len(texts)) / (1 + max(floor, frequencies[shingle])))
+        return max(own, least_weight * (1 + math.log((1 + len(texts)) / (1 + floor))))
 
     return [Counter({key: count * rarity(key) for key, count in own.items()}) for own in counts]
 
@@ -84,16 +85,28 @@ def test_classes_equal_those_of_all_pairs(spark, either_plans):
     for seed in range(12):
         texts.append(edited(texts[-1], 3, seed))
     random.Random(0).shuffle(texts)
-    weights, numbers = plain_weights(texts), range(len(texts))
+    search = DuplicateSearch(tile_texts=8)
+    weights, numbers = plain_weights(texts, least_weight=search.least_weight), range(len(texts))
     pairs = combinations(numbers, 2)
     links = [(a, b) for a, b in pairs if plain_jaccard(weights[a], weights[b]) >= 0.8]
 
     docs = with_clashes(documents(spark, texts), "node", "sketch", "class_id", "digest")
-    rows = by_id(near_duplicate_classes(docs, DuplicateSearch(tile_texts=8)))
+    rows = by_id(near_duplicate_classes(docs, search))
     assert {number: row.class_id for number, row in rows.items()} == plain_classes(numbers, links)
     assert all(row.kept == (row.doc_id == row.class_id) for row in rows.values())
 
 
+def test_near_copies_that_fill_a_third_of_the_corpus_are_one_class(spark):
+    original, notice = prose(200, seed=1), prose(60, seed=2)
+    copies = [edited(original, 2, seed) for seed in range(999)]
+    others = [f"{prose(25, seed)} {notice * (seed % 2)}" for seed in range(10, 2010)]
+    texts = [original, *copies, *others]
+    assert plain_jaccard(*plain_weights(texts)[:2]) < 0.8
+
+    rows = by_id(near_duplicate_classes(documents(spark, texts)))
+    assert [rows[number].class_id for number in range(3000)] == [0] * 1000 + [*range(1000, 3000)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long = prose(30_000, seed=5)
     stay = [("a", 1, long), ("b", 4, None), ("c", 6, "alone"), ("d", None, "alone")]
