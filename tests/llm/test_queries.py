@@ -14,6 +14,7 @@ import pytest
 from clickrank.llm import queries
 from clickrank.llm.byte_bpe import BytePairCodec
 from clickrank.llm.tokens import vocabulary_path
+from clickrank.llm.toxicity import fit_toxicity_model
 from tests.llm.support import by_id
 from tests.llm.test_neighbours import as_pairs, brute_force
 from tests.llm.test_quality_rules import plain_counts
@@ -63,6 +64,19 @@ def test_toxicity_grades_agree_with_the_labels(spark, medium_tables, texts):
     assert np.mean([rows[at].toxic == labels[at] for at in labels]) > 0.98
 
 
+def test_toxicity_is_recognised_in_held_out_documents(spark, large_tables):
+    docs, labels = (queries.read_table(spark, large_tables, one) for one in ("documents", "labels"))
+    known = labels.where("doc_id % 3 > 0")
+    model = fit_toxicity_model(docs, known, severity_steps=queries.SEVERITY_STEPS)
+    rows = by_id(model.score(docs).select("doc_id", "toxic"))
+    truth = read_column(large_tables, "labels", "toxic")
+    false_alarms, caught = (
+        np.mean([rows[at].toxic for at in truth if at % 3 == 0 and truth[at] == label])
+        for label in (0, 1)
+    )
+    assert caught > 0.9 and false_alarms < 0.01
+
+
 def test_token_files_hold_the_library_ids(spark, medium_tables, texts, plain_ids):
     rows, start = by_id(queries.token_file_checksums(spark, medium_tables)), 0
     for number, ids in zip(texts, map(plain_ids, texts.values())):
