@@ -2,11 +2,14 @@
 
 A shingle is ``size`` consecutive lower-cased words, known by a 48-bit hash. A text with fewer words
 has the one shingle of all its words, and all texts without words share the empty shingle.
+
+Document frequencies are exact at any corpus size. Those of a small corpus are broadcast. A larger
+one is dealt into blocks, and each block is sent the frequencies of just its own shingles.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +29,19 @@ from clickrank.llm.arrays import (
     to_binary,
 )
 from clickrank.llm.texts import TEXT, Words, whole_text
-from clickrank.llm.workers import map_partitions
+from clickrank.llm.workers import map_partitions, prepare_workers
 
 MAX_COMMON_SHINGLES = 8_000_000
 
-# One task adds up the counts of as many shingles as this much text has.
+FREQUENCIES = "frequencies"
+
+# One task adds up the counts of as many shingles as this much text has. A block is as large.
 TEXT_BYTES_PER_RANGE = 12 << 20
 
 # Beside a hash, a 64-bit word has room for the number of a text in its batch, or for a count.
 _HASH_BITS, _SPARE_BITS = 48, 16
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_TEXT_BYTES_PER_BATCH = 1 << 20
 
 
 class WeightedSet(NamedTuple):
@@ -114,23 +120,96 @@ def common_shingles(docs: DataFrame, size: int, above: int, hash_ranges: int) ->
     return counted.groupBy("range").applyInArrow(add_up, "shingle long, documents long")
 
 
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compress equally long integer columns, with bytes of the same significance side by side."""
+    words = np.stack([column.astype("<u8", copy=False) for column in columns], axis=1)
+    planes = words.view(np.uint8).T.tobytes()
+    return len(words).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, columns: int) -> np.ndarray:
+    """The columns that went into ``_pack``, as the rows of a matrix."""
+    length = int.from_bytes(packed[:4], "little")
+    planes = np.frombuffer(pa.decompress(packed[4:], 8 * columns * length, "zstd"), np.uint8)
+    return planes.reshape(8 * columns, length).T.copy().view("<u8").T
+
+
+class _Shared:
+    """The document frequencies of the shingles that several documents hold."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        order = np.argsort(hashes)
+        stopper = np.uint64(1 << _HASH_BITS)
+        self._hashes = np.append(hashes[order].astype(np.uint64), stopper)
+        self._counts = np.append(counts[order].astype(np.int64), 1)
+
+    def frequencies(self, hashes: np.ndarray) -> np.ndarray:
+        """How many documents hold each shingle: one, unless it is listed."""
+        places = np.searchsorted(self._hashes, hashes)
+        return np.where(self._hashes[places] == hashes, self._counts[places], 1)
+
+
+def _batches(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Cut a block of documents into batches that keep the working arrays small."""
+    starts = offsets_of(pc.binary_length(block[TEXT]).to_numpy())[:-1]
+    for first, end in pairwise(run_offsets(starts // _TEXT_BYTES_PER_BATCH)):
+        yield from block.slice(first, end - first).combine_chunks().to_batches()
+
+
+def _shared_by_block(docs: DataFrame, size: int, hash_ranges: int) -> DataFrame:
+    """Per ``block``, packed ``entries``: its shingles that several documents hold, and how many.
+
+    A block sends its own counts to their ranges of hashes, and each range answers with the totals.
+    However common a shingle is, it travels once per block in either direction.
+    """
+    range_width = -(-(1 << _HASH_BITS) // hash_ranges)
+
+    def count(block: pa.Table) -> pa.Table:
+        found = [own for batch in _batches(block) for own, _, _ in _shingles(batch[TEXT], size)]
+        hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+        numbers = (hashes // range_width).view(np.int64)
+        runs = run_offsets(numbers)
+        entries = [_pack(hashes[start:end], counts[start:end]) for start, end in pairwise(runs)]
+        columns = [numbers[runs[:-1]], pa.repeat(block["block"][0], len(entries)), entries]
+        return pa.table(columns, ["range", "block", "entries"])
+
+    def answer(counted: pa.Table) -> pa.Table:
+        parts = [_unpack(packed.as_py(), 2) for packed in counted["entries"]]
+        in_order = np.concatenate([hashes for hashes, _ in parts])
+        in_order.sort()
+        between_blocks = in_order[1:][in_order[1:] == in_order[:-1]]
+        within_blocks = [hashes[counts > 1] for hashes, counts in parts]
+        stopper = np.array([1 << _HASH_BITS], np.uint64)
+        shared = np.sort(np.concatenate([between_blocks, *within_blocks, stopper]))
+        shared = shared[run_offsets(shared)[:-1]]
+        totals, held = np.zeros(len(shared), np.uint64), []
+        for hashes, counts in parts:
+            places = np.searchsorted(shared, hashes)
+            is_shared = shared[places] == hashes
+            held.append(places[is_shared])
+            totals[held[-1]] += counts[is_shared]
+        entries = [_pack(shared[places], totals[places]) for places in held]
+        return pa.table([counted["block"], entries], ["block", "entries"])
+
+    prepare_workers(docs.sparkSession)
+    counted = docs.groupBy("block").applyInArrow(count, "range long, block long, entries binary")
+    return counted.groupBy("range").applyInArrow(answer, "block long, entries binary")
+
+
 @dataclass(frozen=True)
 class ShingleWeights:
-    """Weighs a shingle by its count in the text times ``1 + ln((1 + N) / (1 + max(df, floor)))``.
+    """Weighs a shingle by its count in the text times ``1 + ln((1 + N) / (1 + df))``.
 
-    ``df`` is the exact number of the ``N`` documents that hold it. All shingles up to the ``floor``
-    count as equally rare. So a few copies do not devalue the very shingles they share, and only
-    the common shingles have to be listed.
+    ``df`` is the exact number of the ``N`` documents that hold it.
 
-    No shingle falls below ``least_weight`` times the weight of a rare one. Otherwise a text copied
-    into a third of the corpus would weigh so little that a few edits set its copies apart.
+    No shingle falls below ``least_weight`` times the weight of a unique one. Otherwise a text
+    copied into a third of the corpus would weigh so little that a few edits set its copies apart.
     """
 
     size: int
     documents: int
-    floor: int
-    common_hashes: np.ndarray
-    common_counts: np.ndarray
+    text_bytes: int
+    is_small: bool
     least_weight: float
 
     @classmethod
@@ -141,30 +220,77 @@ class ShingleWeights:
         max_common: int = MAX_COMMON_SHINGLES,
         least_weight: float = 0.0,
     ) -> "ShingleWeights":
-        """Count every shingle of every document.
+        """Measure the corpus.
 
-        The floor is the share ``1 / max_common`` of the most shingles that so much text can have.
-        At any corpus size, fewer than ``max_common`` shingles can therefore exceed it.
+        It is small if so much text cannot have more than ``max_common`` shingles that several
+        documents hold. That chooses how the frequencies reach the texts and changes no weight.
         """
         sizes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(TEXT))))
         documents, text_bytes = sizes.first()
-        floor = math.ceil((documents + text_bytes / 2) / max_common)
-        common = common_shingles(docs, size, floor, 1 + text_bytes // TEXT_BYTES_PER_RANGE)
-        hashes, counts = (column.to_numpy() for column in common.toArrow().sort_by("shingle"))
-        stopper = np.uint64(1 << _HASH_BITS)
-        listed = np.append(hashes.astype(np.uint64), stopper), np.append(counts, floor)
-        return cls(size, documents, floor, *listed, least_weight)
+        most_shingles = documents + text_bytes / 2
+        return cls(size, documents, text_bytes, most_shingles / 2 <= max_common, least_weight)
 
     def _rarity(self, frequencies: np.ndarray | int) -> np.ndarray:
         return 1 + np.log((1 + self.documents) / (1 + frequencies))
 
-    def weigh(self, texts: pa.Array) -> Iterator[WeightedSet]:
-        """The weighted shingles of each text."""
-        least = self.least_weight * self._rarity(self.floor)
+    def _weights(self, counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        return counts * np.maximum(self._rarity(frequencies), self.least_weight * self._rarity(1))
+
+    def _map_batches(
+        self,
+        docs: DataFrame,
+        function: Callable[[pa.RecordBatch, _Shared], pa.RecordBatch],
+        columns: str,
+    ) -> DataFrame:
+        """Apply ``function`` to each batch and to frequencies that cover all its shingles."""
+        spark, hash_ranges = docs.sparkSession, 1 + self.text_bytes // TEXT_BYTES_PER_RANGE
+        if self.is_small:
+            common = common_shingles(docs, self.size, 1, hash_ranges).toArrow()
+            listed = spark.sparkContext.broadcast(_Shared(*(part.to_numpy() for part in common)))
+            return map_partitions(
+                docs, lambda batches: (function(batch, listed.value) for batch in batches), columns
+            )
+
+        def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
+            parts = [_unpack(packed.as_py(), 2) for packed in answers["entries"]]
+            shared = _Shared(*np.concatenate(parts, axis=1))
+            return pa.Table.from_batches([function(batch, shared) for batch in _batches(block)])
+
+        blocks = max(hash_ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # A row's block follows from its values, so a task that is run again deals it the same way.
+        dealt = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)))
+        answers = _shared_by_block(dealt, self.size, blocks)
+        return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, columns)
+
+    def sketch(self, docs: DataFrame, draw: Callable[[WeightedSet], np.ndarray]) -> DataFrame:
+        """Replace each text of the fitted corpus by its ``sketch`` and its ``frequencies``.
+
+        The sketch holds the bytes that ``draw`` makes of the text's weighted shingles. With the
+        frequencies, ``weigh`` gives the same weights again wherever the text goes.
+        """
+        others = docs.drop(TEXT).dtypes
+        names = [name for name, _ in others]
+
+        def describe(batch: pa.RecordBatch, shared: _Shared) -> pa.RecordBatch:
+            coded, sketches, packed = batch[TEXT].dictionary_encode(), [], []
+            for hashes, counts, offsets in _shingles(coded.dictionary, self.size):
+                frequencies = shared.frequencies(hashes)
+                weights = self._weights(counts, frequencies)
+                for start, end in pairwise(offsets.tolist()):
+                    weighted = WeightedSet(hashes[start:end], weights[start:end])
+                    sketches.append(draw(weighted).tobytes())
+                    packed.append(_pack(frequencies[start:end]))
+            added = (pa.array(own, pa.binary()).take(coded.indices) for own in (sketches, packed))
+            kept = batch.select(names).columns
+            return pa.record_batch([*kept, *added], [*names, "sketch", FREQUENCIES])
+
+        columns = [*others, ("sketch", "binary"), (FREQUENCIES, "binary")]
+        return self._map_batches(docs, describe, ", ".join(map(" ".join, columns)))
+
+    def weigh(self, texts: pa.Array, frequencies: pa.Array) -> Iterator[WeightedSet]:
+        """The weighted shingles of each text, given the ``frequencies`` that ``sketch`` found."""
+        packed = iter(frequencies.to_pylist())
         for hashes, counts, offsets in _shingles(texts, self.size):
-            places = np.searchsorted(self.common_hashes, hashes)
-            is_common = self.common_hashes[places] == hashes
-            frequencies = np.where(is_common, self.common_counts[places], self.floor)
-            weights = counts * np.maximum(self._rarity(frequencies), least)
-            for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-                yield WeightedSet(hashes[start:end], weights[start:end])
+            for start, end in pairwise(offsets.tolist()):
+                weights = self._weights(counts[start:end], _unpack(next(packed), 1)[0])
+                yield WeightedSet(hashes[start:end], weights)

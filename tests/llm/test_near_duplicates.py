@@ -22,15 +22,15 @@ from tests.llm.support import AWKWARD_TEXTS, by_id, documents, edited, prose, wi
 from tests.support import table
 
 
-def plain_weights(texts, floor=1, least_weight=0):
+def plain_weights(texts, least_weight=0):
     words = [[word.decode().lower() for word in (text or "").encode().split()] for text in texts]
     windows = ([tuple(own[at : at + 5]) for at in range(max(1, len(own) - 4))] for own in words)
     counts = list(map(Counter, windows))
     frequencies = Counter(shingle for own in counts for shingle in own)
 
     def rarity(shingle):
-        own = 1 + math.log((1 + len(texts)) / (1 + max(floor, frequencies[shingle])))
-        return max(own, least_weight * (1 + math.log((1 + len(texts)) / (1 + floor))))
+        own = 1 + math.log((1 + len(texts)) / (1 + frequencies[shingle]))
+        return max(own, least_weight * (1 + math.log((1 + len(texts)) / 2)))
 
     return [Counter({key: count * rarity(key) for key, count in own.items()}) for own in counts]
 
@@ -61,10 +61,37 @@ def test_sketches_agree_as_often_as_the_weights_overlap(size):
 def test_weights_follow_exact_document_frequencies(spark, monkeypatch, max_common):
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_RANGE", 9000)
     texts = [" ".join(prose(20, seed % kinds) for kinds in (2, 20, 60)) for seed in range(60)]
-    weights = ShingleWeights.fit(documents(spark, texts), 5, max_common)
-    assert (weights.floor > 1) == (max_common == 4000)
-    for found, plain in zip(weights.weigh(pa.array(texts)), plain_weights(texts, weights.floor)):
+    docs = documents(spark, texts)
+    weights = ShingleWeights.fit(docs, 5, max_common)
+    assert weights.is_small == (max_common != 4000)
+    rows = by_id(weights.sketch(docs, lambda own: own.weights))
+    for number, plain in enumerate(plain_weights(texts)):
+        (found,) = weights.weigh(pa.array([texts[number]]), pa.array([rows[number].frequencies]))
         assert sorted(found.weights) == pytest.approx(sorted(plain.values()))
+        assert np.frombuffer(rows[number].sketch) == pytest.approx(found.weights)
+
+
+@pytest.mark.parametrize("max_common", [10**6, 100])
+def test_a_shared_passage_weighs_less_whatever_is_broadcast(spark, max_common):
+    notice, footer, article = prose(170, seed=1), prose(60, seed=2), prose(200, seed=3)
+    texts = [article, f"{article} {footer}"]
+    texts += [f"{notice} {prose(16, seed)}" for seed in range(10, 40)]
+    texts += [f"{prose(60, seed)} {footer}" for seed in range(40, 70)]
+    search = DuplicateSearch(max_common=max_common)
+    exact, flat = plain_weights(texts, least_weight=0.5), plain_weights(texts, least_weight=1)
+    assert plain_jaccard(*flat[:2]) < 0.8 < plain_jaccard(*exact[:2])
+    assert plain_jaccard(*exact[2:4]) < 0.8 < plain_jaccard(*flat[2:4])
+
+    rows = by_id(near_duplicate_classes(documents(spark, texts), search))
+    assert [rows[number].class_id for number in range(62)] == [0, 0, *range(2, 62)]
+
+
+def test_texts_under_one_id_keep_their_own_frequencies(spark):
+    short, long = prose(100, seed=1), prose(300, seed=2)
+    texts = [(1, short), (2, long), (2, edited(short, 1, seed=0)), (3, prose(50, seed=3))]
+    docs = table(spark, texts, "doc_id long, text string")
+    rows = near_duplicate_classes(docs, DuplicateSearch(max_common=1)).collect()
+    assert sorted((row.doc_id, row.class_id) for row in rows) == [(1, 1), (2, 1), (2, 1), (3, 3)]
 
 
 def test_components_of_long_paths_stars_and_cycles(spark):
@@ -77,7 +104,8 @@ def test_components_of_long_paths_stars_and_cycles(spark):
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
-def test_classes_equal_those_of_all_pairs(spark, either_plans):
+@pytest.mark.parametrize("max_common", [shingles.MAX_COMMON_SHINGLES, 100])
+def test_classes_equal_those_of_all_pairs(spark, either_plans, max_common):
     texts = [*AWKWARD_TEXTS[:-3], "The  Same\nrow", "the same row", *[prose(150, seed=1)] * 30]
     texts += [edited(prose(400, seed=2), 1 + seed % 7, seed) for seed in range(70)]
     texts += [f"{prose(120, seed=3)} {prose(30, seed)}" for seed in range(10, 40)]
@@ -85,7 +113,7 @@ def test_classes_equal_those_of_all_pairs(spark, either_plans):
     for seed in range(12):
         texts.append(edited(texts[-1], 3, seed))
     random.Random(0).shuffle(texts)
-    search = DuplicateSearch(tile_texts=8)
+    search = DuplicateSearch(tile_texts=8, max_common=max_common)
     weights, numbers = plain_weights(texts, least_weight=search.least_weight), range(len(texts))
     pairs = combinations(numbers, 2)
     links = [(a, b) for a, b in pairs if plain_jaccard(weights[a], weights[b]) >= 0.8]
