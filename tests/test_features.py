@@ -2,12 +2,15 @@
 
 import pytest
 
+from clickrank.operators import lookup
 from clickrank.operators.audit import count_bad_rows, measure_drift
 from clickrank.operators.columns import feature_names
 from clickrank.operators.narrowing import ColumnRange, narrow, profile_numbers
 from clickrank.operators.vocabulary import apply_vocabulary, build_vocabulary
-from clickrank.plans.features import derive_features
+from clickrank.plans.features import derive_features, features_from_raw
+from clickrank.plans.workspace import Workspace
 from clickrank.queries import audiences, features
+from clickrank.runtime import limits
 from clickrank.schema import LABELLED
 from tests.support import NAN, assert_same_rows, impression, physical_plan, spark_log, table, tuples
 
@@ -123,3 +126,22 @@ def test_scans_read_only_what_they_need(spark, small_tables, configure):
     assert plan.count("struct<dt:string,creative_image_md5:string,bid_floor:double>") == 2
     plan = physical_plan(audiences.validation_top_ten(spark, small_tables))
     assert "EqualTo(dt,2023-05-13)" in plan
+
+
+def test_only_a_day_with_too_many_groups_is_shuffled(spark, tmp_path, configure, monkeypatch):
+    users = {"2023-05-10": 20, "2023-05-11": 60, "2023-05-12": 20, "2023-05-13": 20, "": 2, None: 1}
+    rows = [impression(dt=day, uid=str(n)) for day, count in users.items() for n in range(count)]
+    logs, workspace = {LABELLED: spark_log(spark, rows)}, Workspace(str(tmp_path))
+    shuffled, join = [], lookup.salted_join
+
+    def counted_join(left, *arguments):
+        shuffled.append(left.count())
+        return join(left, *arguments)
+
+    expected = tuples(features_from_raw(logs, workspace)[LABELLED])
+    configure(limits.BROADCAST_BYTES, 4000)
+    monkeypatch.setattr(lookup, "salted_join", counted_join)
+    found = features_from_raw(logs, workspace)[LABELLED]
+    assert_same_rows(found, expected)
+    assert shuffled == [60]
+    assert found.where("image_dt_count IS NULL").count() == 1

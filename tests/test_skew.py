@@ -6,14 +6,17 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.operators import group_features, skew
+from clickrank.operators import category_lookup, group_features, skew
 from clickrank.operators.category_lookup import look_up_categories
+from clickrank.operators.click_rates import apply_click_rates, learn_click_rates, rate_names
 from clickrank.operators.columns import feature_inputs
 from clickrank.operators.distinct import count_distinct_values, distinct_values
 from clickrank.operators.lookup import Lookup, look_up
 from clickrank.operators.ordering import best_first, number_rows, top_k
 from clickrank.operators.skew import find_hot_keys, key_hash
+from clickrank.operators.vocabulary import apply_vocabulary, build_vocabulary
 from clickrank.runtime import limits
+from clickrank.runtime.scratch import store
 from clickrank.schema import LABELLED
 from clickrank.sources.tables import read_log
 from tests.support import assert_same_rows, physical_plan, table, tuples
@@ -75,6 +78,30 @@ def test_only_columns_with_many_values_are_shuffled(spark, configure):
     assert_same_rows(coded, [(10, "7", None, 7), (11, "x", None, None), (None, "1", None, 1)])
 
 
+@pytest.mark.parametrize("payload, names", [("code", ["a"]), ("code", ["a", "b"]), ("rate", ["a"])])
+def test_only_rows_with_a_rare_value_are_shuffled(spark, configure, monkeypatch, payload, names):
+    values = [(n, 0, str(n) if n < 60 else None, str(n if n < 60 else 0)) for n in range(1, 200)]
+    rows = table(spark, values, "id int, click int, a string, b string")
+    vocabulary = store(build_vocabulary({LABELLED: rows.where("id > 5")}, names), "codes")
+    rates = store(learn_click_rates(rows.where("id > 5"), names), "rates")
+    shuffled, join = [], category_lookup.salted_join
+
+    def encode():
+        if payload == "code":
+            return apply_vocabulary(rows, vocabulary, names)
+        return apply_click_rates(rows, rates, rate_names(names))
+
+    def counted_join(left, *arguments):
+        shuffled.append(left)
+        return join(left, *arguments)
+
+    expected = tuples(encode())
+    configure(limits.BROADCAST_BYTES, 1000)
+    monkeypatch.setattr(category_lookup, "salted_join", counted_join)
+    assert_same_rows(encode(), expected)
+    assert shuffled[-1].count() == 59
+
+
 def test_small_columns_share_one_broadcast(spark, skewed):
     entries = [("id", "1", 10), ("key", "0", 20)]
     codes = table(spark, entries, "column_name string, value string, code long")
