@@ -11,12 +11,14 @@ from clickrank.model import boosting
 from clickrank.model import training as training_module
 from clickrank.model.click_model import ClickModel
 from clickrank.model.holdout import encode_holdout, split_rows
+from clickrank.model.inputs import encode_training_rows
 from clickrank.model.labelled_rows import LabelledRows
 from clickrank.model.training import Trainer, next_fit_rounds, stopping_curve
 from clickrank.runtime import limits
+from clickrank.runtime.scratch import store
 from clickrank.settings import Settings
 from clickrank.sources.codes import Codes
-from tests.support import NAN, assert_same_rows, pairwise_auc, table, tuples
+from tests.support import NAN, assert_same_rows, pairwise_auc, physical_plan, table, tuples
 
 SETTINGS = Settings(
     depth=2,
@@ -142,6 +144,19 @@ def test_a_seed_fixes_the_model_on_any_cluster(spark, features, configure, monke
     assert_same_rows(again.score(features), expected)
 
 
+def test_few_copies_reach_the_same_places_in_one_shuffle(features):
+    training = LabelledRows.count(features.union(features.where("bid_id < 9")))
+    encoder, encoded = encode_training_rows(training, SETTINGS.categorical_features, seed=1)
+    encoded, most_copies = store(encoded, "encoded"), encoder.most_copies(training.rows)
+    assert most_copies >= encoded.groupBy(*encoded.columns).count().agg(F.max("count")).first()[0]
+
+    direct = boosting.to_training_matrix(encoded, 30_000, most_copies)
+    counted = boosting.to_training_matrix(encoded, 30_000)
+    assert physical_plan(direct).count("Exchange") == 1
+    one, other = (own.select("*", F.spark_partition_id()).collect() for own in (direct, counted))
+    assert one == other
+
+
 def test_codes_that_serve_as_numbers_must_stay_the_same(spark, features, model, tmp_path):
     vocabulary = table(spark, [], "column_name string, value string, code long")
     model.save(str(tmp_path), Codes(vocabulary, {"price": "first"}))
