@@ -58,6 +58,28 @@ class WeightedSet(NamedTuple):
         return shared / (self.weights.sum() + other.weights.sum() - shared)
 
 
+class TextShingles(NamedTuple):
+    """The distinct shingles of one text in ascending order, with their weights and their counts.
+
+    ``shareable`` sums the counts of those that another document holds too.
+    """
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    counts: np.ndarray
+    shareable: int
+
+    @property
+    def weighted(self) -> WeightedSet:
+        """The shingles by count and rarity."""
+        return WeightedSet(self.hashes, self.weights)
+
+    @property
+    def unweighted(self) -> WeightedSet:
+        """The shingles by count alone."""
+        return WeightedSet(self.hashes, self.counts)
+
+
 def _shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per slice of the texts: each one's distinct hashes, their counts, and the offsets by text."""
     for first in range(0, len(texts), 1 << _SPARE_BITS):
@@ -287,10 +309,11 @@ class ShingleWeights:
         columns = [*others, ("sketch", "binary"), (FREQUENCIES, "binary")]
         return self._map_batches(docs, describe, ", ".join(map(" ".join, columns)))
 
-    def weigh(self, texts: pa.Array, frequencies: pa.Array) -> Iterator[WeightedSet]:
+    def weigh(self, texts: pa.Array, frequencies: pa.Array) -> Iterator[TextShingles]:
         """The weighted shingles of each text, given the ``frequencies`` that ``sketch`` found."""
         packed = iter(frequencies.to_pylist())
         for hashes, counts, offsets in _shingles(texts, self.size):
             for start, end in pairwise(offsets.tolist()):
-                weights = self._weights(counts[start:end], _unpack(next(packed), 1)[0])
-                yield WeightedSet(hashes[start:end], weights)
+                own, holders = counts[start:end], _unpack(next(packed), 1)[0]
+                weights = self._weights(own, holders)
+                yield TextShingles(hashes[start:end], weights, own, own[holders > 1].sum())

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -83,6 +84,10 @@ def test_a_shared_passage_weighs_less_whatever_is_broadcast(spark, max_common):
     assert plain_jaccard(*exact[2:4]) < 0.8 < plain_jaccard(*flat[2:4])
 
     rows = by_id(near_duplicate_classes(documents(spark, texts), search))
+    assert [rows[number].class_id for number in range(62)] == [0, 0, *[2] * 30, *range(32, 62)]
+
+    by_weight_alone = replace(search, unweighted_links=False)
+    rows = by_id(near_duplicate_classes(documents(spark, texts), by_weight_alone))
     assert [rows[number].class_id for number in range(62)] == [0, 0, *range(2, 62)]
 
 
@@ -115,8 +120,8 @@ def test_classes_equal_those_of_all_pairs(spark, either_plans, max_common):
     random.Random(0).shuffle(texts)
     search = DuplicateSearch(tile_texts=8, max_common=max_common)
     weights, numbers = plain_weights(texts, least_weight=search.least_weight), range(len(texts))
-    pairs = combinations(numbers, 2)
-    links = [(a, b) for a, b in pairs if plain_jaccard(weights[a], weights[b]) >= 0.8]
+    pairs, both = combinations(numbers, 2), (weights, plain_weights(texts, least_weight=1))
+    links = [(a, b) for a, b in pairs if any(plain_jaccard(own[a], own[b]) >= 0.8 for own in both)]
 
     docs = with_clashes(documents(spark, texts), "node", "sketch", "class_id", "digest")
     rows = by_id(near_duplicate_classes(docs, search))
@@ -135,6 +140,19 @@ def test_near_copies_that_fill_a_third_of_the_corpus_are_one_class(spark):
     assert [rows[number].class_id for number in range(3000)] == [0] * 1000 + [*range(1000, 3000)]
 
 
+def test_a_near_copy_is_found_however_many_others_there_are(spark):
+    original = prose(300, seed=1)
+    texts = [original, *(edited(original, 6, seed) for seed in range(80))]
+    texts += [edited(original, 20, seed) for seed in range(80, 100)]
+    texts += [prose(40, seed) for seed in range(100, 120)]
+    weighted, flat = plain_weights(texts, least_weight=0.5), plain_weights(texts, least_weight=1)
+    assert sum(plain_jaccard(weighted[0], copy) < 0.8 for copy in weighted[1:81]) > 40
+    assert all(plain_jaccard(flat[0], copy) >= 0.8 for copy in flat[1:81])
+
+    rows = by_id(near_duplicate_classes(documents(spark, texts)))
+    assert [rows[number].class_id for number in range(121)] == [0] * 81 + [*range(81, 121)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long = prose(30_000, seed=5)
     stay = [("a", 1, long), ("b", 4, None), ("c", 6, "alone"), ("d", None, "alone")]
