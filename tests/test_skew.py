@@ -203,3 +203,23 @@ def test_salted_rows_survive_the_loss_of_shuffle_output(spark, skewed, large_dat
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert sorted(ids + [row.id for row in rows]) == list(range(ROWS))
+
+
+@pytest.mark.parametrize("uses", [None, "code"])
+def test_text_is_replaced_by_its_code_before_the_shuffle(spark, configure, monkeypatch, uses):
+    configure(limits.BROADCAST_BYTES, 1000)
+    entries = [("few", "long name", 10), *(("many", str(n), n) for n in range(66))]
+    codes = table(spark, entries, "column_name string, value string, code long")
+    values = [("long name", "65"), ("long name", "7"), ("unknown", "7"), (None, None)]
+    rows = table(spark, values, "few string, many string")
+    moved, join = [], category_lookup.salted_join
+
+    def watched_join(left, *arguments):
+        moved.append(dict(left.dtypes)["few"])
+        return join(left, *arguments)
+
+    monkeypatch.setattr(category_lookup, "salted_join", watched_join)
+    outputs = {"few": "few", "many": "many"}
+    coded = look_up_categories(rows, codes, "code", outputs, uses and F.col(uses))
+    assert_same_rows(coded, [(10, 65), (10, 7), (None, 7), (None, None)])
+    assert moved == ["bigint"]
