@@ -77,3 +77,12 @@ def test_hot_bid_ids_and_runs_of_copies_are_cut_into_parts(spark, crowded_rows,
     rows = crowded_rows + crowded_rows[:1] * 300
     parts = _cut_into_parts(table(spark, rows, COLUMNS).coalesce(1), "bid_id", 42, len(rows))
     assert max(row["count"] for row in parts.groupBy(*_PART).count().collect()) < 80
+
+
+def test_rows_of_a_part_keep_their_neighbours(spark):
+    ids = [bid_id for bid_id in range(20_000) if position(bid_id) < "008"]
+    rows = table(spark, [(bid_id, 0, "a", 1) for bid_id in ids], COLUMNS).coalesce(1)
+    encoded = encode_in_order(rows, OUTPUTS, seed=42).rows.collect()
+    places = sorted(ids, key=position)
+    expected = [(bid_id, 0.5 / (places.index(bid_id) + 1)) for bid_id in ids]
+    assert [(row.bid_id, row.text_rate) for row in encoded] == expected
