@@ -1,5 +1,7 @@
 """Tables built delivery by delivery equal one computation over all rows, whatever is repeated."""
 
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +14,7 @@ from clickrank.incremental.scores import ScoreTable
 from clickrank.incremental.vocabulary import VocabularyTable
 from clickrank.model.click_model import ClickModel
 from clickrank.model.labelled_rows import LabelledRows
+from clickrank.operators import group_features
 from clickrank.operators.audiences import score_by_bid
 from clickrank.operators.columns import feature_inputs
 from clickrank.operators.group_features import CREATIVE_DAY, USER_DAY, GroupFeatures, group_stats
@@ -216,3 +219,21 @@ def test_hot_groups_merge_exactly(spark, odd_tables, large_data_plans, tmp_path)
         table.merge(rows.where(F.col("bid_id") % 2 == delivery), delivery)
     stats = table.read().select(*CREATIVE_DAY.keys, *CREATIVE_DAY.names)
     assert_matches_sql(stats, streams.STREAM_CREATIVE_DAY_STATS_SQL, odd_tables)
+
+
+def test_one_pass_groups_only_target_rows_by_creative(spark, tmp_path, monkeypatch):
+    log = [impression(creative_image_md5=name, os=n) for n, name in enumerate("aabbb")]
+    templates = spark_log(spark, log[:1])
+    statistics = F.array("image_dt_count", "os_dt_nunique", "uid_os_dt_nunique")
+    model = SimpleNamespace(score=lambda rows: rows.withColumn("pro", statistics))
+    grouped, compute = {}, group_features._group_stats
+
+    def counted(rows, group, hot):
+        grouped[group.prefix] = rows.count()
+        return compute(rows, group, hot)
+
+    monkeypatch.setattr(group_features, "_group_stats", counted)
+    rows = feature_inputs(spark_log(spark, log))
+    scores = ScoreTable(spark, str(tmp_path), templates, model).score(rows)
+    assert [row.pro for row in scores.collect()] == [[2, 5, 5]] * 2
+    assert grouped == {"image_": 2, "": 5, "uid_": 5}
