@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickrank.operators import lookup
+from clickrank.operators import group_features, lookup
 from clickrank.operators.audit import count_bad_rows, measure_drift
 from clickrank.operators.columns import feature_names
 from clickrank.operators.narrowing import ColumnRange, narrow, profile_numbers
@@ -145,3 +145,19 @@ def test_only_a_day_with_too_many_groups_is_shuffled(spark, tmp_path, configure,
     assert_same_rows(found, expected)
     assert shuffled == [60]
     assert found.where("image_dt_count IS NULL").count() == 1
+
+
+def test_features_of_targets_group_only_their_rows_by_creative(spark, monkeypatch):
+    rows = [impression(creative_image_md5=name, os=n) for n, name in enumerate([*"aabb", None])]
+    log, templates = spark_log(spark, rows), spark_log(spark, rows[:2])
+    expected = derive_features(log, LABELLED).where("creative_image_md5 = 'a'")
+    grouped, compute = {}, group_features._group_stats
+
+    def counted(members, group, hot):
+        grouped[group.prefix] = members.count()
+        return compute(members, group, hot)
+
+    monkeypatch.setattr(group_features, "_group_stats", counted)
+    found = derive_features(log, LABELLED, templates=templates)
+    assert_same_rows(found.select(expected.columns), expected)
+    assert grouped == {"image_": 2, "": 5, "uid_": 5}
