@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from clickrank.errors import InputError
+from clickrank.model.click_model import ClickModel
 from clickrank.plans.run import select_audiences
 from clickrank.queries import models, streams
 from clickrank.queries.inputs import ROW_SETS_SQL
@@ -17,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     impression,
     pairwise_auc,
+    physical_plan,
     run_sql,
     write_delivery,
     write_tables,
@@ -188,3 +190,17 @@ def test_studies_without_validation_clicks(spark, clickless_tables):
     assert [row[2:] for row in ablation] == [(2, 1, None, None)] * 6
     with pytest.raises(InputError, match="validation rows need both classes"):
         models.tune_tree_settings(spark, clickless_tables)
+
+
+def test_a_second_scoring_does_not_repeat_the_first(spark, clickless_tables, monkeypatch):
+    plans, score = [], ClickModel.score
+
+    def watched(model, rows, **options):
+        plans.append(physical_plan(rows))
+        return score(model, rows, **options)
+
+    monkeypatch.setattr(ClickModel, "score", watched)
+    one_round = replace(SHORT_RUN, max_rounds=1)
+    (row,) = models.score_with_saved_model(spark, clickless_tables, one_round).collect()
+    assert row.pro == row.pro_before_save
+    assert ["Join" in plan for plan in plans] == [False, False]
