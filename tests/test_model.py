@@ -232,3 +232,14 @@ def test_thinning_keeps_every_click(split):
     sample = LabelledRows.count(training.thinned(100, seed=1).rows)
     assert (sample.positives, sample.negatives) == (training.positives, 100)
     assert sample.rows.exceptAll(training.rows).isEmpty()
+
+
+def test_only_rows_beyond_single_precision_are_clamped_number_by_number(spark, monkeypatch):
+    values = [([0.1, -2.0],), ([0.1, 1e300],), ([float("-inf"), 0.5],)]
+    rows = table(spark, values, "_features array<double>").coalesce(1)
+    most, tenth = 3.4028234663852886e38, 0.10000000149011612
+    found = [list(row[0]) for row in boosting.to_matrix(rows).collect()]
+    assert found == [[tenth, -2.0], [tenth, most], [-most, 0.5]]
+    monkeypatch.setattr(F, "transform", lambda *arguments: F.array(F.lit(7).cast("float")))
+    found = [list(row[0]) for row in boosting.to_matrix(rows).collect()]
+    assert found == [[tenth, -2.0], [7.0], [7.0]]
