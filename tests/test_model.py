@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickrank.errors import InputError
 from clickrank.model import boosting
+from clickrank.model import inputs as inputs_module
 from clickrank.model import training as training_module
 from clickrank.model.click_model import ClickModel
 from clickrank.model.holdout import encode_holdout, split_rows
@@ -243,3 +244,24 @@ def test_only_rows_beyond_single_precision_are_clamped_number_by_number(spark, m
     monkeypatch.setattr(F, "transform", lambda *arguments: F.array(F.lit(7).cast("float")))
     found = [list(row[0]) for row in boosting.to_matrix(rows).collect()]
     assert found == [[tenth, -2.0], [7.0], [7.0]]
+
+
+@pytest.mark.parametrize("fit", ["holdout", "final"])
+def test_wide_rows_are_not_encoded_by_one_fused_method(spark, split, monkeypatch, fit):
+    fused, encode = [], inputs_module.encode_in_order
+
+    def would_fuse():
+        wide = spark.range(1).select(*((F.col("id") + n).alias(f"c{n}") for n in range(52)))
+        return "*(1) Project" in physical_plan(wide)
+
+    def watched(*arguments, **options):
+        fused.append(would_fuse())
+        return encode(*arguments, **options)
+
+    monkeypatch.setattr(inputs_module, "encode_in_order", watched)
+    if fit == "final":
+        ClickModel.fit(split[0], SETTINGS, rounds=1)
+    else:
+        with encode_holdout(*split, SETTINGS):
+            assert would_fuse()
+    assert fused == [False] and would_fuse()
