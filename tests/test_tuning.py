@@ -47,3 +47,20 @@ def test_a_setting_of_the_user_is_kept(spark, configure):
     with tuned_for_wide_rows(spark):
         assert current(spark) == WIDE_ROW_SETTINGS | {name: "1g"}
     assert current(spark)[name] == "1g"
+
+
+def test_tiny_files_do_not_crowd_the_large_ones_into_few_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", 4)
+    for size, parts in [(2_000_000, 8), (24, 24)]:
+        numbers = spark.range(0, size, numPartitions=parts).select(F.xxhash64("id").alias("id"))
+        numbers.write.parquet(str(tmp_path), mode="append")
+    with tuned_for_wide_rows(spark):
+        tasks = spark.read.parquet(str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) <= 750_000
+
+
+def test_a_large_stored_file_is_shared_among_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.minPartitionNum", 4)
+    rows = spark.range(0, 2_000_000, numPartitions=1).select(F.xxhash64("id").alias("id"))
+    stored = write_stage(rows, str(tmp_path), partition_by=())
+    assert stored.select(F.spark_partition_id()).distinct().count() >= 3
