@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
 from clickrank.operators.click_rates import apply_click_rates, learn_click_rates
 from clickrank.operators.ordered_encoding import _PART, _cut_into_parts, encode_in_order
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, physical_plan, table
 
 COLUMNS = "bid_id long, click int, text string, number int"
 OUTPUTS = {"text": "text_rate", "number": "number_rate"}
@@ -86,3 +87,12 @@ def test_rows_of_a_part_keep_their_neighbours(spark):
     places = sorted(ids, key=position)
     expected = [(bid_id, 0.5 / (places.index(bid_id) + 1)) for bid_id in ids]
     assert [(row.bid_id, row.text_rate) for row in encoded] == expected
+
+
+def test_integer_categories_are_counted_before_they_become_text(spark, crowded_rows):
+    rows, names = table(spark, crowded_rows, COLUMNS), ["number", "bid_id"]
+    as_text = rows.withColumns({name: rows[name].cast("string") for name in names})
+    rates = learn_click_rates(rows, names)
+    _, before_shuffle = physical_plan(rates).split("Exchange", 1)
+    assert re.search(r"value#\d+L", before_shuffle) and "as string" not in before_shuffle
+    assert_same_rows(rates, learn_click_rates(as_text, names))
