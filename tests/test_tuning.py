@@ -1,5 +1,6 @@
 """The settings under which wide tables are written."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -64,3 +65,10 @@ def test_a_large_stored_file_is_shared_among_tasks(spark, tmp_path, configure):
     rows = spark.range(0, 2_000_000, numPartitions=1).select(F.xxhash64("id").alias("id"))
     stored = write_stage(rows, str(tmp_path), partition_by=())
     assert stored.select(F.spark_partition_id()).distinct().count() >= 3
+
+
+@pytest.mark.parametrize("write", [write_stage, replace_partitions])
+def test_tables_are_stored_with_zstandard(spark, tmp_path, write):
+    write(spark.range(100).withColumn("dt", F.lit("2023-05-13")), str(tmp_path))
+    groups = (pq.read_metadata(path).row_group(0) for path in tmp_path.glob("*/*.parquet"))
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
